@@ -105,6 +105,17 @@ def normalize_x_day(lake: Lake, day: str) -> Normalized:
     return Normalized(SOURCE_X, day, n_posts, 0, n_users)
 
 
+def snapshot_stored_day(lake: Lake, day: str) -> str:
+    """Copy partition D of the posts table to the merge snapshot, unless a complete
+    snapshot is already there (left by a merge that stopped)."""
+    snapshot = partition_path(lake.merge_snapshot(), _parts(day))
+    if not path_exists(lake.spark, snapshot + "/_SUCCESS"):
+        current = lake.read_posts(_day_filter(day)).select(*POST_COLUMNS)
+        current.write.mode("overwrite").parquet(snapshot)
+    lake.mark_created(snapshot)
+    return snapshot
+
+
 def merge_day_posts(lake: Lake, day: str) -> int | None:
     """Merge the day's stored posts with both staged sources; stored rows win, then
     microblog, then forum. Returns the merged row count, or None when no source exists.
@@ -116,11 +127,7 @@ def merge_day_posts(lake: Lake, day: str) -> int | None:
     """
     spark = lake.spark
     parts = _parts(day)
-    snapshot = partition_path(lake.merge_snapshot(), parts)
-    if not path_exists(spark, snapshot + "/_SUCCESS"):
-        current = lake.read_posts(_day_filter(day)).select(*POST_COLUMNS)
-        current.write.mode("overwrite").parquet(snapshot)
-    lake.mark_created(snapshot)
+    snapshot = snapshot_stored_day(lake, day)
     stored = spark.read.schema(POST).parquet(snapshot)
     x_posts = staged_posts(lake, SOURCE_X, day)
     hn_posts = staged_posts(lake, SOURCE_HN, day)

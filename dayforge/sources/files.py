@@ -43,6 +43,8 @@ def read_csv_strings(spark: SparkSession, path: str, columns: Sequence[str]) ->
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
         .option("encoding", "UTF-8")
         .csv(path)
