@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Leading or trailing white space as Python's str.strip() sees it: every Unicode
 # white-space character plus the separators U+001C..U+001F.
@@ -19,7 +20,7 @@ def strip_ws(col: Column) -> Column:
     return F.regexp_replace(col, _EDGE_SPACE, "")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def html_unescape(text: pd.Series) -> pd.Series:
     """Decode HTML character references as HTML5 does (named, legacy, numeric).
 

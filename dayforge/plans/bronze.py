@@ -127,8 +127,14 @@ def compact_day(lake: Lake, source: str, day: str) -> int:
     """Write the day's chunks as one dataset in (chunk_index, seq) order, with ``position``,
     then remove the chunk files and the manifest this process wrote. Range-partitioned,
     never funnelled through one task."""
-    landed = read_chunks(lake, source, day)
     columns = (LANDED_HN_ITEM if source == SOURCE_HN else LANDED_X_ROW).fieldNames()
+    if not path_exists(lake.spark, _day_folder(lake.chunks(source), day)):
+        # Nothing was landed: record the day as landed and empty, so readers can tell it
+        # apart from a day that was never landed.
+        empty = lake.spark.createDataFrame([], HN_DAILY if source == SOURCE_HN else X_DAILY)
+        empty.write.mode("overwrite").json(_day_folder(lake.landed(source), day))
+        return 0
+    landed = read_chunks(lake, source, day)
     numbered = dense_positions(landed.select(*columns), ["chunk_index", "seq"])
     ordered = numbered.repartitionByRange("position").sortWithinPartitions("position")
     ordered = with_literal_day_parts(ordered.select("position", *columns), day)
@@ -179,7 +185,7 @@ def land_x_day(lake: Lake, export_rows: DataFrame, day: str, source_key: str, si
     chunked = chunked.select(*LANDED_X_ROW.fieldNames())
     rows = _write_chunks(lake, SOURCE_X, chunked, day)
     total = -(-rows // size)
-    write_receipts(lake, SOURCE_X, day, read_chunks(lake, SOURCE_X, day).select("chunk_index"))
+    write_receipts(lake, SOURCE_X, day, chunked.select("chunk_index"))
     write_manifest(lake, SOURCE_X, day, total, source_key=source_key)
     arrived = arrived_chunks(lake, SOURCE_X, day, total)
     compacted = arrived >= total
