@@ -70,12 +70,16 @@ def refresh_users(stored: DataFrame, new_hn: DataFrame, x_today: DataFrame) -> D
 
 
 def reject_duplicate_keys(source: DataFrame, keys: Sequence[str], what: str = "source") -> DataFrame:
-    """Fail the job when two rows share a key, inside the plan (no extra pass)."""
+    """Fail the job when two rows share a key, inside the plan (no extra pass).
+
+    The check is folded into the first key column, so every later use of the key
+    evaluates it and the optimizer cannot prune it away.
+    """
     per_key = Window.partitionBy(*keys)
     n = F.count(F.lit(1)).over(per_key)
     message = F.concat(F.lit(f"duplicate {what} key: "), F.to_json(F.struct(*keys)))
-    checked = source.withColumn("_dup", F.when(n > 1, F.raise_error(message)))
-    return checked.drop("_dup")
+    first = keys[0]
+    return source.withColumn(first, F.when(n > 1, F.raise_error(message)).otherwise(F.col(first)))
 
 
 def upsert_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
