@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dayforge.functions.time import day_parts
-from dayforge.operators.common import dense_positions
+from dayforge.operators.common import checkpointed, dense_positions
 from dayforge.operators.ingest import is_day_item, row_chunk_index, with_literal_day_parts
 from dayforge.plans.lake import Lake
 from dayforge.schemas import (
@@ -49,14 +49,8 @@ class Landing:
 
 
 _PART_SCHEMA = [T.StructField(c, T.StringType()) for c in ("year", "month", "day")]
-HN_CHUNK_READ = T.StructType(
-    [f for f in LANDED_HN_ITEM.fields if f.name != "chunk_index"]
-    + _PART_SCHEMA
-    + [T.StructField("chunk_index", T.IntegerType())]
-)
-X_CHUNK_READ = T.StructType(
-    [f for f in LANDED_X_ROW.fields if f.name != "chunk_index"] + _PART_SCHEMA + [T.StructField("chunk_index", T.IntegerType())]
-)
+HN_CHUNK_READ = T.StructType(list(LANDED_HN_ITEM.fields) + _PART_SCHEMA)
+X_CHUNK_READ = T.StructType(list(LANDED_X_ROW.fields) + _PART_SCHEMA)
 HN_DAILY = T.StructType([T.StructField("position", T.LongType())] + list(LANDED_HN_ITEM.fields))
 X_DAILY = T.StructType([T.StructField("position", T.LongType())] + list(LANDED_X_ROW.fields))
 
@@ -67,11 +61,21 @@ def _day_folder(base: str, day: str) -> str:
 
 
 def _write_chunks(lake: Lake, source: str, rows: DataFrame, day: str) -> int:
-    """One JSON file per chunk under year/month/day/chunk_index; rewriting a chunk replaces it."""
-    keyed = with_literal_day_parts(rows, day).repartition("chunk_index")
+    """Land chunk rows under year/month/day. Files hold contiguous runs of chunks (the
+    rows are range-partitioned by chunk), so a day is a handful of files, not one folder
+    per chunk. Landing a chunk again replaces that chunk's earlier rows: the day is
+    rewritten as the new chunks plus the earlier rows of every other chunk."""
     path = lake.chunks(source)
-    lake.mark_created(_day_folder(path, day))
-    return write_counted(keyed, lambda d: write_json(d, path, ["year", "month", "day", "chunk_index"]))
+    folder = _day_folder(path, day)
+    columns = (LANDED_HN_ITEM if source == SOURCE_HN else LANDED_X_ROW).fieldNames()
+    new = rows.select(*columns)
+    if path_exists(lake.spark, folder):
+        earlier = read_chunks(lake, source, day).select(*columns)
+        kept = earlier.join(new.select("chunk_index").distinct(), "chunk_index", "left_anti").select(*columns)
+        new = checkpointed(kept.unionByName(new))
+    lake.mark_created(folder)
+    keyed = with_literal_day_parts(new, day).repartitionByRange("chunk_index").sortWithinPartitions("chunk_index", "seq")
+    return write_counted(keyed, lambda d: write_json(d, path, ["year", "month", "day"]))
 
 
 def write_manifest(lake: Lake, source: str, day: str, total_chunks: int, start_id=None, max_id=None, source_key=None):

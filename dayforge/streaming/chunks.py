@@ -19,9 +19,9 @@ STREAM_CHUNK_READ = T.StructType(
 
 
 def _land_batch(lake: Lake, landings: DataFrame, ready: DataFrame):
-    """foreachBatch body: keep each row on its landing's day, write it under
-    date/chunk_index/batch (a replayed batch replaces exactly its own files), then
-    recompact every touched day that is complete."""
+    """foreachBatch body: keep each row on its landing's day, write it under date/batch
+    (a replayed batch replaces exactly its own files), then recompact every touched day
+    that is complete, all in one plan."""
 
     def land(batch: DataFrame, batch_id: int) -> None:
         kept = (
@@ -31,12 +31,12 @@ def _land_batch(lake: Lake, landings: DataFrame, ready: DataFrame):
         )
         kept = kept.persist()
         try:
-            write_json(kept.repartition("date", "chunk_index"), lake.chunks(SOURCE_HN), ["date", "chunk_index", "batch"])
-            touched = [r["date"] for r in kept.select("date").distinct().join(ready, "date", "left_semi").collect()]
+            ranged = kept.repartitionByRange("date", "chunk_index").sortWithinPartitions("date", "chunk_index", "seq")
+            write_json(ranged, lake.chunks(SOURCE_HN), ["date", "batch"])
+            touched = kept.select("date").distinct().join(ready, "date", "left_semi")
+            compact_stream_days(lake, touched)
         finally:
             kept.unpersist()
-        for day in touched:
-            compact_stream_day(lake, day)
 
     return land
 
@@ -49,11 +49,12 @@ def read_stream_chunks(lake: Lake) -> DataFrame:
     return spark.read.schema(STREAM_CHUNK_READ).json(path)
 
 
-def compact_stream_day(lake: Lake, day: str) -> None:
-    """Rewrite the day's compacted dataset from all of its chunk files, in (chunk, seq) order."""
-    rows = read_stream_chunks(lake).where(F.col("date") == day).select(*LANDED_HN_ITEM.fieldNames(), "date")
-    numbered = dense_positions(rows, ["chunk_index", "seq"])
-    ordered = with_day_parts(numbered.repartitionByRange("position").sortWithinPartitions("position"))
+def compact_stream_days(lake: Lake, days: DataFrame) -> None:
+    """Rewrite the compacted dataset of each given day from all of its chunk files, rows
+    numbered in (chunk, seq) order within the day; only those days' partitions change."""
+    rows = read_stream_chunks(lake).join(days, "date", "left_semi").select(*LANDED_HN_ITEM.fieldNames(), "date")
+    numbered = dense_positions(rows, ["chunk_index", "seq"], group=["date"])
+    ordered = with_day_parts(numbered).repartitionByRange("date", "position").sortWithinPartitions("date", "position")
     write_json(ordered.drop("date"), lake.landed(SOURCE_HN), ["year", "month", "day"])
 
 
