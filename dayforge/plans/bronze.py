@@ -140,7 +140,9 @@ def compact_day(lake: Lake, source: str, day: str) -> int:
         return 0
     landed = read_chunks(lake, source, day)
     numbered = dense_positions(landed.select(*columns), ["chunk_index", "seq"])
-    ordered = numbered.repartitionByRange("position").sortWithinPartitions("position")
+    # The numbered rows are already range-partitioned in position order; sorting within
+    # partitions is enough to write them in order.
+    ordered = numbered.sortWithinPartitions("position")
     ordered = with_literal_day_parts(ordered.select("position", *columns), day)
     rows = write_counted(ordered, lambda d: write_json(d, lake.landed(source), ["year", "month", "day"]))
     for folder in (
