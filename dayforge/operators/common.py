@@ -49,11 +49,14 @@ def dense_positions(
     """Number rows 0, 1, 2, ... in ``order`` (within each ``group``), with no gaps.
 
     Rows equal in ``order`` (copies) get consecutive numbers in any order among themselves.
-    Distributed like zip-with-index: the rows are range-partitioned and sorted, the
-    layout is fixed by a checkpoint, each partition is counted, and a row's number is the
-    count of all earlier partitions plus its index in its own. Only one count per
-    partition reaches a single task. A per-row tie-breaker lets the range partitioner
-    split a large group of copies across tasks.
+    Distributed like zip-with-index: rows are range-partitioned and sorted by (group,
+    order), the layout is fixed by a checkpoint, and every (partition, group) piece is
+    counted. A row's number is the size of its group's pieces in earlier partitions plus
+    its index within its own piece. Range partitioning makes the pieces at most
+    partitions + groups in number, so only that small table is windowed, and the rows
+    join it on (partition, group): even a group holding most rows is spread over all
+    partitions. A per-row tie-breaker lets the range partitioner split a large group of
+    copies across tasks.
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -69,15 +72,16 @@ def dense_positions(
         F.spark_partition_id().alias("_pid"),
         F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("_idx"),
     )
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        indexed.groupBy("_pid")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    keys = ["_pid", *group]
+    earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = (
+        indexed.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first"))
+        .select(*keys, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     )
-    # One row per partition: its size is bounded by the partition count chosen above.
-    numbered = indexed.join(F.broadcast(offsets), "_pid").withColumn("_gpos", F.col("_offset") + F.col("_idx"))
-    if group:
-        starts = numbered.groupBy(*group).agg(F.min("_gpos").alias("_start"))
-        numbered = numbered.join(starts, list(group)).withColumn("_gpos", F.col("_gpos") - F.col("_start"))
-    return numbered.select(*df.columns, F.col("_gpos").cast("long").alias(name))
+    if not group:
+        # One row per partition: bounded by the partition count chosen above.
+        pieces = F.broadcast(pieces)
+    numbered = indexed.join(pieces, keys)
+    position = F.col("_before") + F.col("_idx") - F.col("_first")
+    return numbered.select(*df.columns, position.cast("long").alias(name))
