@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dayforge import functions as fn
-from tests import reference_rules as ref
+from tests import row_rules as ref
 
 
 def _pairs(df, out_col, expected_fn, *in_cols):

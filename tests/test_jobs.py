@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from dayforge.plans import jobs
-from tests import reference_rules as ref
+from tests import row_rules as ref
 
 DAY = "2024-01-15"
 LO, HI = 1705276800, 1705363200
