@@ -18,22 +18,19 @@ def _explode_reasons(df: DataFrame, keys: list[str], reasons: dict) -> DataFrame
     )
 
 
-def validate_hn_items(items: DataFrame, manifests: DataFrame) -> DataFrame:
-    """Fetched forum rows with a reason to drop or distrust them, one row per (seq, reason).
+def hn_item_reasons(rows: DataFrame) -> DataFrame:
+    """Reasons per fetched forum row that carries its ``landing_date``: 'no_time',
+    'other_day' (not created on its landing's day), 'bad_type', and 'repeat_id' (the same
+    landing already has the id at a smaller seq). One row per (seq, reason).
 
-    'no_time', 'other_day' (not created on its landing's day), 'bad_type', and
-    'repeat_id' (the same landing already has the id at a smaller seq). Copies share a
-    seq, so they are collapsed first; that also defuses a large group of copies.
+    Copies share a seq, so they are collapsed first; that also defuses a large group of
+    copies before the join on (manifest_id, id).
     """
-    rows = items.groupBy("seq").agg(
-        F.any_value("id").alias("id"),
-        F.any_value("manifest_id").alias("manifest_id"),
-        F.any_value("time").alias("time"),
-        F.any_value("type").alias("type"),
+    distinct = rows.groupBy("seq").agg(
+        *[F.any_value(c).alias(c) for c in ("id", "manifest_id", "time", "type", "landing_date")]
     )
-    landing = current_manifests(manifests).select("manifest_id", F.col("date").alias("landing_date"))
-    first_seen = rows.groupBy("manifest_id", "id").agg(F.min("seq").alias("_first_seq"))
-    joined = rows.join(landing, "manifest_id", "left").join(first_seen, ["manifest_id", "id"], "left")
+    first_seen = distinct.groupBy("manifest_id", "id").agg(F.min("seq").alias("_first_seq"))
+    joined = distinct.join(first_seen, ["manifest_id", "id"], "left")
     reasons = {
         "no_time": F.col("time").isNull(),
         "other_day": F.col("time").isNotNull() & (epoch_to_date(F.col("time")) != F.col("landing_date")),
@@ -43,6 +40,13 @@ def validate_hn_items(items: DataFrame, manifests: DataFrame) -> DataFrame:
     return _explode_reasons(joined, ["seq", "id", "manifest_id"], reasons)
 
 
+def validate_hn_items(items: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Quarantine report of every fetched forum row, its landing day taken from its
+    current manifest."""
+    landing = current_manifests(manifests).select("manifest_id", F.col("date").alias("landing_date"))
+    return hn_item_reasons(items.join(landing, "manifest_id", "left"))
+
+
 def validate_x_tweets(tweets: DataFrame) -> DataFrame:
     """Export rows that give no post ('bad_date'), no user ('no_user'), or repeat an earlier
     post with a parseable date ('repeat_post'), one row per (seq, reason)."""

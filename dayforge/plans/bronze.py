@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from dayforge.functions.time import day_parts
 from dayforge.operators.common import checkpointed, dense_positions
 from dayforge.operators.ingest import is_day_item, row_chunk_index, with_literal_day_parts
+from dayforge.operators.validate import hn_item_reasons, validate_x_tweets
 from dayforge.plans.lake import Lake
 from dayforge.schemas import (
     CHUNK_SIZE,
@@ -23,10 +24,10 @@ from dayforge.schemas import (
     X_RAW_COLUMNS,
 )
 from dayforge.sources.files import (
-    overwrite_partitions,
     partition_path,
     path_exists,
     remove_path,
+    replace_partition,
     write_counted,
     write_json,
 )
@@ -175,6 +176,7 @@ def land_hn_day(lake: Lake, fetched: DataFrame, manifest: dict, day: str) -> Lan
     kept = fetched.where(is_day_item(F.col("time"), F.col("type"), F.lit(day))).select(*LANDED_HN_ITEM.fieldNames())
     rows = _write_chunks(lake, SOURCE_HN, kept, day)
     write_receipts(lake, SOURCE_HN, day, fetched.select("chunk_index"))
+    write_quarantine(lake, SOURCE_HN, day, hn_item_reasons(fetched.withColumn("landing_date", F.lit(day))))
     total = int(manifest["total_chunks"])
     write_manifest(lake, SOURCE_HN, day, total, manifest.get("start_id"), manifest.get("max_id"))
     arrived = arrived_chunks(lake, SOURCE_HN, day, total)
@@ -190,6 +192,7 @@ def land_x_day(lake: Lake, export_rows: DataFrame, day: str, source_key: str, si
     chunked = row_chunk_index(export_rows.select("seq", *X_RAW_COLUMNS), size=size)
     chunked = chunked.select(*LANDED_X_ROW.fieldNames())
     rows = _write_chunks(lake, SOURCE_X, chunked, day)
+    write_quarantine(lake, SOURCE_X, day, validate_x_tweets(export_rows))
     total = -(-rows // size)
     write_receipts(lake, SOURCE_X, day, chunked.select("chunk_index"))
     write_manifest(lake, SOURCE_X, day, total, source_key=source_key)
@@ -209,8 +212,7 @@ def read_landed_rows(lake: Lake, landing: Landing) -> DataFrame:
 
 
 def write_quarantine(lake: Lake, source: str, day: str, flagged: DataFrame) -> int:
-    """Write the rows a day's landing rejects beside the landed day."""
-    return write_counted(
-        with_literal_day_parts(flagged, day),
-        lambda d: overwrite_partitions(d, lake.quarantine(source), ["year", "month", "day"]),
-    )
+    """Write the rows a day's landing rejects or distrusts, with the reason, beside the
+    landed day (the day's report is replaced on a rerun)."""
+    year, month, dd = day_parts(day)
+    return replace_partition(lake.spark, flagged, lake.quarantine(source), {"year": year, "month": month, "day": dd})

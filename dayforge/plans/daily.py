@@ -23,8 +23,8 @@ from dayforge.plans.export import Sink, export_gold
 from dayforge.plans.gold import run_gold_day
 from dayforge.plans.lake import Lake
 from dayforge.plans.silver import merge_day_posts, normalize_hn_day, normalize_x_day
-from dayforge.schemas import GOLD_TABLES, SOURCE_HN
-from dayforge.sources.files import overwrite_partitions, write_counted
+from dayforge.schemas import GOLD_TABLES, SOURCE_HN, X_RAW_COLUMNS
+from dayforge.sources.files import overwrite_partitions, read_csv_strings, write_counted
 
 SUMMARY_SCHEMA = "stage string, rows long, status string"
 
@@ -49,6 +49,13 @@ class RunFailed(RuntimeError):
         self.summary = summary
 
 
+def export_rows_from_csv(spark, path: str) -> DataFrame:
+    """The microblog CSV export as landing input: every field a string ('' for empty or
+    missing), ``seq`` the record's position in the file. A missing file raises."""
+    rows = read_csv_strings(spark, path, X_RAW_COLUMNS)
+    return rows.select(F.col("position").alias("seq"), *X_RAW_COLUMNS)
+
+
 def land_hn_from_manifests(lake: Lake, items: DataFrame, manifests: DataFrame, day: str) -> Landing:
     """Land the day's forum items from every current forum manifest dated D."""
     current = current_manifests(manifests).where((F.col("source") == SOURCE_HN) & (F.col("date") == day))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dayforge.schemas import DATE_PARTS, GOLD_TABLES, STORED_POST, USER
 from dayforge.sources.files import overwrite_partitions, path_exists, read_dataset

@@ -104,6 +104,31 @@ def test_landing_compacted_and_workfiles_removed(day_lake):
     assert [r["position"] for r in landed.orderBy("position").collect()] == list(range(7))
 
 
+def test_quarantine_written_beside_landed_day(day_lake):
+    lake, _, _ = day_lake
+    spark = lake.spark
+    hn = spark.read.parquet(lake.quarantine("hackernews"))
+    assert sorted((r["seq"], r["reason"]) for r in hn.collect()) == [
+        (7, "repeat_id"), (8, "bad_type"), (9, "other_day"), (10, "no_time")]
+    x = spark.read.parquet(lake.quarantine("twitter"))
+    assert sorted((r["seq"], r["reason"]) for r in x.collect()) == [
+        (2, "repeat_post"), (4, "bad_date"), (5, "bad_date"), (6, "no_user")]
+
+
+def test_export_read_from_csv_lands_like_the_table(spark, tmp_path):
+    from dayforge.plans.daily import export_rows_from_csv
+
+    path = str(tmp_path / "export.csv")
+    fx.tweets(spark).orderBy("seq").drop("seq").coalesce(1).write.option("header", True).option(
+        "quoteAll", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option(
+        "ignoreTrailingWhiteSpace", False).csv(path)
+    rows = export_rows_from_csv(spark, path).orderBy("seq").collect()
+    assert [r["seq"] for r in rows] == list(range(6))
+    assert [r["user_verified"] for r in rows] == [t[4] for t in fx.TWEETS]
+    with pytest.raises(Exception):
+        export_rows_from_csv(spark, str(tmp_path / "missing.csv")).collect()
+
+
 def test_repeated_day_changes_nothing(spark, day_lake):
     lake, inputs, _ = day_lake
     before = {name: _rows(read_gold(lake, name), *read_gold(lake, name).columns) for name in ("daily_content_counts", "top_hn_posts_by_score")}
