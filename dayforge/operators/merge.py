@@ -58,7 +58,7 @@ def merge_users_insert_only(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 def merge_users_replace(stored: DataFrame, today: DataFrame) -> DataFrame:
     """Today's row replaces a stored row of the same name whole; stored users not seen today stay."""
-    kept = stored.join(today.select("username"), "username", "left_anti")
+    kept = stored.join(today.select("username"), "username", "left_anti").select(*stored.columns)
     return kept.unionByName(today.select(*stored.columns))
 
 
