@@ -191,3 +191,17 @@ def test_validate_x_tweets_reasons(spark):
     got = sorted(tuple(r) for r in validate_x_tweets(spark.createDataFrame(rows, cols)).collect())
     assert got == [(2, "repeat_post"), (3, "bad_date"), (3, "no_user"), (4, "no_user"), (5, "bad_date")]
     _ = F
+
+
+def test_csv_positions_run_across_files(spark, tmp_path):
+    from dayforge.sources.files import read_csv_strings
+
+    # Made-up export split into three files.
+    folder = tmp_path / "split"
+    folder.mkdir()
+    names = iter(range(100))
+    for part, n in (("a", 3), ("b", 0), ("c", 2)):
+        lines = ["user_name,text"] + [f'"u{next(names)}","t"' for _ in range(n)]
+        (folder / f"part-{part}.csv").write_text("\n".join(lines) + "\n")
+    got = [(r["position"], r["user_name"]) for r in read_csv_strings(spark, str(folder), ["user_name", "text"]).orderBy("position").collect()]
+    assert got == [(0, "u0"), (1, "u1"), (2, "u2"), (3, "u3"), (4, "u4")]
