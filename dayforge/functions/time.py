@@ -96,31 +96,25 @@ _DATETIME_PATTERN = (
 _EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 
 
+_FIXED_FIELDS = r"^([0-9]{4})\|([0-9]{2})\|([0-9]{2})\|([0-9]{2})\|([0-9]{2})\|([0-9]{2})$"
+
+
 def parse_datetime(col: Column) -> Column:
     """Parse 'YYYY-MM-DD HH:MM:SS' text (trimmed, unpadded fields allowed) to
-    'YYYY-MM-DDTHH:MM:SSZ' with the same wall time; anything invalid gives null."""
-    text = F.regexp_replace(col, _EDGE_SPACE, "")
+    'YYYY-MM-DDTHH:MM:SSZ' with the same wall time; anything invalid gives null.
 
-    def field(i: int) -> Column:
-        return ascii_digits(F.trim(F.regexp_extract(text, _DATETIME_PATTERN, i)))
-
-    year, month, day, hour, minute, second = (field(i) for i in range(1, 7))
-    matched = text.rlike(_DATETIME_PATTERN)
-    date_text = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
+    A matching value is rewritten to 'Y|m|d|H|M|S', its digits made ASCII, single digits
+    padded, and the result rewritten straight into ISO form; a strict parse of that text
+    then rejects impossible dates and seconds. The chain is referenced only a few times,
+    so each value is scanned by a handful of regex passes.
+    """
+    text = F.regexp_replace(col, _EDGE_SPACE, "")
+    fields = ascii_digits(F.regexp_replace(text, _DATETIME_PATTERN, "$1|$2|$3|$4|$5|$6"))
+    padded = F.regexp_replace(F.regexp_replace(fields, " ", ""), r"(?<![0-9])([0-9])(?![0-9])", "0$1")
+    iso = F.regexp_replace(padded, _FIXED_FIELDS, "$1-$2-$3T$4:$5:$6Z")
     valid = (
-        matched
-        & (year.try_cast("int") >= 1)
-        & F.try_to_date(date_text, "yyyy-MM-dd").isNotNull()
-        & (second.try_cast("int") <= 59)
-    )
-    iso = F.concat(
-        date_text,
-        F.lit("T"),
-        F.lpad(hour, 2, "0"),
-        F.lit(":"),
-        F.lpad(minute, 2, "0"),
-        F.lit(":"),
-        F.lpad(second, 2, "0"),
-        F.lit("Z"),
+        text.rlike(_DATETIME_PATTERN)
+        & F.try_to_timestamp(iso, F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'")).isNotNull()
+        & ~iso.startswith("0000")
     )
     return F.when(col.isNotNull() & valid, iso).otherwise(F.lit(None).cast("string"))
