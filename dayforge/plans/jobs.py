@@ -487,6 +487,37 @@ def export_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_gold_plan(lake, lake_serving_sink(lake))
 
 
+def gold_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all six reporting tables for every day of the span (one plan per table, days
+    computed together) and return them in one table tagged by table name: ``name`` is the
+    post type, platform, username or post id; ``value`` the count, total users, followers,
+    karma or score."""
+    t = _tables(spark, tables_dir)
+    lake = seed_lake(_lake(spark, "gold-history"), posts=t.silver_posts, users=t.silver_users)
+    backfill_gold(lake, SPAN_START, SPAN_END)
+    none_text, none_long, none_int = F.lit(None).cast("string"), F.lit(None).cast("long"), F.lit(None).cast("int")
+
+    def tagged(name, key, value, rank_type=none_text, rank_position=none_int, new_users=none_long, content=none_text):
+        return read_gold(lake, name).select(
+            F.lit(name).alias("table_name"), "date", F.col(key).alias("name"), rank_type.alias("rank_type"),
+            rank_position.cast("int").alias("rank_position"), F.col(value).cast("long").alias("value"),
+            new_users.alias("new_users"), content.alias("content_text"), "dq_score",
+        )
+
+    parts = [
+        tagged("daily_content_counts", "post_type", "count"),
+        tagged("daily_users_metric", "platform", "total_users", new_users=F.col("new_users")),
+        tagged("top_x_users_by_followers", "username", "followers_count", rank_position=F.col("rank_position")),
+        tagged("top_hn_users_by_karma", "username", "karma_score", F.col("rank_type"), F.col("rank_position")),
+        tagged("top_hn_posts_by_score", "post_id", "score", rank_position=F.col("rank_position"), content=F.col("content_text")),
+        tagged("top_hn_jobs_by_score", "post_id", "score", rank_position=F.col("rank_position"), content=F.col("content_text")),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def daily_run(spark: SparkSession, tables_dir: str, run_date: str = RUN_DATE) -> DataFrame:
     """One day end to end, including the export; returns the status table."""
     t = _tables(spark, tables_dir)

@@ -155,3 +155,24 @@ def test_run_summary_counts_each_stage(spark, sf001):
     assert summary["users_new_hn"][0] == jobs.enrich_profiles(spark, sf001).count()
     assert summary["users_total"][0] == jobs.refresh_users(spark, sf001).count()
     assert summary["posts_merged"][0] == jobs.merge_day_posts(spark, sf001).count()
+
+
+def test_gold_history_day_equals_single_day_jobs(spark, sf001):
+    history = jobs.gold_history(spark, sf001).where(f"date = '{DAY}'")
+    got = {}
+    for r in history.collect():
+        got.setdefault(r["table_name"], []).append(r)
+    counts = sorted((r["name"], r["value"], r["new_users"], r["dq_score"]) for r in got["daily_content_counts"] + got["daily_users_metric"])
+    single = jobs.gold_counts_day(spark, sf001).collect()
+    assert counts == sorted((r["group_value"], r["count"], r["new_users"], r["dq_score"]) for r in single)
+    ranks = sorted(
+        (r["table_name"], r["rank_type"], r["rank_position"], r["name"], r["value"], r["content_text"], r["dq_score"])
+        for name in ("top_x_users_by_followers", "top_hn_users_by_karma", "top_hn_posts_by_score", "top_hn_jobs_by_score")
+        for r in got.get(name, [])
+    )
+    single = jobs.gold_rankings_day(spark, sf001).collect()
+    assert ranks == sorted(
+        (r["table_name"], r["rank_type"], r["rank_position"], r["name"], r["value"], r["content_text"], r["dq_score"]) for r in single
+    )
+    days = {r["date"] for r in jobs.gold_history(spark, sf001).where("table_name = 'daily_users_metric'").collect()}
+    assert len(days) == 31
