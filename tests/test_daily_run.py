@@ -4,7 +4,6 @@ then a repeated day and a second day."""
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from dayforge.plans import silver
 from dayforge.plans.daily import DayInputs, RunFailed, run_day
@@ -177,4 +176,3 @@ def test_failed_stage_is_recorded(spark, tmp_path):
         run_day(lake, inputs, fx.DAY)
     rows = {r["stage"]: (r["rows"], r["status"]) for r in failure.value.summary.collect()}
     assert rows["hn_landed"] == (None, "failed")
-    _ = F

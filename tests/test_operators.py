@@ -4,7 +4,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from dayforge.operators import ingest, merge, normalize
 from dayforge.operators.common import dense_positions, first_per_key
@@ -190,7 +189,6 @@ def test_validate_x_tweets_reasons(spark):
 
     got = sorted(tuple(r) for r in validate_x_tweets(spark.createDataFrame(rows, cols)).collect())
     assert got == [(2, "repeat_post"), (3, "bad_date"), (3, "no_user"), (4, "no_user"), (5, "bad_date")]
-    _ = F
 
 
 def test_csv_positions_run_across_files(spark, tmp_path):
