@@ -61,10 +61,10 @@ def _day_folder(base: str, day: str) -> str:
     return partition_path(base, {"year": year, "month": month, "day": dd})
 
 
-def _write_chunks(lake: Lake, source: str, rows: DataFrame, day: str) -> int:
+def _write_chunks(lake: Lake, source: str, rows: DataFrame, day: str, in_chunk_order: bool = False) -> int:
     """Land chunk rows under year/month/day. Files hold contiguous runs of chunks (the
-    rows are range-partitioned by chunk), so a day is a handful of files, not one folder
-    per chunk. Landing a chunk again replaces that chunk's earlier rows: the day is
+    rows are range-partitioned by chunk, unless ``in_chunk_order`` says they already are),
+    so a day is a handful of files, not one folder per chunk. Landing a chunk again replaces that chunk's earlier rows: the day is
     rewritten as the new chunks plus the earlier rows of every other chunk."""
     path = lake.chunks(source)
     folder = _day_folder(path, day)
@@ -74,8 +74,14 @@ def _write_chunks(lake: Lake, source: str, rows: DataFrame, day: str) -> int:
         earlier = read_chunks(lake, source, day).select(*columns)
         kept = earlier.join(new.select("chunk_index").distinct(), "chunk_index", "left_anti").select(*columns)
         new = checkpointed(kept.unionByName(new))
+        rewritten = True
+    else:
+        rewritten = False
     lake.mark_created(folder)
-    keyed = with_literal_day_parts(new, day).repartitionByRange("chunk_index").sortWithinPartitions("chunk_index", "seq")
+    keyed = with_literal_day_parts(new, day)
+    if not (in_chunk_order and not rewritten):
+        keyed = keyed.repartitionByRange("chunk_index")
+    keyed = keyed.sortWithinPartitions("chunk_index", "seq")
     return write_counted(keyed, lambda d: write_json(d, path, ["year", "month", "day"]))
 
 
@@ -191,7 +197,8 @@ def land_x_day(lake: Lake, export_rows: DataFrame, day: str, source_key: str, si
     ``seq`` order (no date filter: every run lands the export again)."""
     chunked = row_chunk_index(export_rows.select("seq", *X_RAW_COLUMNS), size=size)
     chunked = chunked.select(*LANDED_X_ROW.fieldNames())
-    rows = _write_chunks(lake, SOURCE_X, chunked, day)
+    # Numbered rows come range-partitioned in seq order, so chunks are already contiguous.
+    rows = _write_chunks(lake, SOURCE_X, chunked, day, in_chunk_order=True)
     write_quarantine(lake, SOURCE_X, day, validate_x_tweets(export_rows))
     total = -(-rows // size)
     write_receipts(lake, SOURCE_X, day, chunked.select("chunk_index"))
