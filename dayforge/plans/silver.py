@@ -13,7 +13,6 @@ from dayforge.operators.merge import (
     distinct_authors,
     enrich_profiles,
     merge_by_precedence,
-    merge_users_insert_only,
     merge_users_replace,
     unseen_authors,
 )
@@ -30,6 +29,7 @@ from dayforge.plans.bronze import read_landed_day
 from dayforge.plans.lake import Lake
 from dayforge.schemas import PLATFORM_HN, PLATFORM_X, POST, POST_COLUMNS, SOURCE_HN, SOURCE_X, USER
 from dayforge.sources.files import (
+    append_partitions,
     overwrite_partitions,
     partition_path,
     path_exists,
@@ -80,16 +80,21 @@ def _rewrite_platform(lake: Lake, platform: str, users: DataFrame) -> int:
 
 def normalize_hn_day(lake: Lake, profiles: DataFrame, day: str) -> Normalized:
     """Stage the day's forum posts (first row per post_id by seq) and add the day's
-    unseen authors that have a profile to the HackerNews users; X users are untouched."""
+    unseen authors that have a profile to the HackerNews users; X users are untouched.
+
+    The HackerNews partition becomes its stored rows plus the new users. Stored rows never
+    change, so the new users are appended instead of rewriting the partition: the work is
+    proportional to the day's new users, not to all users. A rerun finds them stored and
+    appends nothing.
+    """
     landed = read_landed_day(lake, SOURCE_HN, day)
     posts = first_post_per_id(normalize_hn_posts(landed))
     n_posts = _stage(lake, SOURCE_HN, day, posts)
     stored = lake.read_users()
     new = enrich_profiles(unseen_authors(distinct_authors(landed), stored), normalize_hn_users(profiles))
-    new = checkpointed(new)
-    n_new = new.count()
-    hn = merge_users_insert_only(stored.where(F.col("platform") == PLATFORM_HN), new)
-    n_users = _rewrite_platform(lake, PLATFORM_HN, hn)
+    new = checkpointed(new.select(*USER.fieldNames()))
+    n_new = write_counted(new, lambda d: append_partitions(d, lake.users, ["platform"]))
+    n_users = lake.read_users().where(F.col("platform") == PLATFORM_HN).count()
     return Normalized(SOURCE_HN, day, n_posts, n_new, n_users)
 
 
