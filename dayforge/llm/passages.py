@@ -72,9 +72,9 @@ def remove_repeats(docs: DataFrame, window: int = 50, phrase: int = 20) -> DataF
     chosen = notes.where("not is_copy").select("doc_id", F.explode(F.arrays_zip("phrases", "starts")).alias("p")).select("doc_id", "p.phrases", "p.starts")
     recurring = chosen.groupBy("phrases").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high").select("phrases")
     marked = chosen.join(recurring, "phrases").groupBy("doc_id").agg(F.collect_list("starts").alias("starts"))
-    suspects = checkpointed(docs.select("doc_id", "text").join(measured(marked, 20_000), "doc_id"))
+    suspects = checkpointed(docs.select("doc_id", "text").join(measured(marked), "doc_id"))
 
-    windows = checkpointed(
+    windows = (
         suspects.select("doc_id", _located(window, phrase)("text", "starts").alias("w"))
         .select("doc_id", F.explode(F.arrays_zip("w.h1", "w.h2", "w.at")).alias("w"))
         .select("doc_id", "w.*")
