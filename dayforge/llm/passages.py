@@ -66,11 +66,14 @@ def remove_repeats(docs: DataFrame, window: int = 50, phrase: int = 20) -> DataF
        ``doc_id`` of a window keeps it.
     """
     notes = checkpointed(docs.select("doc_id", _noted(window, phrase)("text").alias("n")).select("doc_id", "n.*"))
-    firsts = notes.groupBy("sha").agg(F.min("doc_id").alias("first_id"))
+    # Lookup tables are written before they are joined: that leaves Spark free to split a key that a
+    # third of the rows may share, which it cannot do on rows still grouped for an aggregation.
+    firsts = measured(notes.groupBy("sha").agg(F.min("doc_id").alias("first_id")))
     notes = notes.join(firsts, "sha").withColumn("is_copy", F.col("doc_id") != F.col("first_id"))
 
     chosen = notes.where("not is_copy").select("doc_id", F.explode(F.arrays_zip("phrases", "starts")).alias("p")).select("doc_id", "p.phrases", "p.starts")
-    recurring = chosen.groupBy("phrases").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high").select("phrases")
+    seen_in = (F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    recurring = measured(chosen.groupBy("phrases").agg(*seen_in).where("low != high").select("phrases"))
     marked = chosen.join(recurring, "phrases").groupBy("doc_id").agg(F.collect_list("starts").alias("starts"))
     suspects = checkpointed(docs.select("doc_id", "text").join(measured(marked), "doc_id"))
 
@@ -79,7 +82,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, phrase: int = 20) -> DataF
         .select("doc_id", F.explode(F.arrays_zip("w.h1", "w.h2", "w.at")).alias("w"))
         .select("doc_id", "w.*")
     )
-    owners = windows.groupBy("h1", "h2").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high").select("h1", "h2", "low")
+    owners = measured(windows.groupBy("h1", "h2").agg(*seen_in).where("low != high").select("h1", "h2", "low"))
     repeated = windows.join(owners, ["h1", "h2"]).where("doc_id != low").groupBy("doc_id").agg(F.collect_list("at").alias("at"))
     cut = suspects.select("doc_id", "text").join(repeated, "doc_id").select("doc_id", _cut(window)("text", "at").alias("c")).select("doc_id", "c.*")
 
