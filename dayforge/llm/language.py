@@ -58,8 +58,8 @@ def identify_language(
 
     Reads the column ``text`` and, over the same rows, ``declared`` (markup language such as ``en`` or
     ``en-GB``), ``address`` (a URL or host name) and ``host`` (whatever names the publisher). Adds ``language`` (one of ``languages``, or
-    ``other``), ``probability`` and ``accepted``: the text is in one of the languages with at least
-    ``least_probability``. Columns of these names are replaced; all others stay.
+    ``other``), ``probability`` and ``accepted``: the text is in one of the languages, whichever, with at
+    least ``least_probability``. Columns of these names are replaced; all others stay.
 
     - Text: how likely its letter triples are in each language, learned from all declared texts. Triples
       of a text depend on each other, so together they weigh as ``text_weight`` independent ones at most.
@@ -94,7 +94,8 @@ def identify_language(
         "language": F.when(F.size("_text") > 0, best).otherwise(F.lit(OTHER)),
         "probability": 1 / F.aggregate(F.transform("_sum", lambda x: F.exp(x - F.col("_best"))), F.lit(0.0), lambda a, x: a + x),
     }
-    accepted = (F.col("language") != OTHER) & (F.col("probability") >= least_probability)
+    in_none = F.col("probability") * F.exp(F.element_at("_sum", -1) - F.col("_best"))
+    accepted = (F.col("language") != OTHER) & (1 - in_none >= least_probability)
     kept = [c for c in docs.columns if c not in ("language", "probability", "accepted")]
     return fused.withColumns(results).withColumn("accepted", accepted).select(*kept, *results, "accepted")
 
