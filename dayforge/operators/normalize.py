@@ -105,11 +105,3 @@ def x_users_from_best(best: DataFrame) -> DataFrame:
 def dedup_keep_first(items: DataFrame) -> DataFrame:
     """One row per item id: the first fetched (smallest ``seq``); a later, fresher fetch loses."""
     return first_per_key(items, ["id"], ["seq"])
-
-
-def post_columns(df: DataFrame) -> DataFrame:
-    return df.select(*POST_COLUMNS)
-
-
-def user_columns(df: DataFrame) -> DataFrame:
-    return df.select(*USER_COLUMNS)

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from dayforge.functions.time import day_parts
 from dayforge.operators.common import checkpointed, dense_positions
-from dayforge.operators.ingest import is_day_item, row_chunk_index, with_literal_day_parts
+from dayforge.operators.ingest import is_day_item, row_chunk_index
 from dayforge.operators.validate import hn_item_reasons, validate_x_tweets
 from dayforge.plans.lake import Lake
 from dayforge.schemas import (
@@ -61,28 +61,32 @@ def _day_folder(base: str, day: str) -> str:
     return partition_path(base, {"year": year, "month": month, "day": dd})
 
 
-def _write_chunks(lake: Lake, source: str, rows: DataFrame, day: str, in_chunk_order: bool = False) -> int:
-    """Land chunk rows under year/month/day. Files hold contiguous runs of chunks (the
-    rows are range-partitioned by chunk, unless ``in_chunk_order`` says they already are),
-    so a day is a handful of files, not one folder per chunk. Landing a chunk again replaces that chunk's earlier rows: the day is
-    rewritten as the new chunks plus the earlier rows of every other chunk."""
-    path = lake.chunks(source)
-    folder = _day_folder(path, day)
+def _earlier_rows(lake: Lake, source: str, day: str) -> DataFrame | None:
+    """Rows of the day that were landed before: its chunk files, or the compacted day."""
+    if path_exists(lake.spark, _day_folder(lake.chunks(source), day)):
+        return read_chunks(lake, source, day)
+    if path_exists(lake.spark, _day_folder(lake.landed(source), day)):
+        return read_landed_day(lake, source, day)
+    return None
+
+
+def _write_chunks(lake: Lake, source: str, rows: DataFrame, day: str, replaced: DataFrame | None = None) -> int:
+    """Land chunk rows in the day's folder, whose files hold contiguous runs of chunks, so a day is a
+    handful of files, not one folder per chunk.
+
+    ``replaced`` lists the chunk indexes that were fetched: their earlier rows go, also where no new row
+    was kept, and those of all other chunks stay. Without it the whole day is replaced, and ``rows``
+    come in chunk order already."""
+    folder = _day_folder(lake.chunks(source), day)
     columns = (LANDED_HN_ITEM if source == SOURCE_HN else LANDED_X_ROW).fieldNames()
     new = rows.select(*columns)
-    if path_exists(lake.spark, folder):
-        earlier = read_chunks(lake, source, day).select(*columns)
-        kept = earlier.join(new.select("chunk_index").distinct(), "chunk_index", "left_anti").select(*columns)
-        new = checkpointed(kept.unionByName(new))
-        rewritten = True
-    else:
-        rewritten = False
+    if replaced is not None:
+        earlier = _earlier_rows(lake, source, day)
+        if earlier is not None:
+            new = checkpointed(earlier.select(*columns).join(replaced, "chunk_index", "left_anti").select(*columns).unionByName(new))
+        new = new.repartitionByRange("chunk_index")
     lake.mark_created(folder)
-    keyed = with_literal_day_parts(new, day)
-    if not (in_chunk_order and not rewritten):
-        keyed = keyed.repartitionByRange("chunk_index")
-    keyed = keyed.sortWithinPartitions("chunk_index", "seq")
-    return write_counted(keyed, lambda d: write_json(d, path, ["year", "month", "day"]))
+    return write_counted(new.sortWithinPartitions("chunk_index", "seq"), lambda d: d.write.mode("overwrite").json(folder))
 
 
 def write_manifest(lake: Lake, source: str, day: str, total_chunks: int, start_id=None, max_id=None, source_key=None):
@@ -95,21 +99,17 @@ def write_manifest(lake: Lake, source: str, day: str, total_chunks: int, start_i
     write_json(manifest.drop("source"), path, ["date"])
 
 
-def write_receipts(lake: Lake, source: str, day: str, chunk_indexes: DataFrame) -> None:
-    """One receipt per chunk written, including chunks whose rows were all filtered out."""
-    path = lake.receipts(source)
-    lake.mark_created(partition_path(path, {"date": day}))
-    receipts = chunk_indexes.select(F.col("chunk_index").cast("int")).distinct().withColumn("date", F.lit(day))
-    write_json(receipts, path, ["date"])
-
+def write_receipts(lake: Lake, source: str, day: str, chunk_indexes: DataFrame, keep_earlier: bool = False) -> None:
+    """One receipt per chunk written, including chunks whose rows were all filtered out.
 
-def read_manifest(lake: Lake, source: str, day: str) -> dict | None:
-    path = partition_path(lake.manifests(source), {"date": day})
-    if not path_exists(lake.spark, path):
-        return None
-    schema = T.StructType([f for f in MANIFEST.fields if f.name not in ("source", "date")])
-    found = lake.spark.read.schema(schema).json(path).collect()
-    return found[-1].asDict() if found else None
+    With ``keep_earlier`` the day's earlier receipts stay, so that chunks may arrive in any number of landings."""
+    path = lake.receipts(source)
+    folder = partition_path(path, {"date": day})
+    receipts = chunk_indexes.select(F.col("chunk_index").cast("int"))
+    if keep_earlier and path_exists(lake.spark, folder):
+        receipts = checkpointed(receipts.union(lake.spark.read.schema("chunk_index int").json(folder)).distinct())
+    lake.mark_created(folder)
+    write_json(receipts.distinct().withColumn("date", F.lit(day)), path, ["date"])
 
 
 def arrived_chunks(lake: Lake, source: str, day: str, total_chunks: int) -> int:
@@ -149,9 +149,9 @@ def compact_day(lake: Lake, source: str, day: str) -> int:
     numbered = dense_positions(landed.select(*columns), ["chunk_index", "seq"])
     # The numbered rows are already range-partitioned in position order; sorting within
     # partitions is enough to write them in order.
-    ordered = numbered.sortWithinPartitions("position")
-    ordered = with_literal_day_parts(ordered.select("position", *columns), day)
-    rows = write_counted(ordered, lambda d: write_json(d, lake.landed(source), ["year", "month", "day"]))
+    ordered = numbered.sortWithinPartitions("position").select("position", *columns)
+    target = _day_folder(lake.landed(source), day)
+    rows = write_counted(ordered, lambda d: d.write.mode("overwrite").json(target))
     for folder in (
         _day_folder(lake.chunks(source), day),
         partition_path(lake.manifests(source), {"date": day}),
@@ -170,6 +170,14 @@ def read_landed_day(lake: Lake, source: str, day: str) -> DataFrame:
     return lake.spark.read.schema(schema).json(path)
 
 
+def read_arrived_day(lake: Lake, source: str, day: str) -> DataFrame:
+    """All rows of the day that have arrived, whether or not it is complete; a day never landed raises."""
+    rows = _earlier_rows(lake, source, day)
+    if rows is None:
+        raise FileNotFoundError(_day_folder(lake.landed(source), day))
+    return rows
+
+
 def land_hn_day(lake: Lake, fetched: DataFrame, manifest: dict, day: str) -> Landing:
     """Land one day of fetched forum items.
 
@@ -177,11 +185,13 @@ def land_hn_day(lake: Lake, fetched: DataFrame, manifest: dict, day: str) -> Lan
     ``seq``); ``manifest`` has ``start_id``, ``max_id`` and ``total_chunks``. Items created
     on the day with a forum post type are landed as chunk files; every fetched chunk gets
     a receipt, also when none of its rows were kept. Once all chunks have arrived the day
-    is compacted. A rerun replaces the same chunks and so changes nothing.
+    is compacted. A rerun replaces the same chunks and so changes nothing. Chunks that were
+    lost can be landed later, alone: they join the day's other chunks and complete it.
     """
     kept = fetched.where(is_day_item(F.col("time"), F.col("type"), F.lit(day))).select(*LANDED_HN_ITEM.fieldNames())
-    rows = _write_chunks(lake, SOURCE_HN, kept, day)
-    write_receipts(lake, SOURCE_HN, day, fetched.select("chunk_index"))
+    chunks = fetched.select("chunk_index").distinct()
+    rows = _write_chunks(lake, SOURCE_HN, kept, day, chunks)
+    write_receipts(lake, SOURCE_HN, day, chunks, keep_earlier=True)
     write_quarantine(lake, SOURCE_HN, day, hn_item_reasons(fetched.withColumn("landing_date", F.lit(day))))
     total = int(manifest["total_chunks"])
     write_manifest(lake, SOURCE_HN, day, total, manifest.get("start_id"), manifest.get("max_id"))
@@ -198,7 +208,7 @@ def land_x_day(lake: Lake, export_rows: DataFrame, day: str, source_key: str, si
     chunked = row_chunk_index(export_rows.select("seq", *X_RAW_COLUMNS), size=size)
     chunked = chunked.select(*LANDED_X_ROW.fieldNames())
     # Numbered rows come range-partitioned in seq order, so chunks are already contiguous.
-    rows = _write_chunks(lake, SOURCE_X, chunked, day, in_chunk_order=True)
+    rows = _write_chunks(lake, SOURCE_X, chunked, day)
     write_quarantine(lake, SOURCE_X, day, validate_x_tweets(export_rows))
     total = -(-rows // size)
     write_receipts(lake, SOURCE_X, day, chunked.select("chunk_index"))

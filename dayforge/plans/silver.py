@@ -25,7 +25,7 @@ from dayforge.operators.normalize import (
     normalize_x_posts,
     x_users_from_best,
 )
-from dayforge.plans.bronze import read_landed_day
+from dayforge.plans.bronze import read_arrived_day
 from dayforge.plans.lake import Lake
 from dayforge.schemas import PLATFORM_HN, PLATFORM_X, POST, POST_COLUMNS, SOURCE_HN, SOURCE_X, USER
 from dayforge.sources.files import (
@@ -87,7 +87,7 @@ def normalize_hn_day(lake: Lake, profiles: DataFrame, day: str) -> Normalized:
     proportional to the day's new users, not to all users. A rerun finds them stored and
     appends nothing.
     """
-    landed = read_landed_day(lake, SOURCE_HN, day)
+    landed = read_arrived_day(lake, SOURCE_HN, day)
     posts = first_post_per_id(normalize_hn_posts(landed))
     n_posts = _stage(lake, SOURCE_HN, day, posts)
     stored = lake.read_users()
@@ -101,7 +101,7 @@ def normalize_hn_day(lake: Lake, profiles: DataFrame, day: str) -> Normalized:
 def normalize_x_day(lake: Lake, day: str) -> Normalized:
     """Stage the export's posts (first row per post_id by seq; bad dates dropped) and
     replace X users by today's best row per name."""
-    landed = read_landed_day(lake, SOURCE_X, day)
+    landed = read_arrived_day(lake, SOURCE_X, day)
     posts = first_post_per_id(normalize_x_posts(landed))
     n_posts = _stage(lake, SOURCE_X, day, posts)
     today = x_users_from_best(best_user_row(extract_x_users(landed)))

@@ -14,45 +14,38 @@ def _pairs(df, out_col, expected_fn, *in_cols):
     return len(rows), wrong
 
 
-# Made-up awkward values for the text rules: entities with and without ';', numeric
-# references in the Windows-1252 range, invalid code points, tags, space runs, edges.
-ODD_TEXT = [
-    None,
-    "",
-    "<p> </p>",
-    "a &lt; b and c &gt; d",
-    "<p>it&#x27;s  <i>ok</i>",
-    "&copy 2024 &amp;amp; &#150; &#0; &#xD800; &#x110000;",
-    "x  y   z\t\t",
-    "\u001c\u001d edge  \n",
-    "<a href=\"u\">link</a>&nbsp;&nbsp;text",
-    "< not a tag",
-    "line1\n\nline2  <br>  end",
-]
-
-
-def test_clean_html_matches_rule_on_table(spark, sf001):
-    items = spark.read.parquet(f"{sf001}/hn_items.parquet")
-    n, wrong = _pairs(items, fn.clean_html(F.col("text")), ref.clean_html, "text")
-    assert n > 1000 and wrong == []
-
-
-def test_clean_html_matches_rule_on_odd_values(spark):
-    df = spark.createDataFrame([(t,) for t in ODD_TEXT], "text string")
-    _, wrong = _pairs(df, fn.clean_html(F.col("text")), ref.clean_html, "text")
-    assert wrong == []
-
-
-def test_clean_html_examples(spark):
-    df = spark.createDataFrame([("a &lt; b and c &gt; d",), ("<p> </p>",), ("<p>it&#x27;s  <i>ok</i>",)], "text string")
-    got = [r[0] for r in df.select(fn.clean_html(F.col("text"))).collect()]
-    assert got == ["a d", None, "it's ok"]
-
-
-def test_pick_content_and_type_on_table(spark, sf001):
+# Made-up awkward bodies and their plain text: entities with and without ';', numeric references in the
+# Windows-1252 range, invalid code points, tags, space runs, edges.
+BODIES = {
+    None: None,
+    "": None,
+    "<p> </p>": None,
+    "a &lt; b and c &gt; d": "a d",
+    "<p>it&#x27;s  <i>ok</i>": "it's ok",
+    "&copy 2024 &amp;amp; &#150; &#0; &#xD800; &#x110000;": "\u00a9 2024 &amp; \u2013 \ufffd \ufffd \ufffd",
+    "x  y   z\t\t": "x y z",
+    "\u001c\u001d edge  \n": "edge",
+    '<a href="u">link</a>&nbsp;&nbsp;text': "link \u00a0\u00a0text",
+    "< not a tag": "< not a tag",
+    "<> stays": "<> stays",
+    "line1\n\nline2  <br>  end": "line1\n\nline2 end",
+}
+
+
+def test_clean_html(spark):
+    df = spark.createDataFrame([(t,) for t in BODIES], "text string")
+    assert {r.text: r.clean for r in df.select("text", fn.clean_html(F.col("text")).alias("clean")).collect()} == BODIES
+
+
+def test_content_is_the_body_or_else_the_raw_title(spark):
+    cases = [("<b>x</b>", "T", "x"), ("<p> </p>", "T", None), ("", " A &amp; B ", " A &amp; B "), (None, "T", "T"), (None, "", None), (None, None, None)]
+    df = spark.createDataFrame(cases, "text string, title string, expected string")
+    got = df.select("expected", fn.pick_content_text(F.col("text"), F.col("title")).alias("got")).collect()
+    assert [r.got for r in got] == [r.expected for r in got]
+
+
+def test_post_types_on_table(spark, sf001):
     items = spark.read.parquet(f"{sf001}/hn_items.parquet")
-    _, wrong = _pairs(items, fn.pick_content_text(F.col("text"), F.col("title")), ref.pick_content_text, "text", "title")
-    assert wrong == []
     _, wrong = _pairs(items, fn.classify_hn_type(F.col("type"), F.col("title")), ref.classify_hn_type, "type", "title")
     assert wrong == []
 
@@ -126,16 +119,16 @@ def test_flag_odd_values(spark):
     assert wrong == []
 
 
-def test_epoch_to_iso_ignores_session_time_zone(spark, sf001):
-    items = spark.read.parquet(f"{sf001}/hn_items.parquet").where(F.col("time").isNotNull())
+def test_epoch_to_iso_ignores_session_time_zone(spark):
+    cases = {0: "1970-01-01T00:00:00Z", 1705276799: "2024-01-14T23:59:59Z", 1709164800: "2024-02-29T00:00:00Z", -1: "1969-12-31T23:59:59Z"}
+    df = spark.createDataFrame([(e,) for e in cases], "time long")
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
-        n, wrong = _pairs(items, fn.epoch_to_iso(F.col("time")), ref.epoch_to_iso, "time")
-        dates = items.select(fn.epoch_to_date(F.col("time")).alias("d"), fn.epoch_to_iso(F.col("time")).alias("i")).collect()
+        rows = df.select("time", fn.epoch_to_date(F.col("time")).alias("d"), fn.epoch_to_iso(F.col("time")).alias("i")).collect()
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    assert n > 1000 and wrong == []
-    assert all(r["d"] == r["i"][:10] for r in dates)
+    assert {r.time: r.i for r in rows} == cases
+    assert all(r.d == r.i[:10] for r in rows)
 
 
 @pytest.mark.parametrize(

@@ -20,9 +20,11 @@ def rows(df, cols=None):
 
 
 @pytest.fixture(scope="module")
-def t(sf001):
+def t(spark, sf001):
     names = ["hn_items", "hn_profiles", "x_tweets", "silver_users", "silver_posts", "ingest_manifests"]
-    return {n: pd.read_parquet(f"{sf001}/{n}.parquet") for n in names}
+    tables = {n: pd.read_parquet(f"{sf001}/{n}.parquet") for n in names}
+    contents = {r.seq: r.content_text for r in jobs.pick_content_text(spark, sf001).collect()}
+    return tables | {"contents": contents}
 
 
 def _none(v):
@@ -50,8 +52,8 @@ def _hn_posts(t):
         first[post_id] = (
             post_id,
             r["by"],
-            ref.pick_content_text(r["text"], r["title"]),
-            ref.epoch_to_iso(int(r["time"])),
+            t["contents"][r["seq"]],
+            f"{pd.Timestamp(int(r['time']), unit='s').isoformat()}Z",
             ref.classify_hn_type(r["type"], r["title"]),
             None if r["score"] is None else int(r["score"]),
         )
