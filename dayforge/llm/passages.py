@@ -28,13 +28,18 @@ def chosen_phrases(hashes: np.ndarray, phrase: int, window: int) -> tuple[np.nda
     n = len(runs) - width + 1
     if n <= 0:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
-    least, span = runs, 1
+    starts = np.flatnonzero(_is_chosen(runs, _least(runs, width), width))
+    return runs[starts], starts
+
+
+def _least(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` consecutive values."""
+    span = 1
     while span < width:
         step = min(span, width - span)
-        least = np.minimum(least[: len(least) - step], least[step:])
+        values = np.minimum(values[: len(values) - step], values[step:])
         span += step
-    starts = np.flatnonzero(_is_chosen(runs, least, width))
-    return runs[starts], starts
+    return values
 
 
 def _is_chosen(runs: np.ndarray, least: np.ndarray, width: int) -> np.ndarray:
@@ -59,22 +64,23 @@ def remove_repeats(docs: DataFrame, window: int = 50, phrase: int = 20) -> DataF
 
     1. A pass over all texts notes their length, their digest and their chosen phrases. Of equal
        texts only the first goes on; the others lose all words if they have a window at all.
-    2. Phrases chosen in two documents or more are recurring. Only documents that have one go on.
+    2. Phrases chosen in two different texts or more are recurring. Only documents that have one go on.
     3. Each batch of these documents compiles its recurring phrases into an automaton and streams
-       the batch through it, which locates every occurrence. The windows around them are candidates.
-    4. Candidates are confirmed by two independent 64-bit hashes of all their words: the smallest
-       ``doc_id`` of a window keeps it.
+       the batch through it, which locates every occurrence. Windows that chose one of them are candidates.
+    4. Candidates are confirmed by two independent hashes of all their words, 96 bits together: the
+       smallest ``doc_id`` of a window keeps it.
     """
     notes = checkpointed(docs.select("doc_id", _noted(window, phrase)("text").alias("n")).select("doc_id", "n.*"))
     # Lookup tables are written before they are joined: that leaves Spark free to split a key that a
     # third of the rows may share, which it cannot do on rows still grouped for an aggregation.
-    firsts = measured(notes.groupBy("sha").agg(F.min("doc_id").alias("first_id")))
-    notes = notes.join(firsts, "sha").withColumn("is_copy", F.col("doc_id") != F.col("first_id"))
+    firsts = checkpointed(notes.groupBy("sha").agg(F.min("doc_id").alias("first_id")))
+    lengths = notes.select("doc_id", "n_words", "sha").join(firsts, "sha").withColumn("is_copy", F.col("doc_id") != F.col("first_id"))
 
-    chosen = notes.where("not is_copy").select("doc_id", F.explode(F.arrays_zip("phrases", "starts")).alias("p")).select("doc_id", "p.phrases", "p.starts")
-    seen_in = (F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    recurring = measured(chosen.groupBy("phrases").agg(*seen_in).where("low != high").select("phrases"))
+    chosen = notes.select("doc_id", F.xxhash64("sha").alias("text_id"), F.explode(F.arrays_zip("phrases", "starts")).alias("p")).select("doc_id", "text_id", "p.*")
+    in_texts = chosen.groupBy("phrases").agg(F.min("text_id").alias("low"), F.max("text_id").alias("high"))
+    recurring = checkpointed(in_texts.where("low != high").select("phrases"))
     marked = chosen.join(recurring, "phrases").groupBy("doc_id").agg(F.collect_list("starts").alias("starts"))
+    marked = marked.join(lengths.where("is_copy").select("doc_id"), "doc_id", "left_anti")
     suspects = checkpointed(docs.select("doc_id", "text").join(measured(marked), "doc_id"))
 
     windows = (
@@ -82,15 +88,14 @@ def remove_repeats(docs: DataFrame, window: int = 50, phrase: int = 20) -> DataF
         .select("doc_id", F.explode(F.arrays_zip("w.h1", "w.h2", "w.at")).alias("w"))
         .select("doc_id", "w.*")
     )
-    owners = measured(windows.groupBy("h1", "h2").agg(*seen_in).where("low != high").select("h1", "h2", "low"))
+    in_docs = windows.groupBy("h1", "h2").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    owners = checkpointed(in_docs.where("low != high").select("h1", "h2", "low"))
     repeated = windows.join(owners, ["h1", "h2"]).where("doc_id != low").groupBy("doc_id").agg(F.collect_list("at").alias("at"))
     cut = suspects.select("doc_id", "text").join(repeated, "doc_id").select("doc_id", _cut(window)("text", "at").alias("c")).select("doc_id", "c.*")
 
     all_gone = F.col("is_copy") & (F.col("n_words") >= window)
     return (
-        notes.select("doc_id", "n_words", "sha", "is_copy")
-        .join(cut, "doc_id", "left")
-        .select(
+        lengths.join(cut, "doc_id", "left").select(
             "doc_id",
             "n_words",
             F.when(all_gone, F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).cast("long").alias("n_removed"),
@@ -119,7 +124,7 @@ def _noted(window: int, phrase: int):
 
 
 def _located(window: int, phrase: int):
-    @F.pandas_udf("h1 array<long>, h2 array<long>, at array<int>")
+    @F.pandas_udf("h1 array<long>, h2 array<int>, at array<int>")
     def located(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
         for texts, starts in batches:
@@ -139,17 +144,17 @@ def _located(window: int, phrase: int):
 
 
 def _candidates(text: str, begins: np.ndarray, automaton, known: WordHashes, window: int, phrase: int) -> tuple:
-    """Every window that holds an occurrence of one of the automaton's phrases, with its two hashes."""
+    """Every window whose smallest phrase is one of the automaton's, with its two hashes."""
     ends = np.fromiter((end for end, _ in automaton.iter(text)), np.int64)
-    last = len(begins) - 1 - window
     at = np.searchsorted(begins, ends) - phrase
-    change = np.zeros(last + 2, np.int64)
-    np.add.at(change, np.clip(at + phrase - window, 0, last + 1), 1)
-    np.add.at(change, np.clip(at + 1, 0, last + 1), -1)
-    starts = np.flatnonzero(np.cumsum(change)[: last + 1] > 0)
     hashes = known.of(words_of(text))
+    runs = run_hashes(hashes, phrase)
+    recurring = np.full(len(runs), np.iinfo(np.uint64).max)
+    recurring[at] = runs[at]
+    width = window - phrase + 1
+    starts = np.flatnonzero(_least(recurring, width) == _least(runs, width))
     first = run_hashes(hashes, window)[starts].view(np.int64)
-    second = run_hashes(hashes * (hashes >> np.uint64(31) | np.uint64(1)), window)[starts].view(np.int64)
+    second = run_hashes(hashes * (hashes >> np.uint64(31) | np.uint64(1)), window)[starts].astype(np.uint32).view(np.int32)
     return first, second, starts.astype(np.int32)
 
 
