@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dayforge.operators.common import current_manifests
@@ -20,11 +20,11 @@ from dayforge.operators.metrics import (
 from dayforge.functions.time import day_range
 from dayforge.plans.bronze import Landing, land_hn_day, land_x_day
 from dayforge.plans.export import Sink, export_gold
-from dayforge.plans.gold import run_gold_day
+from dayforge.plans.gold import gold_tables, write_gold_day
 from dayforge.plans.lake import Lake
 from dayforge.plans.silver import merge_day_posts, normalize_hn_day, normalize_x_day
 from dayforge.schemas import GOLD_TABLES, SOURCE_HN, X_RAW_COLUMNS
-from dayforge.sources.files import overwrite_partitions, read_csv_strings, write_counted
+from dayforge.sources.files import empty_partition, overwrite_partitions, read_csv_strings
 
 SUMMARY_SCHEMA = "stage string, rows long, status string"
 
@@ -73,8 +73,8 @@ def land_hn_from_manifests(lake: Lake, items: DataFrame, manifests: DataFrame, d
 def run_day(lake: Lake, inputs: DayInputs, day: str, sink: Sink | None = None) -> DataFrame:
     """Run one day end to end and return its status table (stage, rows, status).
 
-    Row counts are taken while each table is written, never by reading it again. A failed
-    stage is recorded with status 'failed' and null rows, and fails the run.
+    A failed stage is recorded with status 'failed' and null rows, and fails the run. A table
+    whose export fails does not stop the export of the others; the run fails after them.
     """
     spark = lake.spark
     summary: list[tuple] = []
@@ -99,22 +99,26 @@ def run_day(lake: Lake, inputs: DayInputs, day: str, sink: Sink | None = None) -
     summary.append(("posts_merged", merged or 0, "ok"))
     summary.append(("users_new_hn", hn.new_users, "ok"))
     summary.append(("users_total", hn.users + x.users, "ok"))
-    gold = stage("gold", lambda: run_gold_day(lake, day))
+    reports = stage("reporting tables", lambda: gold_tables(lake, day))
     for name in GOLD_TABLES:
-        summary.append((name, gold[name], "ok"))
+        rows = stage(name, lambda: write_gold_day(lake, name, reports[name], day))
+        summary.append((name, rows, "ok"))
     if sink is not None:
         exported = stage("export", lambda: export_gold(lake, sink).collect())
         for row in exported:
-            ok = row["status"] in ("ok", "skipped")
-            summary.append((f"export:{row['table_name']}", row["rows"], "ok" if ok else "failed"))
+            status = "failed" if row["status"] == "failed" else "ok"
+            summary.append((f"export:{row['table_name']}", row["rows"], status))
+        failed = [name for name, _, status in summary if status == "failed"]
+        if failed:
+            raise RunFailed(", ".join(failed), spark.createDataFrame(summary, SUMMARY_SCHEMA))
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
 
 
 def backfill_gold(lake: Lake, start: str, end: str) -> dict[str, int]:
     """Write all six reporting tables for every day of [start, end], one plan per table.
 
-    Days are computed together (group by day) rather than one job per day; each table's
-    day partitions present are replaced.
+    Days are computed together (group by day) rather than one job per day. Every day of the span
+    is replaced, so a day without rows loses those of an earlier run; other days stay.
     """
     posts = lake.read_posts()
     users = lake.read_users()
@@ -131,8 +135,11 @@ def backfill_gold(lake: Lake, start: str, end: str) -> dict[str, int]:
     }
     written = {}
     for name, df in tables.items():
-        spec = GOLD_TABLES[name]
-        written[name] = write_counted(
-            df.select(*spec.columns), lambda d, n=name: overwrite_partitions(d, lake.gold(n), ["date"])
-        )
+        rows = df.select(*GOLD_TABLES[name].columns)
+        seen = Observation()
+        counted = rows.observe(seen, F.count(F.lit(1)).alias("rows"), F.collect_set("date").alias("days"))
+        overwrite_partitions(counted, lake.gold(name), ["date"])
+        for day in set(days) - set(seen.get["days"]):
+            empty_partition(lake.spark, rows.schema, lake.gold(name), {"date": day})
+        written[name] = int(seen.get["rows"])
     return written

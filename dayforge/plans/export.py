@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ from dayforge.schemas import GOLD_TABLES
 from dayforge.sources.files import path_exists
 from dayforge.sources.jdbc import jdbc_upsert
 
+log = logging.getLogger(__name__)
+
 # A sink applies one table's rows to its serving table in one unit and returns
 # (inserted, updated) counts, or None when it cannot tell.
 Sink = Callable[[str, DataFrame], tuple]
@@ -56,22 +59,23 @@ def jdbc_sink(url: str, properties: dict | None = None, table_prefix: str = "")
 
 def export_gold(lake: Lake, sink: Sink, tables=None) -> DataFrame:
     """Upsert every reporting table's full history into its serving table, one unit per
-    table. Empty tables are skipped; a failure is recorded and the other tables still go.
-    Returns one status row per table."""
+    table. Returns one row per table with its status: 'ok', 'skipped' for a table without rows,
+    or 'failed'. A failure is logged, and the other tables still go."""
     spark = lake.spark
     status = []
     for name in tables or GOLD_TABLES:
         history = read_gold(lake, name)
         if history is None or history.isEmpty():
-            status.append((name, 0, None, None, "skipped"))
+            status.append((name, 0, 0, 0, "skipped"))
             continue
         try:
             counts = sink(name, history)
-            rows = history.count()
-            inserted, updated = counts if counts else (None, None)
+            inserted, updated = counts or (None, None)
+            rows = inserted + updated if counts else history.count()
             status.append((name, rows, inserted, updated, "ok"))
-        except Exception as err:
-            status.append((name, None, None, None, f"failed: {type(err).__name__}"))
+        except Exception:
+            log.exception("export of %s failed", name)
+            status.append((name, None, None, None, "failed"))
     return spark.createDataFrame(
         status, "table_name string, rows long, inserted long, updated long, status string"
     )

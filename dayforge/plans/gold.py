@@ -40,11 +40,8 @@ def gold_rankings(posts: DataFrame, users: DataFrame, day: str) -> dict[str, Dat
     }
 
 
-def run_gold_day(lake: Lake, day: str, which: str = "all") -> dict[str, int]:
-    """Compute and write the day's counts and/or rankings from the stored posts and users.
-
-    The stored tables are read once; the day's slice of posts feeds every ranking.
-    """
+def gold_tables(lake: Lake, day: str, which: str = "all") -> dict[str, DataFrame]:
+    """The day's counts and/or rankings, computed from the stored posts and users."""
     posts = lake.read_posts()
     users = lake.read_users()
     tables = {}
@@ -52,4 +49,9 @@ def run_gold_day(lake: Lake, day: str, which: str = "all") -> dict[str, int]:
         tables.update(gold_counts(posts, users, day))
     if which in ("all", "rankings"):
         tables.update(gold_rankings(posts, users, day))
-    return {name: write_gold_day(lake, name, df, day) for name, df in tables.items()}
+    return tables
+
+
+def run_gold_day(lake: Lake, day: str, which: str = "all") -> dict[str, int]:
+    """Compute and write the day's counts and/or rankings; returns the rows written per table."""
+    return {name: write_gold_day(lake, name, df, day) for name, df in gold_tables(lake, day, which).items()}

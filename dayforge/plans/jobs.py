@@ -2,7 +2,7 @@
 
 Each function takes a session and the folder holding the input tables (one Parquet
 dataset per table name) and returns a DataFrame. Jobs that write run against a fresh
-lake under the session's shared folder, loaded from the stored tables of the folder.
+lake under the session's shared folder, over the stored tables of the folder.
 Day jobs default to the example run day below; span jobs cover the example month.
 """
 
@@ -25,7 +25,7 @@ from dayforge.functions import (
     surrogate_user_id as surrogate_user_id_col,
 )
 from dayforge.functions.time import day_parts, day_range
-from dayforge.operators import ingest, merge, metrics, normalize, validate
+from dayforge.operators import audit, ingest, merge, metrics, normalize, validate
 from dayforge.operators.common import dense_positions
 from dayforge.plans import bronze, silver
 from dayforge.plans.daily import DayInputs, backfill_gold, land_hn_from_manifests, run_day
@@ -61,8 +61,12 @@ def _tables(spark: SparkSession, folder: str) -> Tables:
     return Tables(spark, folder)
 
 
-def _lake(spark: SparkSession, label: str) -> Lake:
-    return Lake(spark, new_work_dir(spark, label))
+def _lake(spark: SparkSession, label: str, stored: Tables | None = None) -> Lake:
+    """A fresh lake, over the stored posts and users of a folder if given."""
+    lake = Lake(spark, new_work_dir(spark, label))
+    if stored is not None:
+        lake.stored_posts, lake.stored_users = stored.silver_posts, stored.silver_users
+    return lake
 
 
 def _hn_day_posts(t: Tables, day: str) -> DataFrame:
@@ -253,7 +257,7 @@ def surrogate_user_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hn_normalize_day(spark: SparkSession, tables_dir: str, run_date: str = RUN_DATE) -> DataFrame:
     """Land and normalise the forum day; stage its posts and add profiled unseen authors."""
     t = _tables(spark, tables_dir)
-    lake = seed_lake(_lake(spark, "hn-normalize"), users=t.silver_users)
+    lake = _lake(spark, "hn-normalize", t)
     land_hn_from_manifests(lake, t.hn_items, t.ingest_manifests, run_date)
     silver.normalize_hn_day(lake, t.hn_profiles, run_date)
     return silver.staged_posts(lake, SOURCE_HN, run_date)
@@ -262,7 +266,7 @@ def hn_normalize_day(spark: SparkSession, tables_dir: str, run_date: str = RUN_D
 def x_normalize_day(spark: SparkSession, tables_dir: str, run_date: str = RUN_DATE) -> DataFrame:
     """Land and normalise the export; stage its posts and replace X users."""
     t = _tables(spark, tables_dir)
-    lake = seed_lake(_lake(spark, "x-normalize"), users=t.silver_users)
+    lake = _lake(spark, "x-normalize", t)
     bronze.land_x_day(lake, t.x_tweets, run_date, SOURCE_KEY)
     silver.normalize_x_day(lake, run_date)
     return silver.staged_posts(lake, SOURCE_X, run_date)
@@ -271,7 +275,7 @@ def x_normalize_day(spark: SparkSession, tables_dir: str, run_date: str = RUN_DA
 def merge_day_posts(spark: SparkSession, tables_dir: str, run_date: str = RUN_DATE) -> DataFrame:
     """Land, normalise and merge the day into the posts table; return partition D."""
     t = _tables(spark, tables_dir)
-    lake = seed_lake(_lake(spark, "merge-day"), posts=t.silver_posts, users=t.silver_users)
+    lake = _lake(spark, "merge-day", t)
     land_hn_from_manifests(lake, t.hn_items, t.ingest_manifests, run_date)
     bronze.land_x_day(lake, t.x_tweets, run_date, SOURCE_KEY)
     silver.normalize_hn_day(lake, t.hn_profiles, run_date)
@@ -385,7 +389,7 @@ def daily_users_metric_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gold_counts_day(spark: SparkSession, tables_dir: str, run_date: str = RUN_DATE) -> DataFrame:
     """Write the day's content counts and user metrics; return both, tagged by table."""
     t = _tables(spark, tables_dir)
-    lake = seed_lake(_lake(spark, "gold-counts"), posts=t.silver_posts, users=t.silver_users)
+    lake = _lake(spark, "gold-counts", t)
     run_gold_day(lake, run_date, "counts")
     counts = _gold_day(lake, "daily_content_counts", run_date)
     users = _gold_day(lake, "daily_users_metric", run_date)
@@ -418,7 +422,7 @@ def _gold_day(lake: Lake, name: str, day: str) -> DataFrame:
 def gold_rankings_day(spark: SparkSession, tables_dir: str, run_date: str = RUN_DATE) -> DataFrame:
     """Write the day's four rankings; return them in one table tagged by table name."""
     t = _tables(spark, tables_dir)
-    lake = seed_lake(_lake(spark, "gold-rankings"), posts=t.silver_posts, users=t.silver_users)
+    lake = _lake(spark, "gold-rankings", t)
     run_gold_day(lake, run_date, "rankings")
     none_text = F.lit(None).cast("string")
     parts = [
@@ -477,12 +481,7 @@ def export_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the six reporting tables for the span, then upsert their full history into the
     serving tables (served counts loaded first); one status row per table."""
     t = _tables(spark, tables_dir)
-    lake = seed_lake(
-        _lake(spark, "export"),
-        posts=t.silver_posts,
-        users=t.silver_users,
-        serving={"daily_content_counts": t.served_counts},
-    )
+    lake = seed_lake(_lake(spark, "export", t), serving={"daily_content_counts": t.served_counts})
     backfill_gold(lake, SPAN_START, SPAN_END)
     return export_gold_plan(lake, lake_serving_sink(lake))
 
@@ -493,7 +492,7 @@ def gold_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     post type, platform, username or post id; ``value`` the count, total users, followers,
     karma or score."""
     t = _tables(spark, tables_dir)
-    lake = seed_lake(_lake(spark, "gold-history"), posts=t.silver_posts, users=t.silver_users)
+    lake = _lake(spark, "gold-history", t)
     backfill_gold(lake, SPAN_START, SPAN_END)
     none_text, none_long, none_int = F.lit(None).cast("string"), F.lit(None).cast("long"), F.lit(None).cast("int")
 
@@ -521,19 +520,29 @@ def gold_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_run(spark: SparkSession, tables_dir: str, run_date: str = RUN_DATE) -> DataFrame:
     """One day end to end, including the export; returns the status table."""
     t = _tables(spark, tables_dir)
-    lake = seed_lake(
-        _lake(spark, "daily"),
-        posts=t.silver_posts,
-        users=t.silver_users,
-        serving={"daily_content_counts": t.served_counts},
-    )
+    lake = seed_lake(_lake(spark, "daily", t), serving={"daily_content_counts": t.served_counts})
     return run_day(lake, _day_inputs(t), run_date, sink=lake_serving_sink(lake))
 
 
+def daily_run_serving_counts(spark: SparkSession, tables_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+    """The serving table of daily content counts after one day's run."""
+    t = _tables(spark, tables_dir)
+    lake = seed_lake(_lake(spark, "serving", t), serving={"daily_content_counts": t.served_counts})
+    run_day(lake, _day_inputs(t), run_date, sink=lake_serving_sink(lake))
+    return spark.read.parquet(lake.serving("daily_content_counts"))
+
+
+def audit_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each stage left undone on every day of the span, and from where the day must run again."""
+    t = _tables(spark, tables_dir)
+    gaps = ingest.missing_chunks(t.ingest_manifests, t.chunk_receipts)
+    return audit.audit_days(t.ingest_manifests, gaps, t.silver_posts, export_changes(spark, tables_dir), SPAN_START, SPAN_END)
+
+
 def run_summary(spark: SparkSession, tables_dir: str, run_date: str = RUN_DATE) -> DataFrame:
     """Row counts per stage of one day's run (without the export)."""
     t = _tables(spark, tables_dir)
-    lake = seed_lake(_lake(spark, "summary"), posts=t.silver_posts, users=t.silver_users)
+    lake = _lake(spark, "summary", t)
     return run_day(lake, _day_inputs(t), run_date)
 
 
@@ -611,5 +620,3 @@ def date_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "seq", day.alias("date"), F.substring(day, 1, 4).alias("year"), F.substring(day, 6, 2).alias("month"),
         F.substring(day, 9, 2).alias("day"),
     )
-
-

@@ -5,9 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dayforge.schemas import DATE_PARTS, GOLD_TABLES, STORED_POST, USER
-from dayforge.sources.files import overwrite_partitions, path_exists, read_dataset
+from dayforge.schemas import DATE_PARTS, GOLD_TABLES, PLATFORM_X, STORED_POST, USER
+from dayforge.sources.files import overwrite_partitions, partition_path, path_exists, read_dataset
 
 
 @dataclass
@@ -16,11 +17,16 @@ class Lake:
 
     ``created`` records the working folders this process wrote (chunks, manifests, staged
     posts); only those are ever removed.
+
+    ``stored_posts`` and ``stored_users`` are tables that live elsewhere. They are read in place and
+    never written: what a run writes under ``root`` lies over them.
     """
 
     spark: SparkSession
     root: str
     created: set = field(default_factory=set)
+    stored_posts: DataFrame | None = None
+    stored_users: DataFrame | None = None
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
@@ -64,10 +70,27 @@ class Lake:
         return self.path("serving", table)
 
     def read_posts(self, where=None) -> DataFrame:
-        return read_dataset(self.spark, self.posts, STORED_POST, where)
+        """The posts table; a day partition written here hides the stored posts of that day."""
+        written = read_dataset(self.spark, self.posts, STORED_POST, where)
+        if self.stored_posts is None:
+            return written
+        stored = self.stored_posts if where is None else self.stored_posts.where(where)
+        if path_exists(self.spark, self.posts):
+            # One row per day written.
+            days = F.broadcast(written.select(*DATE_PARTS).distinct())
+            stored = stored.join(days, DATE_PARTS, "left_anti")
+        return stored.select(*STORED_POST.fieldNames()).unionByName(written)
 
     def read_users(self) -> DataFrame:
-        return read_dataset(self.spark, self.users, USER)
+        """The users table. Forum users written here are additions to the stored ones; microblog users
+        are always written as a whole, which hides the stored ones."""
+        written = read_dataset(self.spark, self.users, USER)
+        if self.stored_users is None:
+            return written
+        stored = self.stored_users.select(*USER.fieldNames())
+        if path_exists(self.spark, partition_path(self.users, {"platform": PLATFORM_X})):
+            stored = stored.where(F.col("platform") != PLATFORM_X)
+        return stored.unionByName(written)
 
     def mark_created(self, path: str) -> str:
         self.created.add(path)

@@ -128,10 +128,18 @@ def replace_partition(spark: SparkSession, df: DataFrame, path: str, parts: dict
     """Replace one partition with ``df`` and return its row count.
 
     Dynamic overwrite leaves a partition in place when no rows arrive, so when nothing
-    was written the old partition folder is cleared explicitly.
+    was written an old partition is emptied explicitly.
     """
     keyed = df.select(*[c for c in df.columns if c not in parts], *[F.lit(v).alias(k) for k, v in parts.items()])
     rows = write_counted(keyed, lambda d: overwrite_partitions(d, path, list(parts)))
     if rows == 0:
-        remove_path(spark, partition_path(path, parts))
+        empty_partition(spark, keyed.schema, path, parts)
     return rows
+
+
+def empty_partition(spark: SparkSession, schema: T.StructType, path: str, parts: dict) -> None:
+    """Replace a partition, if it exists, by one without rows."""
+    folder = partition_path(path, parts)
+    if path_exists(spark, folder):
+        columns = T.StructType([f for f in schema.fields if f.name not in parts])
+        spark.createDataFrame([], columns).write.mode("overwrite").parquet(folder)
