@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -112,18 +114,22 @@ def ingest_manifest(
     end: str,
     source_key: str = "raw/twitter/export.csv",
     size: int = CHUNK_SIZE,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Manifests a landing would write for every day of [start, end].
 
     Forum: the day's ``start_id`` (see day_id_bounds) and ``max_id``, the newest id seen
-    before the run at the next midnight, with the chunk count of that range; no row for a
-    day without items. Microblog: the whole export is landed every day, so every day gets
+    before ``run_time`` (by default the midnight that ends the day), with the chunk count of
+    that range; no row for a day without items. Microblog: the whole export is landed every day, so every day gets
     the export's chunk count and the source key.
     """
     bounds = day_id_bounds(items)
-    upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    if run_time is None:
+        newest = F.max("last_id").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0))
+    else:
+        newest = F.lit(items.where(F.col("time") < run_time.timestamp()).agg(F.max("id")).first()[0]).cast("long")
     forum = (
-        bounds.withColumn("max_id", F.max("last_id").over(upto))
+        bounds.withColumn("max_id", newest)
         .where(F.col("day").between(start, end))
         .select(
             F.lit(SOURCE_HN).alias("source"),

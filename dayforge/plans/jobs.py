@@ -8,6 +8,8 @@ Day jobs default to the example run day below; span jobs cover the example month
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -147,9 +149,11 @@ def assign_row_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.assign_row_chunks(_tables(spark, tables_dir).x_tweets)
 
 
-def ingest_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_manifest(
+    spark: SparkSession, tables_dir: str, source_key: str = SOURCE_KEY, run_time: datetime | None = None
+) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return ingest.ingest_manifest(t.hn_items, t.x_tweets, SPAN_START, SPAN_END, SOURCE_KEY)
+    return ingest.ingest_manifest(t.hn_items, t.x_tweets, SPAN_START, SPAN_END, source_key, run_time=run_time)
 
 
 def chunk_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,11 @@
 """Forum days whose chunks arrive in several landings, on hand-made items."""
 
+from datetime import datetime, timezone
+
 import pytest
 from pyspark.sql import functions as F
 
+from dayforge.operators.ingest import ingest_manifest
 from dayforge.plans.bronze import land_hn_day, read_arrived_day, read_landed_day
 from dayforge.plans.lake import Lake, seed_lake
 from dayforge.plans.silver import normalize_hn_day
@@ -60,3 +63,15 @@ def test_chunk_without_kept_rows_clears_its_earlier_rows(spark, lake):
 def test_day_never_landed_raises(spark, lake):
     with pytest.raises(FileNotFoundError):
         normalize_hn_day(lake, fx.profiles(spark), DAY)
+
+
+def test_manifest_ends_at_the_run_time(spark):
+    def forum(**options):
+        rows = ingest_manifest(fx.items(spark), fx.tweets(spark), fx.DAY, fx.DAY, "export-2.csv", size=2, **options).collect()
+        assert [(r["total_chunks"], r["source_key"]) for r in rows if r["source"] == "twitter"] == [(3, "export-2.csv")]
+        return [(r["start_id"], r["max_id"], r["total_chunks"]) for r in rows if r["source"] == "hackernews"]
+
+    first = forum()[0][0]
+    assert forum() == [(first, 7, (7 - first) // 2 + 1)]
+    assert forum(run_time=datetime.fromtimestamp(fx.T0 + 121, timezone.utc)) == [(first, 3, (3 - first) // 2 + 1)]
+    assert forum(run_time=datetime.fromtimestamp(fx.T0 + 90000, timezone.utc)) == [(first, 8, (8 - first) // 2 + 1)]
