@@ -11,14 +11,15 @@ from pyspark.sql import types as T
 
 from dayforge.functions.time import day_parts
 from dayforge.operators.common import checkpointed, dense_positions
-from dayforge.operators.ingest import is_day_item, row_chunk_index
+from dayforge.operators.ingest import filter_day_items, row_chunk_index
 from dayforge.operators.validate import hn_item_reasons, validate_x_tweets
 from dayforge.plans.lake import Lake
 from dayforge.schemas import (
     CHUNK_SIZE,
-    LANDED_HN_ITEM,
+    LANDED_HN_ROW,
     LANDED_X_ROW,
     MANIFEST,
+    RECEIPT,
     SOURCE_HN,
     SOURCE_X,
     X_RAW_COLUMNS,
@@ -50,12 +51,23 @@ class Landing:
 
 
 _PART_SCHEMA = [T.StructField(c, T.StringType()) for c in ("year", "month", "day")]
-HN_CHUNK_READ = T.StructType(list(LANDED_HN_ITEM.fields) + _PART_SCHEMA)
+HN_CHUNK_READ = T.StructType(list(LANDED_HN_ROW.fields) + _PART_SCHEMA)
 X_CHUNK_READ = T.StructType(list(LANDED_X_ROW.fields) + _PART_SCHEMA)
-HN_DAILY = T.StructType([T.StructField("position", T.LongType())] + list(LANDED_HN_ITEM.fields))
+HN_DAILY = T.StructType([T.StructField("position", T.LongType())] + list(LANDED_HN_ROW.fields))
 X_DAILY = T.StructType([T.StructField("position", T.LongType())] + list(LANDED_X_ROW.fields))
 
 
+# Chunks are told apart by landing and index; a day's rows are ordered by chunk, then by sequence.
+CHUNK_KEY = ["manifest_id", "chunk_index"]
+CHUNK_ORDER = {SOURCE_HN: [*CHUNK_KEY, "seq"], SOURCE_X: ["chunk_index", "seq"]}
+# The export is landed whole, as the one landing of its day.
+X_MANIFEST_ID = 0
+
+
+def _row_columns(source: str) -> list[str]:
+    return (LANDED_HN_ROW if source == SOURCE_HN else LANDED_X_ROW).fieldNames()
+
+
 def _day_folder(base: str, day: str) -> str:
     year, month, dd = day_parts(day)
     return partition_path(base, {"year": year, "month": month, "day": dd})
@@ -74,56 +86,53 @@ def _write_chunks(lake: Lake, source: str, rows: DataFrame, day: str, replaced:
     """Land chunk rows in the day's folder, whose files hold contiguous runs of chunks, so a day is a
     handful of files, not one folder per chunk.
 
-    ``replaced`` lists the chunk indexes that were fetched: their earlier rows go, also where no new row
-    was kept, and those of all other chunks stay. Without it the whole day is replaced, and ``rows``
-    come in chunk order already."""
+    ``replaced`` lists the chunks that were fetched, by manifest and index: their earlier rows go, also
+    where no new row was kept, and those of all other chunks stay. Without it the whole day is replaced,
+    and ``rows`` come in chunk order already."""
     folder = _day_folder(lake.chunks(source), day)
-    columns = (LANDED_HN_ITEM if source == SOURCE_HN else LANDED_X_ROW).fieldNames()
+    columns, order = _row_columns(source), CHUNK_ORDER[source]
     new = rows.select(*columns)
     if replaced is not None:
         earlier = _earlier_rows(lake, source, day)
         if earlier is not None:
-            new = checkpointed(earlier.select(*columns).join(replaced, "chunk_index", "left_anti").select(*columns).unionByName(new))
-        new = new.repartitionByRange("chunk_index")
+            others = earlier.select(*columns).join(replaced, CHUNK_KEY, "left_anti")
+            new = checkpointed(others.select(*columns).unionByName(new))
+        new = new.repartitionByRange(*order)
     lake.mark_created(folder)
-    return write_counted(new.sortWithinPartitions("chunk_index", "seq"), lambda d: d.write.mode("overwrite").json(folder))
+    return write_counted(new.sortWithinPartitions(*order), lambda d: d.write.mode("overwrite").json(folder))
 
 
-def write_manifest(lake: Lake, source: str, day: str, total_chunks: int, start_id=None, max_id=None, source_key=None):
-    """Record what a complete landing of the day holds."""
-    spark = lake.spark
-    row = [(source, day, int(total_chunks), start_id, max_id, source_key)]
-    manifest = spark.createDataFrame(row, MANIFEST)
+def write_manifests(lake: Lake, source: str, day: str, manifests: list[dict]) -> None:
+    """Record what a complete landing of the day holds: one row per manifest."""
+    rows = [tuple({"source": source, "date": day, **m}.get(name) for name in MANIFEST.fieldNames()) for m in manifests]
     path = lake.manifests(source)
     lake.mark_created(partition_path(path, {"date": day}))
-    write_json(manifest.drop("source"), path, ["date"])
+    write_json(lake.spark.createDataFrame(rows, MANIFEST).drop("source"), path, ["date"])
 
 
-def write_receipts(lake: Lake, source: str, day: str, chunk_indexes: DataFrame, keep_earlier: bool = False) -> None:
+def write_receipts(lake: Lake, source: str, day: str, chunks: DataFrame, keep_earlier: bool = False) -> None:
     """One receipt per chunk written, including chunks whose rows were all filtered out.
 
     With ``keep_earlier`` the day's earlier receipts stay, so that chunks may arrive in any number of landings."""
     path = lake.receipts(source)
     folder = partition_path(path, {"date": day})
-    receipts = chunk_indexes.select(F.col("chunk_index").cast("int"))
+    receipts = chunks.select(*CHUNK_KEY)
     if keep_earlier and path_exists(lake.spark, folder):
-        receipts = checkpointed(receipts.union(lake.spark.read.schema("chunk_index int").json(folder)).distinct())
+        receipts = checkpointed(receipts.union(lake.spark.read.schema(RECEIPT).json(folder)).distinct())
     lake.mark_created(folder)
     write_json(receipts.distinct().withColumn("date", F.lit(day)), path, ["date"])
 
 
-def arrived_chunks(lake: Lake, source: str, day: str, total_chunks: int) -> int:
-    """Distinct chunk indexes with a receipt inside the manifest's range."""
+def arrived_chunks(lake: Lake, source: str, day: str, manifests: list[dict]) -> int:
+    """Distinct chunks with a receipt inside their manifest's range."""
     path = partition_path(lake.receipts(source), {"date": day})
     if not path_exists(lake.spark, path):
         return 0
-    receipts = lake.spark.read.schema("chunk_index int").json(path)
-    return (
-        receipts.where((F.col("chunk_index") >= 0) & (F.col("chunk_index") < total_chunks))
-        .select("chunk_index")
-        .distinct()
-        .count()
+    expected = lake.spark.createDataFrame(
+        [(m["manifest_id"], m["total_chunks"]) for m in manifests], "manifest_id long, total_chunks int"
     )
+    receipts = lake.spark.read.schema(RECEIPT).json(path).join(expected, "manifest_id")
+    return receipts.where("chunk_index >= 0 and chunk_index < total_chunks").select(*CHUNK_KEY).distinct().count()
 
 
 def read_chunks(lake: Lake, source: str, day: str) -> DataFrame:
@@ -135,10 +144,10 @@ def read_chunks(lake: Lake, source: str, day: str) -> DataFrame:
 
 
 def compact_day(lake: Lake, source: str, day: str) -> int:
-    """Write the day's chunks as one dataset in (chunk_index, seq) order, with ``position``,
+    """Write the day's chunks as one dataset in chunk order, with ``position``,
     then remove the chunk files and the manifest this process wrote. Range-partitioned,
     never funnelled through one task."""
-    columns = (LANDED_HN_ITEM if source == SOURCE_HN else LANDED_X_ROW).fieldNames()
+    columns = _row_columns(source)
     if not path_exists(lake.spark, _day_folder(lake.chunks(source), day)):
         # Nothing was landed: record the day as landed and empty, so readers can tell it
         # apart from a day that was never landed.
@@ -146,7 +155,7 @@ def compact_day(lake: Lake, source: str, day: str) -> int:
         empty.write.mode("overwrite").json(_day_folder(lake.landed(source), day))
         return 0
     landed = read_chunks(lake, source, day)
-    numbered = dense_positions(landed.select(*columns), ["chunk_index", "seq"])
+    numbered = dense_positions(landed.select(*columns), CHUNK_ORDER[source])
     # The numbered rows are already range-partitioned in position order; sorting within
     # partitions is enough to write them in order.
     ordered = numbered.sortWithinPartitions("position").select("position", *columns)
@@ -178,24 +187,30 @@ def read_arrived_day(lake: Lake, source: str, day: str) -> DataFrame:
     return rows
 
 
-def land_hn_day(lake: Lake, fetched: DataFrame, manifest: dict, day: str) -> Landing:
-    """Land one day of fetched forum items.
+def land_hn_day(
+    lake: Lake, fetched: DataFrame, manifests: list[dict], day: str, chunks: DataFrame | None = None
+) -> Landing:
+    """Land fetched forum items of one day.
+
+    ``fetched`` holds every item that the day's landings fetched, with ``manifest_id``, ``chunk_index``
+    and ``seq``; ``manifests`` has ``manifest_id``, ``start_id``, ``max_id`` and ``total_chunks`` of each
+    landing. ``chunks`` lists the fetched chunks by manifest and index; name it where a fetch may
+    have returned nothing, as by default only chunks with items count.
 
-    ``fetched`` holds every item the day's landing fetched (with ``chunk_index`` and
-    ``seq``); ``manifest`` has ``start_id``, ``max_id`` and ``total_chunks``. Items created
-    on the day with a forum post type are landed as chunk files; every fetched chunk gets
-    a receipt, also when none of its rows were kept. Once all chunks have arrived the day
+    Items created on the day with a forum post type are landed as chunk files; every fetched
+    chunk gets a receipt, also when none of its rows were kept. Once all chunks have arrived the day
     is compacted. A rerun replaces the same chunks and so changes nothing. Chunks that were
     lost can be landed later, alone: they join the day's other chunks and complete it.
     """
-    kept = fetched.where(is_day_item(F.col("time"), F.col("type"), F.lit(day))).select(*LANDED_HN_ITEM.fieldNames())
-    chunks = fetched.select("chunk_index").distinct()
+    kept = filter_day_items(fetched, day).select(*LANDED_HN_ROW.fieldNames())
+    if chunks is None:
+        chunks = fetched.select(*CHUNK_KEY).distinct()
     rows = _write_chunks(lake, SOURCE_HN, kept, day, chunks)
     write_receipts(lake, SOURCE_HN, day, chunks, keep_earlier=True)
     write_quarantine(lake, SOURCE_HN, day, hn_item_reasons(fetched.withColumn("landing_date", F.lit(day))))
-    total = int(manifest["total_chunks"])
-    write_manifest(lake, SOURCE_HN, day, total, manifest.get("start_id"), manifest.get("max_id"))
-    arrived = arrived_chunks(lake, SOURCE_HN, day, total)
+    write_manifests(lake, SOURCE_HN, day, manifests)
+    total = sum(m["total_chunks"] for m in manifests)
+    arrived = arrived_chunks(lake, SOURCE_HN, day, manifests)
     compacted = arrived >= total
     if compacted:
         compact_day(lake, SOURCE_HN, day)
@@ -211,9 +226,10 @@ def land_x_day(lake: Lake, export_rows: DataFrame, day: str, source_key: str, si
     rows = _write_chunks(lake, SOURCE_X, chunked, day)
     write_quarantine(lake, SOURCE_X, day, validate_x_tweets(export_rows))
     total = -(-rows // size)
-    write_receipts(lake, SOURCE_X, day, chunked.select("chunk_index"))
-    write_manifest(lake, SOURCE_X, day, total, source_key=source_key)
-    arrived = arrived_chunks(lake, SOURCE_X, day, total)
+    manifests = [{"manifest_id": X_MANIFEST_ID, "total_chunks": total, "source_key": source_key}]
+    write_receipts(lake, SOURCE_X, day, chunked.select(F.lit(X_MANIFEST_ID).alias("manifest_id"), "chunk_index"))
+    write_manifests(lake, SOURCE_X, day, manifests)
+    arrived = arrived_chunks(lake, SOURCE_X, day, manifests)
     compacted = arrived >= total
     if compacted:
         compact_day(lake, SOURCE_X, day)
@@ -224,8 +240,7 @@ def read_landed_rows(lake: Lake, landing: Landing) -> DataFrame:
     """The rows a landing wrote: the compacted day, or the chunk files when incomplete."""
     if landing.compacted:
         return read_landed_day(lake, landing.source, landing.date).drop("position")
-    columns = (LANDED_HN_ITEM if landing.source == SOURCE_HN else LANDED_X_ROW).fieldNames()
-    return read_chunks(lake, landing.source, landing.date).select(*columns)
+    return read_chunks(lake, landing.source, landing.date).select(*_row_columns(landing.source))
 
 
 def write_quarantine(lake: Lake, source: str, day: str, flagged: DataFrame) -> int:

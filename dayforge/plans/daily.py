@@ -56,18 +56,19 @@ def export_rows_from_csv(spark, path: str) -> DataFrame:
     return rows.select(F.col("position").alias("seq"), *X_RAW_COLUMNS)
 
 
+def day_landings(manifests: DataFrame, day: str) -> list[dict]:
+    """The current forum manifests dated D. They do not grow with the data: one or a few per day."""
+    current = current_manifests(manifests).where((F.col("source") == SOURCE_HN) & (F.col("date") == day))
+    columns = [F.coalesce("total_chunks", F.lit(0)).alias("total_chunks"), "manifest_id", "start_id", "max_id"]
+    return [row.asDict() for row in current.select(*columns).collect()]
+
+
 def land_hn_from_manifests(lake: Lake, items: DataFrame, manifests: DataFrame, day: str) -> Landing:
     """Land the day's forum items from every current forum manifest dated D."""
-    current = current_manifests(manifests).where((F.col("source") == SOURCE_HN) & (F.col("date") == day))
-    # Manifests do not grow with the data (one per source and day), so this is a handful of rows.
-    found = current.select("manifest_id", "total_chunks", "start_id", "max_id").collect()
-    fetched = items.join(current.select("manifest_id"), "manifest_id", "left_semi")
-    manifest = {
-        "total_chunks": max([r["total_chunks"] or 0 for r in found], default=0),
-        "start_id": min([r["start_id"] for r in found if r["start_id"] is not None], default=None),
-        "max_id": max([r["max_id"] for r in found if r["max_id"] is not None], default=None),
-    }
-    return land_hn_day(lake, fetched, manifest, day)
+    landings = day_landings(manifests, day)
+    # Literal ids, so that the scan skips files and row groups of other landings.
+    fetched = items.where(F.col("manifest_id").isin([m["manifest_id"] for m in landings]))
+    return land_hn_day(lake, fetched, landings, day)
 
 
 def run_day(lake: Lake, inputs: DayInputs, day: str, sink: Sink | None = None) -> DataFrame:

@@ -34,6 +34,9 @@ LANDED_HN_ITEM = T.StructType(
     + [T.StructField("chunk_index", T.IntegerType()), T.StructField("seq", T.LongType())]
 )
 
+# Chunks are numbered within their landing, so a stored row also names its manifest.
+LANDED_HN_ROW = T.StructType([T.StructField("manifest_id", T.LongType())] + list(LANDED_HN_ITEM.fields))
+
 # Raw microblog export columns, all strings, in file order.
 X_RAW_COLUMNS = [
     "user_name",
@@ -84,6 +87,7 @@ USER = T.StructType(
 
 MANIFEST = T.StructType(
     [
+        T.StructField("manifest_id", T.LongType()),
         T.StructField("source", T.StringType()),
         T.StructField("date", T.StringType()),
         T.StructField("total_chunks", T.IntegerType()),
@@ -92,13 +96,7 @@ MANIFEST = T.StructType(
         T.StructField("source_key", T.StringType()),
     ]
 )
-RECEIPT = T.StructType(
-    [
-        T.StructField("source", T.StringType()),
-        T.StructField("date", T.StringType()),
-        T.StructField("chunk_index", T.IntegerType()),
-    ]
-)
+RECEIPT = "manifest_id long, chunk_index int"
 
 
 @dataclass(frozen=True)

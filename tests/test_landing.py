@@ -13,7 +13,7 @@ from dayforge.schemas import LANDED_HN_ITEM, SOURCE_HN
 from tests import fixtures as fx
 
 DAY, NOON = "2024-01-15", 1705320000
-MANIFEST = {"total_chunks": 3, "start_id": 0, "max_id": 2999}
+MANIFEST = {"manifest_id": 1, "total_chunks": 3, "start_id": 0, "max_id": 2999}
 
 
 def fetched(spark, *items):
@@ -36,10 +36,10 @@ def lake(spark, tmp_path):
 
 
 def test_lost_chunk_completes_the_day_later(spark, lake):
-    first = land_hn_day(lake, fetched(spark, (1, "a", "story"), (2001, "c", "story")), MANIFEST, DAY)
+    first = land_hn_day(lake, fetched(spark, (1, "a", "story"), (2001, "c", "story")), [MANIFEST], DAY)
     assert (first.progress, first.compacted) == ("2 of 3", False)
     assert normalize_hn_day(lake, fx.profiles(spark), DAY).posts == 2
-    second = land_hn_day(lake, fetched(spark, (1001, "b", "story")), MANIFEST, DAY)
+    second = land_hn_day(lake, fetched(spark, (1001, "b", "story")), [MANIFEST], DAY)
     assert (second.progress, second.compacted) == ("3 of 3", True)
     landed = read_landed_day(lake, SOURCE_HN, DAY)
     assert [(r.position, r.id) for r in landed.orderBy("position").collect()] == [(0, 1), (1, 1001), (2, 2001)]
@@ -47,16 +47,16 @@ def test_lost_chunk_completes_the_day_later(spark, lake):
 
 def test_chunk_landed_again_replaces_only_its_rows(spark, lake):
     everything = [(1, "a", "story"), (1001, "b", "story"), (2001, "c", "story")]
-    assert land_hn_day(lake, fetched(spark, *everything), MANIFEST, DAY).compacted
-    land_hn_day(lake, fetched(spark, (1001, "new", "story"), (1002, "more", "job")), MANIFEST, DAY)
+    assert land_hn_day(lake, fetched(spark, *everything), [MANIFEST], DAY).compacted
+    land_hn_day(lake, fetched(spark, (1001, "new", "story"), (1002, "more", "job")), [MANIFEST], DAY)
     assert titles(read_landed_day(lake, SOURCE_HN, DAY)) == {1: "a", 1001: "new", 1002: "more", 2001: "c"}
 
 
 def test_chunk_without_kept_rows_clears_its_earlier_rows(spark, lake):
-    land_hn_day(lake, fetched(spark, (1, "a", "story"), (1001, "b", "story")), MANIFEST, DAY)
-    land_hn_day(lake, fetched(spark, (1001, "b", "unknown kind")), MANIFEST, DAY)
+    land_hn_day(lake, fetched(spark, (1, "a", "story"), (1001, "b", "story")), [MANIFEST], DAY)
+    land_hn_day(lake, fetched(spark, (1001, "b", "unknown kind")), [MANIFEST], DAY)
     assert titles(read_arrived_day(lake, SOURCE_HN, DAY)) == {1: "a"}
-    land_hn_day(lake, fetched(spark, (1, "a", "unknown kind")), MANIFEST, DAY)
+    land_hn_day(lake, fetched(spark, (1, "a", "unknown kind")), [MANIFEST], DAY)
     assert titles(read_arrived_day(lake, SOURCE_HN, DAY)) == {}
 
 
@@ -75,3 +75,15 @@ def test_manifest_ends_at_the_run_time(spark):
     assert forum() == [(first, 7, (7 - first) // 2 + 1)]
     assert forum(run_time=datetime.fromtimestamp(fx.T0 + 121, timezone.utc)) == [(first, 3, (3 - first) // 2 + 1)]
     assert forum(run_time=datetime.fromtimestamp(fx.T0 + 90000, timezone.utc)) == [(first, 8, (8 - first) // 2 + 1)]
+
+
+def test_equal_indexes_of_two_landings_are_two_chunks(spark, lake):
+    landings = [{**MANIFEST, "manifest_id": number, "total_chunks": 1} for number in (1, 2)]
+    one = fetched(spark, (1, "a", "story"))
+    two = fetched(spark, (2, "b", "story")).withColumn("manifest_id", F.lit(2).cast("long"))
+    assert land_hn_day(lake, one, landings, DAY).progress == "1 of 2"
+    assert land_hn_day(lake, two, landings, DAY).compacted
+    nothing = one.where("false")
+    chunk = one.select("manifest_id", "chunk_index")
+    land_hn_day(lake, nothing, landings, DAY, chunk)
+    assert titles(read_landed_day(lake, SOURCE_HN, DAY)) == {2: "b"}
