@@ -52,9 +52,9 @@ class Landing:
 
 _PART_SCHEMA = [T.StructField(c, T.StringType()) for c in ("year", "month", "day")]
 HN_CHUNK_READ = T.StructType(list(LANDED_HN_ROW.fields) + _PART_SCHEMA)
-X_CHUNK_READ = T.StructType(list(LANDED_X_ROW.fields) + _PART_SCHEMA)
 HN_DAILY = T.StructType([T.StructField("position", T.LongType())] + list(LANDED_HN_ROW.fields))
 X_DAILY = T.StructType([T.StructField("position", T.LongType())] + list(LANDED_X_ROW.fields))
+X_CHUNK_READ = T.StructType(list(X_DAILY.fields) + _PART_SCHEMA)
 
 
 # Chunks are told apart by landing and index; a day's rows are ordered by chunk, then by sequence.
@@ -65,7 +65,8 @@ X_MANIFEST_ID = 0
 
 
 def _row_columns(source: str) -> list[str]:
-    return (LANDED_HN_ROW if source == SOURCE_HN else LANDED_X_ROW).fieldNames()
+    """Columns of a chunk file. Export rows have their final position from the start, as chunks are cut by it."""
+    return (LANDED_HN_ROW if source == SOURCE_HN else X_DAILY).fieldNames()
 
 
 def _day_folder(base: str, day: str) -> str:
@@ -154,11 +155,13 @@ def compact_day(lake: Lake, source: str, day: str) -> int:
         empty = lake.spark.createDataFrame([], HN_DAILY if source == SOURCE_HN else X_DAILY)
         empty.write.mode("overwrite").json(_day_folder(lake.landed(source), day))
         return 0
-    landed = read_chunks(lake, source, day)
-    numbered = dense_positions(landed.select(*columns), CHUNK_ORDER[source])
-    # The numbered rows are already range-partitioned in position order; sorting within
-    # partitions is enough to write them in order.
-    ordered = numbered.sortWithinPartitions("position").select("position", *columns)
+    landed = read_chunks(lake, source, day).select(*columns)
+    if source == SOURCE_X:
+        numbered = landed.repartitionByRange("position")
+    else:
+        numbered = dense_positions(landed, CHUNK_ORDER[source])
+    # Both are range-partitioned in position order; sorting within partitions is enough.
+    ordered = numbered.sortWithinPartitions("position")
     target = _day_folder(lake.landed(source), day)
     rows = write_counted(ordered, lambda d: d.write.mode("overwrite").json(target))
     for folder in (
@@ -221,7 +224,7 @@ def land_x_day(lake: Lake, export_rows: DataFrame, day: str, source_key: str, si
     """Land the whole microblog export for a run day, cut into chunks of ``size`` records in
     ``seq`` order (no date filter: every run lands the export again)."""
     chunked = row_chunk_index(export_rows.select("seq", *X_RAW_COLUMNS), size=size)
-    chunked = chunked.select(*LANDED_X_ROW.fieldNames())
+    chunked = chunked.select(*X_DAILY.fieldNames())
     # Numbered rows come range-partitioned in seq order, so chunks are already contiguous.
     rows = _write_chunks(lake, SOURCE_X, chunked, day)
     write_quarantine(lake, SOURCE_X, day, validate_x_tweets(export_rows))

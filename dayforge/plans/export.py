@@ -8,11 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dayforge.operators.common import checkpointed
 from dayforge.operators.merge import reject_duplicate_keys, upsert_by_key
 from dayforge.plans.lake import Lake, read_gold
 from dayforge.schemas import GOLD_TABLES
-from dayforge.sources.files import path_exists
 from dayforge.sources.jdbc import jdbc_upsert
 
 log = logging.getLogger(__name__)
@@ -28,20 +26,17 @@ def lake_serving_sink(lake: Lake) -> Sink:
     def apply(name: str, source: DataFrame):
         spec = GOLD_TABLES[name]
         keys = list(spec.key)
-        path = lake.serving(name)
-        spark = lake.spark
-        if path_exists(spark, path):
-            target = spark.read.parquet(path).select(*spec.columns)
-        else:
-            target = spark.createDataFrame([], source.select(*spec.columns).schema)
+        served = lake.read_serving(name)
+        if served is None:
+            served = lake.spark.createDataFrame([], source.select(*spec.columns).schema)
+        target = served.select(*spec.columns)
         checked = reject_duplicate_keys(source.select(*spec.columns), keys)
         existing = target.select(*keys, F.lit(True).alias("_old"))
         tagged = checked.join(existing, keys, "left")
         stats = tagged.agg(
             F.count_if(F.col("_old").isNull()).alias("inserted"), F.count_if(F.col("_old")).alias("updated")
         ).first()
-        result = checkpointed(upsert_by_key(target, checked, keys))
-        result.write.mode("overwrite").parquet(path)
+        lake.write_serving(name, upsert_by_key(target, checked, keys))
         return int(stats["inserted"]), int(stats["updated"])
 
     return apply

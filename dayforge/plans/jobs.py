@@ -30,7 +30,7 @@ from dayforge.functions.time import day_parts, day_range
 from dayforge.operators import audit, ingest, merge, metrics, normalize, validate
 from dayforge.operators.common import dense_positions
 from dayforge.plans import bronze, silver
-from dayforge.plans.daily import DayInputs, backfill_gold, land_hn_from_manifests, run_day
+from dayforge.plans.daily import DayInputs, backfill_gold, catch_up, land_hn_from_manifests, run_day
 from dayforge.plans.export import export_gold as export_gold_plan
 from dayforge.plans.export import lake_serving_sink
 from dayforge.plans.gold import run_gold_day
@@ -55,6 +55,7 @@ from dayforge.sources.tables import Tables
 RUN_DATE = "2024-01-15"
 SPAN_START = "2024-01-01"
 SPAN_END = "2024-01-31"
+CATCH_UP_START = "2024-01-19"
 SOURCE_KEY = "raw/twitter/export.csv"
 
 
@@ -395,8 +396,13 @@ def gold_counts_day(spark: SparkSession, tables_dir: str, run_date: str = RUN_DA
     t = _tables(spark, tables_dir)
     lake = _lake(spark, "gold-counts", t)
     run_gold_day(lake, run_date, "counts")
-    counts = _gold_day(lake, "daily_content_counts", run_date)
-    users = _gold_day(lake, "daily_users_metric", run_date)
+    return _tagged_counts(lake, run_date, run_date)
+
+
+def _tagged_counts(lake: Lake, first: str, last: str) -> DataFrame:
+    """Content counts and user metrics written for a span of days, in one table tagged by table name."""
+    counts = _gold_days(lake, "daily_content_counts", first, last)
+    users = _gold_days(lake, "daily_users_metric", first, last)
     return counts.select(
         F.lit("daily_content_counts").alias("table_name"),
         "date",
@@ -417,10 +423,14 @@ def gold_counts_day(spark: SparkSession, tables_dir: str, run_date: str = RUN_DA
 
 
 def _gold_day(lake: Lake, name: str, day: str) -> DataFrame:
+    return _gold_days(lake, name, day, day)
+
+
+def _gold_days(lake: Lake, name: str, first: str, last: str) -> DataFrame:
     history = read_gold(lake, name)
     if history is None:
         return lake.spark.createDataFrame([], GOLD_TABLES[name].schema)
-    return history.where(F.col("date") == day)
+    return history.where(F.col("date").between(first, last))
 
 
 def gold_rankings_day(spark: SparkSession, tables_dir: str, run_date: str = RUN_DATE) -> DataFrame:
@@ -533,7 +543,17 @@ def daily_run_serving_counts(spark: SparkSession, tables_dir: str, run_date: str
     t = _tables(spark, tables_dir)
     lake = seed_lake(_lake(spark, "serving", t), serving={"daily_content_counts": t.served_counts})
     run_day(lake, _day_inputs(t), run_date, sink=lake_serving_sink(lake))
-    return spark.read.parquet(lake.serving("daily_content_counts"))
+    return lake.read_serving("daily_content_counts")
+
+
+def catch_up_run(
+    spark: SparkSession, tables_dir: str, first_day: str = CATCH_UP_START, last_day: str = SPAN_END
+) -> DataFrame:
+    """Run every day that an outage missed, in order; return each day's counts as its own run left them."""
+    t = _tables(spark, tables_dir)
+    lake = seed_lake(_lake(spark, "catch-up", t), serving={"daily_content_counts": t.served_counts})
+    catch_up(lake, _day_inputs(t), first_day, last_day, sink=lake_serving_sink(lake))
+    return _tagged_counts(lake, first_day, last_day)
 
 
 def audit_days(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayforge.schemas import DATE_PARTS, GOLD_TABLES, PLATFORM_X, STORED_POST, USER
-from dayforge.sources.files import overwrite_partitions, partition_path, path_exists, read_dataset
+from dayforge.sources.files import (
+    overwrite_partitions,
+    partition_path,
+    path_exists,
+    read_dataset,
+    read_latest,
+    remove_path,
+    write_next,
+)
 
 
 @dataclass
@@ -92,6 +100,19 @@ class Lake:
             stored = stored.where(F.col("platform") != PLATFORM_X)
         return stored.unionByName(written)
 
+    def read_serving(self, name: str) -> DataFrame | None:
+        """A serving table as last written, or None if it was never written."""
+        return read_latest(self.spark, self.serving(name))
+
+    def write_serving(self, name: str, rows: DataFrame) -> None:
+        """Replace a serving table as one unit: a stop leaves the table as it was. The version before the
+        replaced one is removed if this run wrote it; the replaced one stays for readers that still use it."""
+        folder = self.mark_created(write_next(rows, self.serving(name)))
+        base, number = folder.rsplit("/v", 1)
+        unused = f"{base}/v{int(number) - 2}"
+        if unused in self.created:
+            remove_path(self.spark, unused)
+
     def mark_created(self, path: str) -> str:
         self.created.add(path)
         return path
@@ -111,7 +132,7 @@ def seed_lake(
         overwrite_partitions(users.select(*USER.fieldNames()), lake.users, ["platform"])
     for name, df in (serving or {}).items():
         spec = GOLD_TABLES[name]
-        df.select(*spec.columns).write.mode("overwrite").parquet(lake.serving(name))
+        lake.write_serving(name, df.select(*spec.columns))
     return lake
 
 

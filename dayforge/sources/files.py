@@ -143,3 +143,27 @@ def empty_partition(spark: SparkSession, schema: T.StructType, path: str, parts:
     if path_exists(spark, folder):
         columns = T.StructType([f for f in schema.fields if f.name not in parts])
         spark.createDataFrame([], columns).write.mode("overwrite").parquet(folder)
+
+
+def latest_version(spark: SparkSession, path: str) -> int | None:
+    """The number of the newest complete version of a table kept as ``path``/v1, v2 and so on.
+
+    Spark writes ``_SUCCESS`` last, so a version whose write stopped half-way never counts."""
+    fs, pattern = _hadoop_path(spark, f"{path}/v*/_SUCCESS")
+    found = fs.globStatus(pattern) or []
+    return max((int(status.getPath().getParent().getName()[1:]) for status in found), default=None)
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete version of a versioned table, or None if it has none."""
+    version = latest_version(spark, path)
+    return None if version is None else spark.read.parquet(f"{path}/v{version}")
+
+
+def write_next(df: DataFrame, path: str) -> str:
+    """Write ``df`` as the next version of a versioned table and return its folder.
+
+    Readers see the version before until the write is complete, so ``df`` may be computed from it."""
+    folder = f"{path}/v{(latest_version(df.sparkSession, path) or 0) + 1}"
+    df.write.mode("overwrite").parquet(folder)
+    return folder

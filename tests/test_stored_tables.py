@@ -5,7 +5,7 @@ import os
 import pytest
 
 from dayforge.operators.audit import audit_days
-from dayforge.plans.daily import DayInputs, RunFailed, backfill_gold, run_day
+from dayforge.plans.daily import DayInputs, RunFailed, backfill_gold, catch_up, run_day
 from dayforge.plans.export import lake_serving_sink
 from dayforge.plans.lake import Lake, read_gold
 from dayforge.schemas import STORED_POST
@@ -72,3 +72,39 @@ def test_audit_names_the_earliest_open_stage(spark):
         (days[2], 2, 0, 1, 1, 1, "export"),
         (days[3], 2, 0, 1, 1, 0, None),
     ]
+
+
+def test_catch_up_goes_on_where_it_stopped(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path), stored_posts=fx.empty_posts(spark), stored_users=fx.stored_users(spark))
+    landings = spark.createDataFrame(
+        [(n, "hackernews", day, 1, 1, 9, None, fx.FETCHED) for n, day in ((1, fx.DAY), (3, "2024-01-16"))], fx.MANIFEST_SCHEMA)
+    profiles = fx.profiles(spark)
+    inputs = DayInputs(fx.items(spark).unionByName(fx.items(spark, manifest_id=3)), landings, profiles, fx.tweets(spark))
+    calls = []
+
+    def stopping(name, rows):
+        calls.append(name)
+        if len(calls) == 8:
+            raise OSError("made-up stop on the second day")
+        return len(calls), 0
+
+    with pytest.raises(RunFailed):
+        catch_up(lake, inputs, fx.DAY, "2024-01-16", stopping)
+    assert catch_up(lake, inputs, fx.DAY, "2024-01-16", stopping) == ["2024-01-16"]
+    users = {(r["date"], r["platform"]): r["total_users"] for r in read_gold(lake, "daily_users_metric").collect()}
+    assert users == {(fx.DAY, "HackerNews"): 3, (fx.DAY, "X"): 4, ("2024-01-16", "HackerNews"): 3, ("2024-01-16", "X"): 4}
+    assert catch_up(lake, inputs, fx.DAY, "2024-01-16", stopping) == []
+
+
+def test_serving_table_survives_a_stopped_write(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    assert lake.read_serving("daily_content_counts") is None
+    for count in (1, 2, 3):
+        lake.write_serving("daily_content_counts", spark.createDataFrame([(count,)], "count long"))
+    # A write that stopped half-way leaves files without the marker of a complete one.
+    half = f"{lake.serving('daily_content_counts')}/v4"
+    spark.createDataFrame([(9,)], "count long").write.parquet(half)
+    os.remove(f"{half}/_SUCCESS")
+    assert [r["count"] for r in lake.read_serving("daily_content_counts").collect()] == [3]
+    lake.write_serving("daily_content_counts", spark.createDataFrame([(5,)], "count long"))
+    assert [r["count"] for r in lake.read_serving("daily_content_counts").collect()] == [5]
