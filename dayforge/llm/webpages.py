@@ -166,8 +166,8 @@ def main_text(pages: DataFrame, run: int = 8, least_pages: int = 3) -> DataFrame
     stretches between are the text. What marked pages have outside their article counts as evidence.
 
     Each task sorts the suffixes of the blocks it holds, host by host, and reports every prefix once a
-    page; Spark adds up the pages over all tasks, so a host may span any number of them. Copies of one
-    page count once. Null and empty pages, and pages without text, give an empty text. Pages with a null
+    page; Spark adds up the pages over all tasks, so a host may span any number of them. Pages with
+    the same text count once; pages that differ in any word of it count apart. Null and empty pages, and pages without text, give an empty text. Pages with a null
     url form a host of their own. Repeated rows stay; other columns are ignored.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit("")))
@@ -199,17 +199,16 @@ def main_text(pages: DataFrame, run: int = 8, least_pages: int = 3) -> DataFrame
 
     known_parts = checkpointed(
         pages.select("page_id", "url", host.alias("host"), parsed("html").alias("p"))
-        .select("page_id", "url", "host", "p.blocks", "p.is_open")
+        .select("page_id", "url", "host", "p.blocks", "p.is_open", F.xxhash64("p.text", "p.blocks").alias("page"))
         .where("size(blocks) > 0")
         .withColumn("row", F.monotonically_increasing_id())
     )
-    longest = F.array_max(F.transform("blocks", lambda b: F.struct(F.char_length(b).alias("n"), b.alias("b"))))
     marked = pages.select("page_id", "url", read("html").alias("p")).where("not p.is_open").select("page_id", "url", "p.text")
     unmarked = known_parts.where("is_open")
     if unmarked.isEmpty():
         return marked
     hosts = measured(unmarked.select("host").distinct())
-    evidence = known_parts.join(hosts, "host", "left_semi").select("host", F.xxhash64(longest["b"]).alias("page"), "blocks")
+    evidence = known_parts.join(hosts, "host", "left_semi").select("host", "page", "blocks")
     counted = evidence.mapInPandas(suffixes, "prefix long, page long, host string").distinct().groupBy("host", "prefix").agg(F.count(F.lit(1)).alias("n"))
     boilerplate = counted.where(F.col("n") >= least_pages).select("host", "prefix")
     gone = (

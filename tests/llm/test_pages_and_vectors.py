@@ -37,6 +37,18 @@ def test_unmarked_pages_lose_what_the_host_repeats(spark):
     assert found[13] == found[14] == "" and found[15] == legal
 
 
+def test_a_notice_longer_than_the_articles_is_removed(spark):
+    """Pages are told apart by all their text, those with a marked article too."""
+    notice = " ".join(f"clause{i}" for i in range(60))
+    page = lambda text: f"<body><div>{notice}</div>{text}</body>"
+    rows = [(i, f"http://a.example/{i}", page(f"<div>short story number {i}</div>")) for i in range(3)]
+    rows += [(10 + i, f"http://b.example/{i}", page(f"<article>marked story {i}</article>")) for i in range(3)]
+    rows += [(20, "http://b.example/open", page("<div>an open story</div>"))]
+    found = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [found[i] for i in range(3)] == [f"short story number {i}" for i in range(3)]
+    assert found[10] == "marked story 0" and found[20] == "an open story"
+
+
 def test_top_inner_products(spark):
     draw = random.Random(4)
     vectors = {i: [draw.randint(-9, 9) / 8 for _ in range(6)] for i in range(400)}
