@@ -38,32 +38,49 @@ SIDE_WORDS = frozenset(
     " nav navbar navigation newsletter notice notices pagination popup promo promoted recommended related replies reply respond share sharing sidebar signup"
     " social sponsor sponsored subscribe toolbar widget widgets".split()
 )
+# Of these, words for what never holds the page's own article.
+APART_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertising comment comments disqus promo promoted recommended related replies reply respond sponsor sponsored".split()
+)
+# How firmly an element surrounds: a form or an element named after a part of the layout may still hold the article.
+FORM, LAYOUT, APART = 1, 2, 3
+# What an element marks: the main part of the page, or an article.
+MAIN, ARTICLE = 1, 2
 _MAIN_CLASSES = frozenset("article-body article-content articlebody entry-content post-body post-content story-body".split())
 
 PAGE_BLOCKS = "text string, blocks array<string>, is_open boolean"
 
 
-def _is_side(name: str, rest: str, in_article: bool) -> bool:
-    if name in SIDE_ELEMENTS or name == "header" and not in_article:
-        return True
+def _side(name: str, rest: str, in_article: bool) -> int:
+    """FORM, LAYOUT or APART for an element that marks surroundings, else 0."""
+    form = FORM if name == "form" else 0
+    if name in SIDE_ELEMENTS and not form or name == "header" and not in_article:
+        return APART
     if not rest or rest.isspace():
-        return False
+        return form
     found = {m[1].lower(): (m[2] or m[3] or m[4] or "") for m in _ATTRIBUTE.finditer(rest)}
     if "hidden" in found or found.get("aria-hidden", "").lower() == "true" or "display:none" in found.get("style", "").replace(" ", "").lower():
-        return True
-    if found.get("role", "").lower() in SIDE_ROLES:
-        return True
+        return APART
+    role = found.get("role", "").lower()
+    if role in SIDE_ROLES and role != "form":
+        return APART
+    form = FORM if role == "form" else form
     if name in ("html", "body", "main"):
-        return False
+        return form
     words = re.split(r"[^a-z]+", re.sub(r"\b(?:has|no|with|without)[-_]\S+", "", f"{found.get('class', '')} {found.get('id', '')}".lower()))
-    return not SIDE_WORDS.isdisjoint(words)
+    if SIDE_WORDS.isdisjoint(words):
+        return form
+    return LAYOUT if APART_WORDS.isdisjoint(words) else APART
 
 
-def _is_main(name: str, rest: str) -> bool:
+def _main(name: str, rest: str) -> int:
+    """MAIN or ARTICLE for an element that marks the page's own text, else 0."""
     if name in ("article", "main"):
-        return True
+        return ARTICLE if name == "article" else MAIN
     lowered = rest.lower() if "=" in rest else ""
-    return "articlebody" in lowered or 'role="main"' in lowered or any(c in lowered for c in _MAIN_CLASSES)
+    if "articlebody" in lowered or any(c in lowered for c in _MAIN_CLASSES):
+        return ARTICLE
+    return MAIN if 'role="main"' in lowered else 0
 
 
 def page_blocks(page: str | None) -> tuple[str, list[str], bool]:
@@ -72,13 +89,14 @@ def page_blocks(page: str | None) -> tuple[str, list[str], bool]:
     A block is text between two elements that begin a new line; its white space is joined and its
     character references are decoded. Marked surroundings inside an article are left out of its text.
     Without any marked article, the other blocks are those outside marked surroundings.
+
+    An article may stand in a form or in an element named after a part of the layout, but not among
+    comments, adverts or related items (see ``_chosen``).
     """
     page = page or ""
-    inside: list[str] = []
-    outside: list[str] = []
-    around: list[str] = []
-    open_elements: list[tuple[str, int, int]] = []
-    side = main = 0
+    blocks: list[tuple[int, int, int, str]] = []
+    open_elements: list[tuple[str, int, int, int]] = []
+    side = main = depth = 0
     piece: list[str] = []
     at = 0
 
@@ -86,7 +104,7 @@ def page_blocks(page: str | None) -> tuple[str, list[str], bool]:
         text = " ".join(html.unescape("".join(piece)).split())
         piece.clear()
         if text:
-            (around if side else inside if main else outside).append(text)
+            blocks.append((side, main, depth, text))
 
     while tag := _TAG.search(page, at):
         if tag.start() > at:
@@ -98,32 +116,61 @@ def page_blocks(page: str | None) -> tuple[str, list[str], bool]:
         if name not in INLINE:
             end_block()
         if tag["close"]:
-            depth = next((i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i][0] == name), None)
-            if depth is not None:
-                if open_elements[depth][1:] != (side, main):
+            opened = next((i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i][0] == name), None)
+            if opened is not None:
+                if open_elements[opened][1:] != (side, main, depth):
                     end_block()
-                    _, side, main = open_elements[depth]
-                del open_elements[depth:]
+                    _, side, main, depth = open_elements[opened]
+                del open_elements[opened:]
         elif name in UNREAD:
+            if name in ("svg", "math") and tag["rest"].endswith("/"):
+                continue
             end = re.compile(rf"</{re.escape(name)}(?=[\s/>])[^>]*>?", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
         elif name not in VOID and not tag["rest"].endswith("/"):
-            is_main = _is_main(name, tag["rest"])
-            is_side = _is_side(name, tag["rest"], bool(main))
-            if is_main or is_side:
+            new_main = _main(name, tag["rest"])
+            new_side = _side(name, tag["rest"], bool(main))
+            if new_main or new_side:
                 end_block()
             if name in SELF_ENDING:
-                depth = next((i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i][0] not in INLINE), None)
-                if depth is not None and open_elements[depth][0] == name:
-                    _, side, main = open_elements[depth]
-                    del open_elements[depth:]
-            open_elements.append((name, side, main))
-            side, main = side + is_side, main + is_main
+                opened = next((i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i][0] not in INLINE), None)
+                if opened is not None and open_elements[opened][0] == name:
+                    _, side, main, depth = open_elements[opened]
+                    del open_elements[opened:]
+            open_elements.append((name, side, main, depth))
+            side, main = max(side, new_side), max(main, new_main)
+            depth += new_side == LAYOUT
+            if new_main and side < APART:
+                side, depth = 0, 0 if new_main == MAIN else depth
     piece.append(page[at:])
     end_block()
-    if inside:
-        return " ".join(inside), outside + around, False
-    return "", outside or around, bool(outside)
+    return _chosen(blocks)
+
+
+def _chosen(blocks: list[tuple[int, int, int, str]]) -> tuple[str, list[str], bool]:
+    """Choose the article among blocks of (side, main, depth, text); returns what ``page_blocks`` does.
+
+    ``depth`` counts the layout elements around a block, from the innermost <main>. A sidebar may hold teasers marked as
+    articles, so the articles with the fewest count. If even these stand in a layout element and
+    there is more text outside, that text is the main part if it is marked so; otherwise nothing is
+    certain and the page is taken as one without a marked article. Such a page is read from its form
+    too if that holds most of its text.
+    """
+    length = lambda chosen: sum(len(b[3]) for b in chosen)
+    free = [b for b in blocks if not b[0]]
+    least = min((depth for _, main, depth, _ in free if main == ARTICLE), default=0)
+    shallower = [b for b in free if b[2] < least]
+    is_open = not any(main for _, main, _, _ in free)
+    if length(shallower) > length(b for b in free if b[2] == least):
+        least -= 1
+        is_open = not any(main for _, main, _, _ in shallower)
+    if not is_open:
+        inside = [bool(not side and main and depth <= least) for side, main, depth, _ in blocks]
+        return " ".join(b[3] for b, i in zip(blocks, inside) if i), [b[3] for b, i in zip(blocks, inside) if not i], False
+    in_form = [b for b in blocks if b[0] == FORM and not b[1]]
+    if length(in_form) > length(free):
+        free = [b for b in blocks if not b[0] or b[0] == FORM and not b[1]]
+    return "", [b[3] for b in free or blocks], bool(free)
 
 
 class HostSuffixes:

@@ -22,6 +22,24 @@ def test_marked_article():
     assert page_blocks("<article>cut off <b>her")[0] == "cut off her"
 
 
+def test_article_inside_a_form_or_layout_element():
+    story = "<article><h1>Tea</h1><p>All about tea.</p><form>Mail</form></article>"
+    teaser = '<div class="sidebar"><article>Cake, soon</article></div>'
+    text = lambda body: page_blocks(f"<body>{body}</body>")[0]
+    assert text(f"<form id='page'><div>Home</div>{story}</form>") == "Tea All about tea."
+    assert text(f'<div>Home</div><div class="content-sidebar-wrap">{story}{teaser}</div>') == "Tea All about tea."
+    assert text(f'<div class="content-sidebar-wrap"><main>{story}</main></div>{teaser}') == "Tea All about tea."
+    assert text(f'<main><h1>News</h1><div class="content-sidebar-wrap">{story}</div></main>') == "News Tea All about tea."
+    assert text(f"<main>A longer text of the page itself.{teaser}</main>") == "A longer text of the page itself."
+    assert text(f'<section class="comments">{story}</section><div class="related-items">{story}</div>') == ""
+    assert page_blocks(f"<p>A longer text that is not marked.</p>{teaser}") == ("", ["A longer text that is not marked.", "Cake, soon"], True)
+    assert page_blocks("<form><p>A whole page in a form.</p></form>") == ("", ["A whole page in a form."], True)
+
+
+def test_self_closed_drawings_hide_no_text():
+    assert page_blocks("<article>One <svg/>two <math />three <svg><text>no</text></svg>four</article>")[0] == "One two three four"
+
+
 def test_unmarked_pages_lose_what_the_host_repeats(spark):
     """Boilerplate without any mark goes, text that only copies of one page share stays."""
     words = "ship sea wind rope sail fish gull sand wave rock".split()
