@@ -16,14 +16,21 @@ from pyspark.sql import functions as F
 
 ROUNDS = 10
 KINDS = ("email", "address", "card", "phone", "date")
+# What may stand between two digits of an international number.
+_GAP = r"(?:[ .-]?\(|\)[ .-]?|[ ./-])?"
+# A date or network address after a space is not part of the number before it.
+_NEXT_VALUE = r"(?! (?:\d{4}-\d{2}-\d{2}|\d{1,2}[./]\d{1,2}[./]\d{4}|\d{1,3}(?:\.\d{1,3}){3}))"
 _FOUND = re.compile(
     r"(?P<email>(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
     r"|(?P<address>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d))"
-    r"|(?P<date>(?<![\w./-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}[./]\d{1,2}[./]\d{4})(?![\w]|[./-]\d))"
+    r"|(?P<date>(?<![\w./-])(?:\d{4}-\d{2}-\d{2}(?=[Tt]\d{2})|(?:\d{4}-\d{2}-\d{2}|\d{1,2}[./]\d{1,2}[./]\d{4})(?![\w]|[./-]\d)))"
     r"|(?P<card>(?<![\w.])(?:\d{13,19}|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5})(?![\w]|\.\d))"
-    r"|(?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?![\w]|\.\d))",
+    rf"|(?P<phone>(?<![\w.])(?:\+[17](?:{_GAP}\d){{10}}|\+\d(?:{_GAP}\d){{7}}(?:{_NEXT_VALUE}{_GAP}\d){{0,7}}"
+    r"|(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4})(?![\w]|\.\d))",
     re.ASCII,
 )
+# Country codes have one digit (1 and 7), two digits (these) or three.
+_COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}|)", re.ASCII)
 _FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
 _DAYS = datetime.date(2100, 1, 1).toordinal() - _FIRST_DAY
 
@@ -104,10 +111,10 @@ def _card(value: str, cipher: Feistel) -> str | None:
 
 def _phone(value: str, cipher: Feistel) -> str | None:
     """The country code stays; the rest is permuted whatever its punctuation."""
-    country = re.match(r"\+\d{1,3}(?=[ .(-])", value)
+    country = _COUNTRY.match(value)
     kept = country.group() if country else ""
     digits = re.sub(r"\D", "", value[len(kept) :])
-    return kept + _refilled(value[len(kept) :], cipher.digits(digits, "phone")) if 9 <= len(digits) <= 12 else None
+    return kept + _refilled(value[len(kept) :], cipher.digits(digits, "phone")) if country or 9 <= len(digits) <= 12 else None
 
 
 def _date(value: str, cipher: Feistel) -> str | None:
@@ -147,7 +154,8 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace e-mail names, network addresses, card and phone numbers and dates by pseudonyms.
 
     Only valid values are touched: card numbers that pass their check digit, addresses with parts up to
-    255, dates of the calendar. The same value becomes the same pseudonym in every document, so records
+    255, dates of the calendar, also before a time. Phone numbers have 8 to 15 digits after a plus sign,
+    grouped in any way or not at all, or 9 to 12 digits in groups. The same value becomes the same pseudonym in every document, so records
     stay linked, and different values of a format never collide; without ``key`` (1 to 64 bytes) nothing
     leads back. Returns all columns with the new ``text`` and one count ``n_<kind>`` for each of
     ``KINDS``, which replace columns of these names. A null text stays null with counts of 0.

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -158,6 +159,22 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert pseudonymised(text, Feistel(b"other"))[0] != new
 
 
+def test_phone_numbers_and_timestamps_in_all_forms():
+    """All numbers here are made up for the test."""
+    cipher = Feistel(b"key")
+    forms = ["+12125550147", "+33 6 12 34 56 78", "+49 30 123456", "+44 (0)20 7946 0958", "+353-1-555-0147", "+290 12345", "+123456789012345", "(212) 555-0147"]
+    for phone in forms:
+        new, counts = pseudonymised(f"call {phone}, or 2024-01-15 at 5", cipher)
+        assert counts["phone"] == counts["date"] == 1 and phone not in new, phone
+        assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"call {phone}, or 2024-01-15 at 5")
+    digits = lambda text: re.sub(r"\D", "", pseudonymised(text, cipher)[0])
+    assert digits("+12125550147") == digits("+1 (212) 555-0147") and digits("+33612345678") == digits("+33 6 12 34 56 78")
+    assert pseudonymised("+49 30 123456 2024-01-15", cipher)[1] == {"phone": 1, "date": 1}
+    assert pseudonymised("+1234567 and +1234567890123456", cipher)[1]["phone"] == 0
+    new, counts = pseudonymised("2024-01-15T10:30:00Z 2024-01-15Tea", cipher)
+    assert counts["date"] == 1 and new.endswith("T10:30:00Z 2024-01-15Tea") and not new.startswith("2024-01-15")
+
+
 def test_quality_on_held_out_texts(spark):
     """Good and bad texts, made up for the test, differ in words and in build."""
     rows = [(i, prose(i, 80) if i % 3 else " ".join(w.upper() + "!!" for w in prose(i, 80).split()), "en", "s", "", "", "") for i in range(300)]
