@@ -24,7 +24,9 @@ def threshold_top(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, q
     same depth in all dimensions, and each row met is scored in full. What a row not met yet can reach
     is at most the sum of each query component times the better of the two values at the current depth.
     A query stops once its k-th score beats that bound. A row never matches the query of its own id.
+    Of rows with the same id, a query gets the best one.
     """
+    repeated = len(np.unique(ids)) < len(ids)
     order = np.argsort(ids, kind="stable")
     ids, vectors = ids[order], vectors[order]
     n, size = vectors.shape
@@ -47,7 +49,7 @@ def threshold_top(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, q
         ids_now = np.concatenate([best_ids, np.broadcast_to(ids[new], scores.shape)], axis=1)
         scores = np.concatenate([best, scores], axis=1)
         allowed = ids_now != query_ids[active, None]
-        kept = [_first(s, i, a, k) for s, i, a in zip(scores, ids_now, allowed)]
+        kept = [_first(s, i, a, k, repeated) for s, i, a in zip(scores, ids_now, allowed)]
         if depth < n:
             rows = np.arange(size)
             low, high = vectors[lists[depth - 1], rows], vectors[lists[n - depth], rows]
@@ -72,9 +74,14 @@ def threshold_top(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, q
     )
 
 
-def _first(scores: np.ndarray, ids: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The k highest allowed scores with their ids, ties by id."""
+def _first(scores: np.ndarray, ids: np.ndarray, allowed: np.ndarray, k: int, repeated: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The k highest allowed scores with their ids, ties by id; each id once where ids are ``repeated``."""
     scores, ids = scores[allowed], ids[allowed]
+    if repeated:
+        order = np.lexsort((-scores, ids))
+        scores, ids = scores[order], ids[order]
+        ids, best = np.unique(ids, return_index=True)
+        scores = scores[best]
     if len(scores) > k:
         reach = scores >= np.partition(scores, -k)[-k]
         scores, ids = scores[reach], ids[reach]
@@ -90,7 +97,8 @@ def top_inner_products(
     Takes ``vec_id`` (long) and ``embedding``; components count in whole steps (``whole_steps``). Returns
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, ties going to the smaller ``vec_id``; all
     other rows if there are fewer than ``k``. Rows with a null id or vector, or with a null or non-finite
-    component, take no part; vectors are compared with those of the same length only.
+    component, take no part; vectors are compared with those of the same length only. Repeated rows count
+    once. Where an id has several vectors, each neighbour is ranked once, by the highest score of any.
 
     Queries and vectors are dealt into blocks of about the given sizes by a hash of the id. Each pair of
     blocks is searched by one task on its own, and the few best of each are ranked together.
@@ -101,8 +109,9 @@ def top_inner_products(
     blocks, groups = rows // vector_block + 1, asking // query_block + 1
     dealt = F.xxhash64("vec_id")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    side_a = whole.where("asks").select("n", "vec_id", "v", F.pmod(dealt, F.lit(groups)).cast("int").alias("g"), every(blocks).alias("b"))
-    side_b = whole.select("n", "vec_id", "v", every(groups).alias("g"), F.pmod(dealt, F.lit(blocks)).cast("int").alias("b"))
+    asking_once = whole.where("asks").select("n", "vec_id", "v").distinct()
+    side_a = asking_once.select("n", "vec_id", "v", F.pmod(dealt, F.lit(groups)).cast("int").alias("g"), every(blocks).alias("b"))
+    side_b = whole.select("n", "vec_id", "v").distinct().select("n", "vec_id", "v", every(groups).alias("g"), F.pmod(dealt, F.lit(blocks)).cast("int").alias("b"))
 
     def search(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or candidates.empty:
@@ -111,5 +120,6 @@ def top_inner_products(
         return threshold_top(candidates["vec_id"].to_numpy(), matrix(candidates), queries["vec_id"].to_numpy(), matrix(queries), k)
 
     found = side_a.groupBy("n", "g", "b").cogroup(side_b.groupBy("n", "g", "b")).applyInPandas(search, "query_id long, vec_id long, score long")
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -79,6 +79,17 @@ def test_top_inner_products(spark):
     assert top_inner_products(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_repeated_vectors_count_once(spark):
+    draw = random.Random(5)
+    vectors = {i: [draw.randint(-9, 9) / 8 for _ in range(6)] for i in range(100)}
+    once = spark.createDataFrame([*vectors.items()], "vec_id long, embedding array<float>")
+    search = lambda table: sorted(map(tuple, top_inner_products(table, F.col("vec_id") % 20 == 0, k=7, vector_block=30).collect()))
+    assert search(once.union(once)) == search(once)
+    other = spark.createDataFrame([(3, [9.0] * 6), (20, [-9.0] * 6)], once.schema)
+    found = search(once.union(other))
+    assert len(found) == 35 == len({(q, v) for q, _, v, _ in found})
+
+
 def test_threshold_stops_before_reading_everything():
     """One far larger vector settles the best match at the first depth."""
     vectors = np.ones((5000, 3), int)
