@@ -25,23 +25,30 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return language_of(docs).where("accepted").select(docs.columns)
 
 
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Write the documents with a key for each row, ``_row``, since ids may be missing or repeated."""
+    path = f"{new_work_dir(spark, 'rows')}/docs"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each near-duplicate group, the one with the smallest id.
 
-    Of rows with the same id one stays. Rows without an id cannot be told apart, so they all stay.
+    Rows without an id come last in their group. Rows with the same id are documents of their own.
     """
-    groups = near_duplicates(docs.where("doc_id is not null"), shingle_words=4, distance=4)
-    ids = groups.groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count(F.lit(1)).alias("rows"))
-    told = measured(ids.where("first != doc_id or rows > 1").select("doc_id", (F.col("first") == F.col("doc_id")).alias("_stays")))
-    once = docs.join(told, "doc_id", "left_anti")
-    repeated = docs.join(told.where("_stays"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.unionByName(repeated)
+    rows = numbered(spark, docs)
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    groups = near_duplicates(rows.select(place.alias("doc_id"), "text"), shingle_words=4, distance=4)
+    later = groups.where("doc_id._row != component_id._row").select("doc_id._row")
+    return rows.join(measured(later), "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    found = find_benchmark(docs, read_table(spark, folder, "benchmark"), window=10)
-    return docs.join(measured(found.where("size(spans) > 0").select("doc_id").distinct()), "doc_id", "left_anti")
+    rows = numbered(spark, docs)
+    found = find_benchmark(rows.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, folder, "benchmark"), window=10)
+    return rows.join(measured(found.where("size(spans) > 0").select(F.col("doc_id").alias("_row"))), "_row", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -56,10 +63,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that the mix takes, with ``taken``: how many words of each, repeats included.
 
-    Documents without words are never taken. Rows with the same id get the smallest share of any of them.
+    Documents without words are never taken. Rows with the same id or none each get their own share.
     """
-    shares = mix_sources(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.min("taken").alias("taken")).where("taken > 0")
-    return docs.drop("taken").join(shares, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
+    rows = numbered(spark, docs)
+    shares = mix_sources(rows, carried=["_row"]).where("taken > 0").select("_row", "taken")
+    return rows.drop("taken").join(shares, "_row").select(*(c for c in docs.columns if c != "taken"), "taken")
 
 
 STAGES = [

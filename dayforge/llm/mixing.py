@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,7 +77,12 @@ def deal_blocks(df: DataFrame, weight: str, seats: str, key: str, group: str | N
 
 
 def mix_sources(
-    docs: DataFrame, block_words: int = 32, shard_words: int = 500_000, most_repeats: int = MOST_REPEATS, seed: int = 7
+    docs: DataFrame,
+    block_words: int = 32,
+    shard_words: int = 500_000,
+    most_repeats: int = MOST_REPEATS,
+    seed: int = 7,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Say how many words of each document a mix by target weights takes.
 
@@ -87,9 +94,9 @@ def mix_sources(
 
     Returns ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``taken`` for every
     row. Null and empty texts have size 0 and nothing taken; null is a source of its own. Rows equal
-    in ``doc_id`` stand side by side in the stream. Other columns are ignored.
+    in ``doc_id`` stand side by side in the stream. Columns named in ``carried`` are returned too, others are ignored.
     """
-    sizes = checkpointed(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    sizes = checkpointed(docs.select("doc_id", "source", *carried, word_count(F.col("text")).alias("size")))
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("docs"))
     every = Window.partitionBy()
     named = source_targets(totals, most_repeats).select(
@@ -127,4 +134,4 @@ def mix_sources(
 
     around = overlap(F.col("from")) + overlap(F.col("from") - F.col("shard_size"))
     taken = F.coalesce(F.col("passes") * F.col("size") + around, F.lit(0)).cast("long")
-    return placed.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"))
+    return placed.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"), *carried)

@@ -8,6 +8,21 @@ from tests.llm.test_text_operators import prose
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, taken string"
 
 
+def test_stages_tell_rows_without_an_id_apart(spark, tmp_path):
+    texts = [prose(i, 70) for i in range(6)]
+    rows = [(None, t, "en", "s", 0, "x") for t in [*texts, texts[0], texts[1]]] + [(7, texts[2], "en", "s", 0, "x"), (8, prose(8, 60), "en", "s", 0, "x"), (8, prose(9, 60), "en", "s", 0, "x")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    spark.createDataFrame([(1, texts[5][:200])], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    once = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert sorted(r.text for r in once.collect()) == sorted({r[1] for r in rows})
+    assert once.where("doc_id = 7").count() == 1 and once.columns == docs.columns
+    clean = corpus_pipeline.drop_benchmark_documents(spark, once, str(tmp_path))
+    assert sorted(r.text for r in clean.collect()) == sorted({r[1] for r in rows} - {texts[5]})
+    odd = spark.createDataFrame([*rows[:6], (None, "", "en", "s", 0, "x")], SCHEMA)
+    mixed = corpus_pipeline.mix_by_source(spark, odd, str(tmp_path)).collect()
+    assert mixed and {r.text for r in mixed} <= set(texts)
+
+
 def test_stages_take_effect(spark, tmp_path):
     """The credential is made up for the test."""
     texts = {i: prose(i, 60 + i) for i in range(30)}
