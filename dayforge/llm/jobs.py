@@ -13,11 +13,14 @@ from dayforge.llm.webpages import main_text
 from dayforge.llm.language import identify_language
 from dayforge.llm.mixing import mix_sources
 from dayforge.llm.passages import remove_repeats
+from dayforge.llm.phrases import mine_phrases
 from dayforge.llm.pseudonyms import replace_personal_data
 from dayforge.llm.quality import score_quality
+from dayforge.llm.repetition import apply_rules
 from dayforge.llm.secret_scan import KINDS, KNOWN_FORMS, scan_secrets
 from dayforge.llm.simhash import near_duplicates
 from dayforge.llm.topk import top_inner_products
+from dayforge.llm.whitening import whiten
 from dayforge.sources.tables import read_table
 
 # Pseudonyms can only be linked, not read, by whoever lacks the key: pass a secret one in production.
@@ -100,3 +103,20 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     scored = score_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the 8 components that explain most of all variance, each scaled to variance 1."""
+    found = whiten(read_table(spark, folder, "embeddings"), components=8)
+    # Null where the sum does not fit 64 bits, far beyond a million vectors.
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's simple counts, and whether it is kept or repeats itself too much."""
+    return apply_rules(read_table(spark, folder, "documents"))
+
+
+def strong_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 phrases of 2 or 3 words that occur together most strikingly."""
+    return mine_phrases(read_table(spark, folder, "documents"), longest=3, least=10, best=2000)

@@ -106,3 +106,44 @@ def target_shares(sizes, most=3):
             return target
         held |= over
         target.update({s: most * n for s, n in sizes if s in over})
+
+
+def longest_repeats(words):
+    """For every word, the longest run beginning there that the text has elsewhere too."""
+    out = []
+    for i in range(len(words)):
+        n = 0
+        while any(words[i : i + n + 1] == words[j : j + n + 1] for j in range(len(words) - n) if j != i) and i + n < len(words):
+            n += 1
+        out.append(n)
+    return out
+
+
+def covered(longest, least):
+    return len({i + s for i, n in enumerate(longest) if n >= least for s in range(n)})
+
+
+def phrases(docs, longest=3, least=10, best=2000):
+    """docs: [(lang, text)]. Returns {(lang, rank): (phrase, a, l, r, n, score)}."""
+    counts = {}
+    for lang, text in docs:
+        own = counts.setdefault(lang or "und", {})
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").translate(A_TO_Z)):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            for size in range(1, longest + 1):
+                for i in range(len(words) - size + 1):
+                    key = tuple(words[i : i + size])
+                    own[key] = own.get(key, 0) + 1
+    out = {}
+    for lang, f in counts.items():
+        rows = []
+        common = {p: a for p, a in f.items() if len(p) > 1 and a >= least}
+        for p, a in common.items():
+            inside = lambda q: any(q[i : i + len(p)] == p for i in range(len(q) - len(p) + 1))
+            if not any(len(q) > len(p) and 2 * b >= a and inside(q) for q, b in common.items()):
+                score, k = min((1_000_000 * a * a // (f[p[:k]] * f[p[k:]]), k) for k in range(1, len(p)))
+                rows.append((-score, -a, " ".join(p).encode(), f[p[:k]], f[p[k:]]))
+        n = sum(a for p, a in f.items() if len(p) == 1)
+        for rank, (score, a, phrase, left, right) in enumerate(sorted(rows)[:best], 1):
+            out[lang, rank] = phrase.decode(), -a, left, right, n, -score
+    return out
