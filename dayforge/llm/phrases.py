@@ -1,36 +1,46 @@
 """Phrase mining: words that stand together far more often than apart, counted in suffix subtrees.
 
 A phrase occurs as often as suffixes of the text begin with it, so its count is the sum over the leaves under
-it in a suffix tree. Suffixes are cut to the longest phrase and divided by their first words into groups that
-each fit in memory, whose subtrees are built independently.
+it in a suffix tree. Suffixes are cut to the longest phrase. Their first words are counted, and divide them into
+groups that each fit in memory; the subtrees of every group are built on their own.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayforge.llm.frames import measured
+from dayforge.llm.words import mixed
 from dayforge.operators.common import checkpointed
-from dayforge.session import new_work_dir
 
 # No phrase runs over these marks. All of them are read as the first one.
 MARKS = b".,;:!?\n\x0b\x0c\r"
 _TO_DOT = bytes.maketrans(MARKS, b"." * len(MARKS))
-# Texts are numbered together up to so many characters at once; a longer text alone.
-RUN_CHARS = 1 << 23
+# Texts are read together up to so many characters at once; a longer text alone.
+RUN_CHARS = 1 << 24
 
 
-def cut_suffixes(texts: list[str], depth: int) -> tuple[list[bytes], list[np.ndarray], np.ndarray]:
-    """Every word of ``texts`` with the words after it, ``depth`` in all: the distinct words, the numbers of each
-    suffix's first, second, ... word, and how often the suffix occurs. Number 0 stands for the end of a piece."""
+class Suffixes(NamedTuple):
+    """Distinct suffixes, cut to some words: ``columns`` number each one's first, second, ... word in ``words``,
+    whose first entry stands for the end of a piece, and ``counts`` tells how often it occurs."""
+
+    words: list[bytes]
+    columns: list[np.ndarray]
+    counts: np.ndarray
+
+
+def cut_suffixes(texts: list[str], depth: int) -> Suffixes:
+    """Every word of ``texts`` with the words after it, ``depth`` in all."""
     number: defaultdict[bytes, int] = defaultdict()
     number.default_factory = number.__len__
     number[b"."]
@@ -47,95 +57,127 @@ def cut_suffixes(texts: list[str], depth: int) -> tuple[list[bytes], list[np.nda
             code = np.unique(code, return_inverse=True)[1]
         code = code * len(number) + column
     _, first, counts = np.unique(code, return_index=True, return_counts=True)
-    return [b"", *list(number)[1:]], [column[first] for column in columns], counts
-
-
-def suffix_leaves(docs: DataFrame, words: list[str]) -> DataFrame:
-    """Suffixes cut to ``len(words)`` words: ``lang``, a column for each word ('' after the end), and ``n``,
-    how often each occurs in a run of texts read together. ``part`` numbers the task."""
-
-    def leaves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId()
-        for lang, texts in _runs(batches):
-            known, columns, counts = cut_suffixes(texts, len(words))
-            strings = pa.array(known, pa.binary()).cast(pa.string())
-            same = [pa.array([value], kind).take(pa.array(np.zeros(len(counts), int))) for value, kind in ((lang, pa.string()), (part, pa.int32()))]
-            yield pa.record_batch([*same, pa.array(counts), *(strings.take(pa.array(c)) for c in columns)], names=["lang", "part", "n", *words])
-
-    schema = "lang string, part int, n long, " + ", ".join(f"{w} string" for w in words)
-    return docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text").where("text != ''").mapInArrow(leaves, schema)
-
-
-def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, list[str]]]:
-    """Texts of one language, as many as are numbered together."""
-    waiting: dict[str, list[str]] = defaultdict(list)
-    size: dict[str, int] = defaultdict(int)
-    for batch in batches:
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
-            text = text.as_py()
-            waiting[lang].append(text)
-            size[lang] += len(text)
-            if size[lang] > RUN_CHARS:
-                yield lang, waiting.pop(lang)
-                del size[lang]
-        if sum(size.values()) > 4 * RUN_CHARS:
-            yield from waiting.items()
-            waiting.clear()
-            size.clear()
-    yield from waiting.items()
-
-
-def group_prefixes(leaves: DataFrame, words: list[str], group_rows: int) -> DataFrame:
-    """Divide leaves by their first word into groups (column ``part_of``) of some ``group_rows`` / 2 rows.
-
-    A first word with more rows than ``group_rows`` is divided by the word after it, and so on; leaves equal in
-    all words by the task that wrote them. ``whole_from`` is the least depth at which all leaves of a node are
-    in one group. There are fewer crowded prefixes than total rows / ``group_rows``, so they are broadcast.
+    return Suffixes([b"", *list(number)[1:]], [column[first] for column in columns], counts)
+
+
+def told_apart_at(found: Suffixes, crowded: list[tuple[bytes, ...]]) -> np.ndarray:
+    """For each suffix, how many of its words it takes to leave all ``crowded`` prefixes."""
+    place = {word: i for i, word in enumerate({word for prefix in crowded for word in prefix}, 1)}
+    known = np.array([place.get(word, 0) for word in found.words])
+    depth, code = np.ones(len(found.counts), np.int64), np.zeros(len(found.counts), np.int64)
+    for size, column in enumerate(found.columns[:-1], 1):
+        code = code * (len(place) + 1) + known[column]
+        full = [reduce(lambda c, word: c * (len(place) + 1) + place[word], prefix, 0) for prefix in crowded if len(prefix) == size]
+        depth += (depth == size) & np.isin(code, full)
+    return depth
+
+
+def _by_runs(docs: DataFrame, read: Callable[[str, list[str]], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+    """Apply ``read`` to runs of texts of one language each."""
+
+    def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: dict[str, list[str]] = defaultdict(list)
+        size: dict[str, int] = defaultdict(int)
+        for batch in batches:
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
+                waiting[lang].append(text.as_py())
+                size[lang] += len(waiting[lang][-1])
+                if size[lang] > RUN_CHARS or sum(size.values()) > 2 * RUN_CHARS:
+                    most = max(size, key=size.get)
+                    del size[most]
+                    yield from read(most, waiting.pop(most))
+        for lang, texts in waiting.items():
+            yield from read(lang, texts)
+
+    lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
+    return docs.where("text != ''").select(lang.alias("lang"), "text").mapInArrow(runs, schema)
+
+
+def _phrases(words: list, columns: list[np.ndarray]) -> pa.Array:
+    strings = pa.array(words, pa.binary() if isinstance(words[0], bytes) else pa.string()).cast(pa.string())
+    return pc.binary_join_element_wise(*(strings.take(pa.array(c)) for c in columns), " ")
+
+
+def count_prefixes(docs: DataFrame, depth: int, crowded: dict[str, list[tuple[bytes, ...]]]) -> DataFrame:
+    """Count phrases of ``depth`` words that continue a crowded prefix, or all words for depth 1."""
+
+    def read(lang: str, texts: list[str]) -> Iterator[pa.RecordBatch]:
+        found = cut_suffixes(texts, depth)
+        rows = (told_apart_at(found, crowded.get(lang, [])) == depth) & (found.columns[-1] != 0)
+        phrase = _phrases(found.words, [column[rows] for column in found.columns])
+        yield pa.record_batch([pa.array([lang] * len(phrase), pa.string()), phrase, pa.array(found.counts[rows])], names=["lang", "phrase", "f"])
+
+    return _by_runs(docs, read, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
+
+
+def count_phrases(docs: DataFrame, longest: int, least: int, group_size: int) -> tuple[DataFrame, DataFrame]:
+    """All phrases of up to ``longest`` words that occur ``least`` times or more (``lang``, ``phrase``, ``size``, ``f``),
+    and the number of words ``n`` of each language.
+
+    Suffixes are grouped by their first word, those of a word that occurs over ``group_size`` times by the word
+    after it too, and so on, so a group holds about half of ``group_size`` suffixes.
     """
-    total = leaves.count()
-    keyed = leaves.withColumn("whole_from", F.lit(1))
-    for depth in range(1, len(words) + 1):
-        prefix = ["lang", *words[:depth]]
-        if total <= group_rows:
-            break
-        crowded = checkpointed(keyed.where(F.col("whole_from") == depth).groupBy(*prefix).count().where(F.col("count") > group_rows).select(*prefix, F.lit(1).alias("deeper")))
-        if crowded.isEmpty():
+    words = checkpointed(count_prefixes(docs, 1, {}))
+    sizes = checkpointed(words.groupBy("lang").agg(F.sum("f").alias("n")))
+    total = sizes.agg(F.sum("n")).first()[0] or 0
+    crowded: dict[str, list[tuple[bytes, ...]]] = defaultdict(list)
+    for depth in range(1, longest):
+        counts = words if depth == 1 else count_prefixes(docs, depth, crowded)
+        # Fewer than all words / group_size.
+        full = counts.where(F.col("f") > group_size).collect()
+        for row in full:
+            crowded[row.lang].append(tuple(row.phrase.encode().split(b" ")))
+        if not full:
             break
-        keyed = keyed.join(F.broadcast(crowded), prefix, "left").withColumn("whole_from", F.col("whole_from") + F.coalesce("deeper", F.lit(0))).drop("deeper")
-    # Null columns leave the hash as it is.
-    used = [F.when(F.col("whole_from") > depth, F.col(c)) for depth, c in enumerate([*words, "part"])]
-    return keyed.withColumn("part_of", F.pmod(F.xxhash64("lang", *used), F.lit(2 * total // group_rows + 1)))
-
-
-def count_phrases(leaves: DataFrame, words: list[str], least: int, group_rows: int) -> DataFrame:
-    """All phrases of up to ``len(words)`` words that occur ``least`` times or more: ``lang``, ``phrase``, ``size``, ``f``."""
-
-    def subtree(group: pa.Table) -> pa.Table:
-        codes = [group[c].combine_chunks().dictionary_encode().indices.to_numpy() for c in ("lang", *words)]
-        order = np.lexsort(codes[::-1])
-        group = group.take(pa.array(order))
-        counts, whole_from = group["n"].to_numpy(), group["whole_from"].to_numpy()
-        # new[d] marks the rows where a node of depth d begins; a node of the last depth is a leaf.
-        new = [np.ones(len(order), bool)]
-        new[0][1:] = np.diff(codes[0][order]) != 0
-        for code in codes[1:]:
-            new.append(new[-1].copy())
-            new[-1][1:] |= np.diff(code[order]) != 0
-        leaf = np.flatnonzero(new[-1])
+    crowded, groups = dict(crowded), 2 * total // group_size + 1
+
+    def pack(lang: str, texts: list[str]) -> Iterator[pa.RecordBatch]:
+        """One row for each group: its suffixes as numbers, compressed, and the words they stand for."""
+        found = cut_suffixes(texts, longest)
+        depth = told_apart_at(found, crowded.get(lang, []))
+        hashes = np.array([xxhash.xxh3_64_intdigest(word) for word in found.words], np.uint64)
+        key = np.zeros(len(depth), np.uint64)
+        for size, column in enumerate(found.columns):
+            key = np.where(depth > size, mixed(key + hashes[column]), key)
+        group = (key % np.uint64(groups)).astype(np.int64)
+        order = np.argsort(group, kind="stable")
+        for rows in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+            if len(rows):
+                used, codes = np.unique(np.stack([column[rows] for column in found.columns]), return_inverse=True)
+                numbers = np.vstack([codes.reshape(longest, -1), found.counts[rows], depth[rows]]).astype(np.int32)
+                packed = pa.compress(numbers.tobytes(), "zstd", asbytes=True)
+                names = b" ".join(found.words[i] for i in used).decode()
+                yield pa.record_batch([[lang], pa.array([group[rows[0]]]), pa.array([len(rows)]), [names], [packed]], names=["lang", "part", "rows", "names", "packed"])
+
+    def subtrees(key: tuple, packs: pa.Table) -> pa.Table:
+        number: defaultdict[str, int] = defaultdict()
+        number.default_factory = number.__len__
+        parts = [np.zeros((longest + 2, 0), np.int64)]
+        number[""]
+        for rows, names, packed in zip(*(packs[c].to_pylist() for c in ("rows", "names", "packed"))):
+            numbers = np.frombuffer(pa.decompress(packed, 4 * (longest + 2) * rows, "zstd"), np.int32).reshape(longest + 2, rows)
+            own = np.array([number[name] for name in names.split(" ")])
+            parts.append(np.vstack([own[numbers[:longest]], numbers[longest:]]))
+        suffixes = np.hstack(parts)
+        suffixes = suffixes[:, np.lexsort(suffixes[:longest][::-1])]
+        columns, counts, whole_from = suffixes[:longest], suffixes[longest], suffixes[longest + 1]
+        # A node of some depth begins where one of its words changes; those of the last depth are leaves.
+        begins = np.logical_or.accumulate(np.diff(columns, axis=1, prepend=-1) != 0, axis=0)
+        leaf = np.flatnonzero(begins[-1])
         totals = np.add.reduceat(counts, leaf)
         nodes = []
-        for depth in range(1, len(words) + 1):
-            begins = np.flatnonzero(new[depth][leaf])
-            f, row = np.add.reduceat(totals, begins), leaf[begins]
-            found = ((f >= least) | (whole_from[row] > depth)) & pc.not_equal(group[words[depth - 1]], "").to_numpy()[row]
-            at = group.take(pa.array(row[found]))
-            phrase = pc.binary_join_element_wise(*(at[w] for w in words[:depth]), " ")
-            nodes.append(pa.table({"lang": at["lang"], "phrase": phrase, "size": pa.array(np.full(len(at), depth, np.int32)), "f": f[found]}))
+        for depth in range(1, longest + 1):
+            first = np.flatnonzero(begins[depth - 1][leaf])
+            f, at = np.add.reduceat(totals, first), leaf[first]
+            # Other groups have leaves of the same node where its words are a crowded prefix.
+            found = (columns[depth - 1][at] != 0) & ((f >= least) | (whole_from[at] > depth))
+            phrase = _phrases(list(number), [column[at[found]] for column in columns[:depth]])
+            nodes.append(pa.table({"lang": pa.array([key[0].as_py()] * len(phrase), pa.string()), "phrase": phrase, "size": pa.array(np.full(len(phrase), depth, np.int32)), "f": f[found]}))
         return pa.concat_tables(nodes)
 
-    grouped = group_prefixes(leaves, words, group_rows).select("part_of", "whole_from", "lang", "n", *words)
-    nodes = grouped.groupBy("part_of").applyInArrow(subtree, "lang string, phrase string, size int, f long")
-    return nodes.groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
+    packs = _by_runs(docs, pack, "lang string, part long, rows long, names string, packed binary")
+    nodes = packs.groupBy("lang", "part").applyInArrow(subtrees, "lang string, phrase string, size int, f long")
+    return nodes.groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f")).where(F.col("f") >= least), sizes
 
 
 def score_cuts(counts: DataFrame) -> DataFrame:
@@ -173,7 +215,7 @@ def not_in_longer(scored: DataFrame, longest: int, percent: int) -> DataFrame:
     return kept.drop("longer")
 
 
-def mine_phrases(docs: DataFrame, longest: int = 3, least: int = 10, best: int = 2000, group_rows: int = 1_000_000) -> DataFrame:
+def mine_phrases(docs: DataFrame, longest: int = 3, least: int = 10, best: int = 2000, group_size: int = 4_000_000) -> DataFrame:
     """The ``best`` phrases of each language whose parts occur together far more often than apart.
 
     Takes ``text`` and ``lang``; null texts are empty, and a null language counts as ``und``. A-Z are
@@ -185,13 +227,8 @@ def mine_phrases(docs: DataFrame, longest: int = 3, least: int = 10, best: int =
     Returns ``lang``, ``rank`` (from 1, by score, then count, then phrase), ``phrase``, ``a``, ``l``, ``r``,
     ``n`` (all words of the language) and ``score``. An empty table gives no rows.
     """
-    words = [f"w{i}" for i in range(longest)]
-    path = f"{new_work_dir(docs.sparkSession, 'phrases')}/suffixes"
-    suffix_leaves(docs, words).write.parquet(path)
-    leaves = docs.sparkSession.read.parquet(path)
-    counts = checkpointed(count_phrases(leaves, words, least, group_rows))
-    kept = not_in_longer(checkpointed(score_cuts(counts)), longest, 50)
+    counts, sizes = count_phrases(docs, longest, least, group_size)
+    kept = not_in_longer(checkpointed(score_cuts(checkpointed(counts))), longest, 50)
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
-    sizes = leaves.groupBy("lang").agg(F.sum("n").alias("n"))
     return ranked.join(sizes, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

@@ -92,15 +92,15 @@ def test_rules(spark):
     assert apply_rules(table.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("group_rows", [1_000_000, 40])
-def test_phrases_equal_plain_counts(spark, group_rows):
+@pytest.mark.parametrize("group_size", [1_000_000, 40])
+def test_phrases_equal_plain_counts(spark, group_size):
     """Small groups divide crowded first words by the words after them."""
     draw = random.Random(8)
     words = "the sea The wind of old É ships und\tgrey . , \n ; water".split(" ")
     docs = [("en" if i % 3 else "fr", " ".join(draw.choices(words, weights=range(len(words), 0, -1), k=60))) for i in range(60)]
     docs += [("en", "a b " * 50), (None, "New  York City. " * 12), (None, None), ("de", ""), ("de", "einmal"), ("xx", ". ,\n")] + [("en", docs[1][1])] * 5
     table = spark.createDataFrame([(*d, 1, "x", "w", 1, "r", 1) for d in docs], f"lang string, text string, {CLASHING}").repartition(6)
-    for longest in (3, 2) if group_rows > 40 else (3,):
-        found = {(r.lang, r["rank"]): (r.phrase, r.a, r.l, r.r, r.n, r.score) for r in mine_phrases(table, longest, group_rows=group_rows, best=25).collect()}
+    for longest in (3, 2) if group_size > 40 else (3,):
+        found = {(r.lang, r["rank"]): (r.phrase, r.a, r.l, r.r, r.n, r.score) for r in mine_phrases(table, longest, group_size=group_size, best=25).collect()}
         assert found == plain.phrases(docs, longest, best=25)
     assert mine_phrases(table.limit(0)).count() == 0
