@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Forms that are always reported: pattern, the group whose length counts, and its least length.
 KNOWN_FORMS = {
     "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
-    "access": (r"AKIA[A-Z0-9]+", 0, 18),
-    "hex": (r"[0-9a-f]+", 0, 16),
+    "access": (r"AKIA[A-Z0-9]{14,}", 0, 18),
+    "hex": (r"[0-9a-f]{16,}", 0, 16),
 }
 KINDS = [*KNOWN_FORMS, "random"]
 
@@ -21,6 +23,8 @@ QUICK_LOOK = {
 }
 SPANS = "array<struct<start:int,order:int,end:int,kind:string>>"
 
+# Positions are added up in blocks of so many matches.
+BLOCK = 256
 CANDIDATE_CHARS = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 # Least entropy, in bits a character, of a window of random text in each character class.
@@ -36,6 +40,34 @@ ALLOWED = (
 )
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running_sums(lengths: Column) -> Column:
+    """0 and the sums of the first, the first two, ... lengths. Every step copies the array."""
+    return F.aggregate(lengths, F.array(F.lit(0)), lambda done, n: F.concat(done, F.array(F.element_at(done, -1) + n)))
+
+
+def _ends(lengths: Column) -> Column:
+    """The sum of the lengths up to each one, added up in blocks, so that no long array is copied at every step."""
+
+    def placed(lengths: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(lengths), F.lit(1)), F.lit(BLOCK))
+        blocks = F.transform(starts, lambda at: _running_sums(F.slice(lengths, at, F.lit(BLOCK))))
+        return _with(blocks, joined)
+
+    def joined(blocks: Column) -> Column:
+        before = _running_sums(F.transform(blocks, lambda b: F.element_at(b, -1)))
+        return F.flatten(F.zip_with(blocks, F.slice(before, F.lit(1), F.size(blocks)), shifted))
+
+    def shifted(block: Column, before: Column) -> Column:
+        return F.transform(F.slice(block, 2, BLOCK), lambda end: end + before)
+
+    return _with(lengths, placed)
+
+
 def _matches(text: Column, pattern: str, group: int, least: int, long_enough: str) -> Column:
     """All matches as (start, end, value), in code points; ``long_enough`` spots texts that may have one.
 
@@ -43,13 +75,12 @@ def _matches(text: Column, pattern: str, group: int, least: int, long_enough: st
     give the positions.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    counted = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    gaps = F.split(text, pattern, -1)
-    steps = F.zip_with(found, F.slice(gaps, 1, F.size(found)), lambda m, gap: F.struct(F.char_length(gap).alias("gap"), F.char_length(m).alias("size")))
-    ends = F.aggregate(steps, F.array(F.lit(0)), lambda done, s: F.concat(done, F.array(F.element_at(done, -1) + s["gap"] + s["size"])))
+    counted = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
+    # The last piece has no match after it.
+    lengths = F.zip_with(F.split(text, pattern, -1), found, lambda gap, m: F.char_length(gap) + F.char_length(m))
     spans = F.zip_with(
         F.arrays_zip(found.alias("value"), counted.alias("counted")),
-        F.slice(ends, 2, F.size(found)),
+        _ends(F.filter(lengths, lambda n: n.isNotNull())),
         lambda m, end: F.struct((end - F.char_length(m["value"])).alias("start"), end.alias("end"), m["value"].alias("value"), F.char_length(m["counted"]).alias("n")),
     )
     return F.when(text.rlike(long_enough), F.filter(spans, lambda s: s["n"] >= least))
@@ -58,29 +89,33 @@ def _matches(text: Column, pattern: str, group: int, least: int, long_enough: st
 def _window_bits(value: Column, window: int) -> Column:
     """Highest entropy of any ``window`` characters in a row, in bits a character.
 
-    The sum of c * log2(c) over the characters' counts c is kept while the window slides: only the
-    counts of the character that enters and of the one that leaves change.
+    The counts c of all characters are kept while the window slides, and so is the sum of c * log2(c): only
+    the counts of the character that enters and of the one that leaves change.
     """
 
     def term(count: Column) -> Column:
         return F.when(count > 1, count * F.log2(count.cast("double"))).otherwise(F.lit(0.0))
 
-    def count(chars: Column, char: Column) -> Column:
-        return F.size(F.filter(chars, lambda c: c == char))
-
-    def slide(state: Column, char: Column) -> Column:
-        full = F.size(state["chars"]) >= window
-        leaving = state["chars"][0]
-        had = F.when(full, count(state["chars"], leaving)).otherwise(F.lit(0))
-        rest = F.when(full, F.slice(state["chars"], 2, window)).otherwise(state["chars"])
-        seen = count(rest, char)
+    def slide(state: Column, step: Column) -> Column:
+        enters, leaves = step["enters"], step["leaves"]
+        had = F.coalesce(F.get(state["counts"], leaves), F.lit(0))
+        seen = F.get(state["counts"], enters) - F.when(enters == leaves, 1).otherwise(0)
         total = state["total"] - term(had) + term(had - 1) - term(seen) + term(seen + 1)
-        chars = F.concat(rest, F.array(char))
-        least = F.when(F.size(chars) >= window, F.least(state["least"], total)).otherwise(state["least"])
-        return F.struct(chars.alias("chars"), total.alias("total"), least.alias("least"))
+        counts = F.transform(state["counts"], lambda n, i: n + F.when(i == enters, 1).otherwise(0) - F.when(i == leaves, 1).otherwise(0))
+        least = F.when(step["full"], F.least(state["least"], total)).otherwise(state["least"])
+        return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
 
-    start = F.struct(F.array().cast("array<string>").alias("chars"), F.lit(0.0).alias("total"), F.lit(float("inf")).alias("least"))
-    return F.aggregate(F.split(value, ""), start, slide, lambda s: F.log2(F.lit(float(window))) - s["least"] / window)
+    def slid(places: Column) -> Column:
+        steps = F.transform(
+            places, lambda at, i: F.struct(at.alias("enters"), F.when(i >= window, F.get(places, i - window)).alias("leaves"), (i >= window - 1).alias("full"))
+        )
+        start = F.struct(F.array_repeat(F.lit(0), F.array_max(places) + 1).alias("counts"), F.lit(0.0).alias("total"), F.lit(float("inf")).alias("least"))
+        return F.aggregate(steps, start, slide, lambda s: F.log2(F.lit(float(window))) - s["least"] / window)
+
+    def numbered(chars: Column) -> Column:
+        return _with(F.array_distinct(chars), lambda known: F.transform(chars, lambda c: (F.array_position(known, c) - 1).cast("int")))
+
+    return _with(_with(F.split(value, ""), numbered), slid)
 
 
 def _looks_random(value: Column) -> Column:
@@ -102,18 +137,18 @@ def scan_secrets(docs: DataFrame, name: str = "secrets") -> DataFrame:
     character class, they are not on the allow list, and no known form overlaps them. A null or empty
     text has none. All columns stay; an existing column ``name`` is replaced.
     """
-    found = docs
-    for kind, (pattern, group, least) in KNOWN_FORMS.items():
-        spans = _matches(F.col("text"), pattern, group, least, QUICK_LOOK[kind])
-        found = found.withColumn(f"_{kind}", F.coalesce(_placed(spans, kind), F.array().cast(SPANS)))
-    found = found.withColumn("_known", F.concat(*(f"_{kind}" for kind in KNOWN_FORMS)))
-    long_strings = _matches(F.col("text"), CANDIDATE, 0, CANDIDATE_CHARS, CANDIDATE)
-    free = F.filter(
-        long_strings, lambda s: ~F.exists("_known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])) & _looks_random(s["value"])
-    )
-    found = found.withColumn("_random", F.coalesce(_placed(free, "random"), F.array().cast(SPANS)))
-    helpers = [*(f"_{kind}" for kind in KINDS), "_known"]
-    return found.withColumn(name, F.array_sort(F.concat("_known", "_random"))).drop(*helpers)
+    text, none = F.col("text"), F.array().cast(SPANS)
+    spans = {kind: F.coalesce(_placed(_matches(text, *form, QUICK_LOOK[kind]), kind), none) for kind, form in KNOWN_FORMS.items()}
+
+    def free(assigned: Column) -> Column:
+        """Long strings that no known form overlaps. Those with a key or a hash in them show it."""
+        long_strings = _matches(text, CANDIDATE, 0, CANDIDATE_CHARS, CANDIDATE)
+        own_form = lambda value: value.rlike(QUICK_LOOK["access"]) | value.rlike(QUICK_LOOK["hex"])
+        within = lambda s: F.exists(assigned, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
+        return F.coalesce(_placed(F.filter(long_strings, lambda s: ~own_form(s["value"]) & ~within(s) & _looks_random(s["value"])), "random"), none)
+
+    found = _with(spans["assign"], lambda assigned: F.array_sort(F.concat(assigned, spans["access"], spans["hex"], free(assigned))))
+    return docs.withColumn(name, found)
 
 
 def _placed(spans: Column, kind: str) -> Column:
