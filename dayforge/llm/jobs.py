@@ -5,6 +5,8 @@ Each job takes (spark, folder), reads whole tables (``<folder>/<name>.parquet``)
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +25,6 @@ from dayforge.llm.topk import top_inner_products
 from dayforge.llm.whitening import whiten
 from dayforge.sources.tables import read_table
 
-# Pseudonyms can only be linked, not read, by whoever lacks the key: pass a secret one in production.
-DEFAULT_KEY = b"dayforge pseudonyms"
-
 
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page as plain text, with its length in code points."""
@@ -53,9 +52,13 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(read_table(spark, folder, "documents"), shingle_words=4, distance=4)
 
 
-def personal_data_replaced(spark: SparkSession, folder: str, key: bytes = DEFAULT_KEY) -> DataFrame:
-    """Every document with its personal data replaced by linked pseudonyms, and how much there was."""
-    return replace_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"), key)
+def personal_data_replaced(spark: SparkSession, folder: str, key: bytes | None = None) -> DataFrame:
+    """Every document with its personal data replaced by linked pseudonyms, and how much there was.
+
+    Pseudonyms of several runs are linked if all get the same secret ``key``. Without one, a key is drawn for
+    this run and forgotten.
+    """
+    return replace_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"), key or secrets.token_bytes(32))
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 10
+# Longest stretch of an e-mail name that is permuted as one number.
+NAME_PIECE = 64
 KINDS = ("email", "address", "card", "phone", "date")
 # What may stand between two digits of an international number.
 _GAP = r"(?:[ .-]?\(|\)[ .-]?|[ ./-])?"
@@ -73,25 +75,38 @@ def _refilled(shape: str, digits: str) -> str:
 
 
 def _email(value: str, cipher: Feistel) -> str | None:
-    """Letters stay letters and digits digits before the @; the host stays, as it names no person."""
+    """Letters stay letters and digits digits before the @; the host stays, as it names no person.
+
+    Names over ``NAME_PIECE`` characters are permuted piece by piece, each in a way of its own for all that
+    comes before it, so different names still never meet.
+    """
     name, host = value.split("@")
+    if not re.search("[A-Za-z0-9]", name):
+        return None
+    pieces = [name[i : i + NAME_PIECE] for i in range(0, len(name), NAME_PIECE)]
+    before, fresh = hashlib.blake2b(key=cipher.key), []
+    for piece in pieces:
+        fresh.append(_name(piece, f"{host.lower()}{before.hexdigest() if fresh else ''}", cipher))
+        before.update(piece.lower().encode())
+    return f"{''.join(fresh)}@{host}"
+
+
+def _name(name: str, place: str, cipher: Feistel) -> str:
     letters = re.sub(r"[^a-z]", "", name.lower())
     number = sum((ord(c) - 97) * 26**i for i, c in enumerate(letters))
     digits = re.sub(r"\D", "", name, flags=re.ASCII)
     shape = re.sub("[A-Za-z]", "a", re.sub(r"\d", "0", name, flags=re.ASCII))
     size = 26 ** len(letters) * 10 ** len(digits)
-    if size == 1:
-        return None
-    new = cipher.permute(number * 10 ** len(digits) + int(digits or 0), size, f"email:{shape}@{host.lower()}")
+    new = cipher.permute(number * 10 ** len(digits) + int(digits or 0), size, f"email:{shape}@{place}") if size > 1 else 0
     number, rest = divmod(new, 10 ** len(digits))
     fresh, numerals = [], iter(str(rest).zfill(len(digits)))
     for c in name:
         if c.isascii() and c.isalpha():
-            number, place = divmod(number, 26)
-            fresh.append(chr((65 if c.isupper() else 97) + place))
+            number, place_of_letter = divmod(number, 26)
+            fresh.append(chr((65 if c.isupper() else 97) + place_of_letter))
         else:
             fresh.append(next(numerals) if c.isascii() and c.isdigit() else c)
-    return f"{''.join(fresh)}@{host}"
+    return "".join(fresh)
 
 
 def _address(value: str, cipher: Feistel) -> str | None:
