@@ -16,7 +16,7 @@ from dayforge.llm.words import WordHashes, mixed, run_hashes
 from dayforge.operators.common import checkpointed
 
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
+    r"<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>\"'][^\s>]*)?)*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
@@ -29,7 +29,12 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
 # Elements that end where the next of their kind begins.
-SELF_ENDING = frozenset("p li td th tr dd dt".split())
+SELF_ENDING = frozenset("li td th tr dd dt".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that end an open paragraph.
+ENDS_PARAGRAPH = HEADINGS | frozenset(
+    "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form header hgroup hr main menu nav ol p pre search section summary table ul".split()
+)
 # Elements, roles and class or id words that mark what surrounds an article.
 SIDE_ELEMENTS = frozenset("nav aside footer form button dialog menu head".split())
 SIDE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alertdialog alert menu menubar toolbar".split())
@@ -42,6 +47,10 @@ SIDE_WORDS = frozenset(
 APART_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising comment comments disqus promo promoted recommended related replies reply respond sponsor sponsored".split()
 )
+# Words that may stand beside them in the name of such an element inside an article.
+FRAME_WORDS = frozenset(
+    "area bar block body bottom box button buttons container form frame group inline inner item items js link links list outer panel row section slot text title top unit wrap wrapper".split()
+)
 # How firmly an element surrounds: a form or an element named after a part of the layout may still hold the article.
 FORM, LAYOUT, APART = 1, 2, 3
 # What an element marks: the main part of the page, or an article.
@@ -67,7 +76,11 @@ def _side(name: str, rest: str, in_article: bool) -> int:
     form = FORM if role == "form" else form
     if name in ("html", "body", "main"):
         return form
-    words = re.split(r"[^a-z]+", re.sub(r"\b(?:has|no|with|without)[-_]\S+", "", f"{found.get('class', '')} {found.get('id', '')}".lower()))
+    names = re.sub(r"\b(?:has|no|with|without)[-_]\S+", "", f"{found.get('class', '')} {found.get('id', '')}".lower())
+    if in_article:
+        # An article's own parts may be about any of these words, so only whole names count, and none on headings.
+        names = " ".join(n for n in names.split() if name not in HEADINGS and SIDE_WORDS | FRAME_WORDS >= set(re.findall("[a-z]{2,}", n)))
+    words = re.split(r"[^a-z]+", names)
     if SIDE_WORDS.isdisjoint(words):
         return form
     return LAYOUT if APART_WORDS.isdisjoint(words) else APART
@@ -115,6 +128,11 @@ def page_blocks(page: str | None) -> tuple[str, list[str], bool]:
             continue
         if name not in INLINE:
             end_block()
+        if name in ENDS_PARAGRAPH and not tag["close"]:
+            opened = next((i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i][0] not in INLINE), None)
+            if opened is not None and open_elements[opened][0] == "p":
+                _, side, main, depth = open_elements[opened]
+                del open_elements[opened:]
         if tag["close"]:
             opened = next((i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i][0] == name), None)
             if opened is not None:
