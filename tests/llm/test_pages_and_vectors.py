@@ -22,6 +22,14 @@ def test_marked_article():
     assert page_blocks("<article>cut off <b>her")[0] == "cut off her"
 
 
+def test_an_article_keeps_all_its_parts():
+    text = lambda body: page_blocks(f"<article>{body}</article>")[0]
+    assert text('<h2 id="related-work">Related work</h2><h2 id="navigation">At sea</h2><p class="social-history">Old ports</p>') == "Related work At sea Old ports"
+    assert text('<p class="ad">Buy now<h2>Title</h2><div>Text</div>') == "Title Text"
+    assert text("<p title=it's>He said don't go</p><p title='a > b' data-x=\"1 > 0\">on</p><a href=/x/?a=b&c='>here</a>") == "He said don't go on here"
+    assert text('<p>One <b>two<ul><li>three</ul><div class="cookie-notice">no</div><div class="ad-slot-1">no</div><div class="comments-list">no</div>') == "One two three"
+
+
 def test_article_inside_a_form_or_layout_element():
     story = "<article><h1>Tea</h1><p>All about tea.</p><form>Mail</form></article>"
     teaser = '<div class="sidebar"><article>Cake, soon</article></div>'

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,6 +85,16 @@ def test_benchmark_passages(spark, texts, shard_bytes):
     expected = {i: plain.benchmark_hits(t, items) for i, t in texts.items()}
     assert rows == {i: (n, hit, [x for x in ids if x != "None"]) for i, (n, hit, ids) in expected.items()}
     assert find_benchmark(table(spark, texts), benchmark.limit(0)).where("size(spans) > 0").count() == 0
+    assert find_benchmark(table(spark, texts).limit(0), benchmark, shard_bytes=shard_bytes).count() == 0
+
+
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 400])
+def test_benchmark_passages_of_rows_without_an_id_of_their_own(spark, shard_bytes):
+    texts = [prose(i, 60) for i in range(8)]
+    benchmark = spark.createDataFrame([(i, t[:150]) for i, t in enumerate(texts[:6])], "item_id long, text string")
+    rows = spark.createDataFrame([(None if i % 2 else 7, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = find_benchmark(rows, benchmark, shard_bytes=shard_bytes).collect()
+    assert sorted((r.doc_id or 0, *r["items"]) for r in found) == [(0,), (0, "1"), (0, "3"), (0, "5"), (7,), (7, "0"), (7, "2"), (7, "4")]
 
 
 def test_secrets(spark):
@@ -105,6 +116,17 @@ def test_secrets(spark):
     assert rows[8].clean == "[secret] " * 300
 
 
+def test_secrets_in_very_long_texts(spark):
+    """A made-up hash in 4 MB of words whose letters could all begin one, and many made-up short passwords."""
+    digest = hashlib.sha256(b"made up").hexdigest()
+    texts = {1: "bad cafe 12 " * 350_000 + digest, 2: "token=ab, " * 60_000 + "token=abcdefghijkl"}
+    docs = spark.createDataFrame([(i, t, 5) for i, t in texts.items()], "doc_id long, text string, _known int")
+    began = time.monotonic()
+    found = {r.doc_id: [tuple(s) for s in r.secrets] for r in scan_secrets(docs).collect()}
+    assert found == {1: [(4_200_000, 2, 4_200_064, "hex")], 2: [(600_000, 0, 600_018, "assign")]}
+    assert time.monotonic() - began < 60 and scan_secrets(docs).columns == ["doc_id", "text", "_known", "secrets"]
+
+
 def test_mix_reaches_targets_and_agrees_on_reruns(spark):
     sizes = {"a": 9000, "b": 400, "c": 20_000, "d": 7000, None: 3000, "empty": 0}
     rows = [(n, prose(n, 100), s) for s, total in sizes.items() for n in range(total // 100)] + [(0, None, "empty"), (1, "", "empty")]
@@ -140,6 +162,15 @@ def test_feistel_is_one_to_one():
         assert sorted(cipher.permute(v, size, "x") for v in range(size)) == list(range(size))
 
 
+def test_pseudonyms_of_very_long_names():
+    """Made-up e-mail names of 10,000 letters and of 10,000 digits."""
+    cipher = Feistel(b"key")
+    names = ["ab" * 5000, "ab" * 4999 + "ac", "12" * 5000, "x" * 64 + "1", "x" * 64 + "2"]
+    new = [pseudonymised(f"{n}@a.example", cipher)[0].split("@")[0] for n in names]
+    assert len(set(new)) == 5 and not set(new) & set(names)
+    assert [re.sub("[a-z]", "a", re.sub(r"\d", "0", n)) for n in new] == [re.sub("[a-z]", "a", re.sub(r"\d", "0", n)) for n in names]
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     """All personal data here is made up for the test."""
     card = "4111 2222 3333 444"
