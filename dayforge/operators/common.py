@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,6 +40,27 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# A table is broadcast only after it was counted and has at most so many rows.
+BROADCAST_ROWS = 200_000
+
+
+def run_together(steps: dict[str, Callable]) -> dict[str, object]:
+    """Run independent Spark jobs at the same time, so that small ones don't wait for each other.
+
+    Returns each step's result, or the exception that it raised; one failure does not stop the others."""
+
+    def outcome(step: Callable):
+        try:
+            return step()
+        except Exception as err:
+            return err
+
+    if not steps:
+        return {}
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        return dict(zip(steps, pool.map(outcome, steps.values())))
+
+
 def dense_positions(
     df: DataFrame,
     order: Sequence[str],

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dayforge.operators.common import first_per_key
+from dayforge.operators.common import BROADCAST_ROWS, checkpointed, first_per_key
 from dayforge.schemas import PLATFORM_HN, PLATFORM_X, SOURCE_HN, SOURCE_X
 
 
@@ -34,15 +34,52 @@ def merge_by_precedence(sources: Sequence[DataFrame], keys: Sequence[str]) -> Da
     return first_per_key(tagged, list(keys), ["_priority"]).drop("_priority")
 
 
+def merge_days(stored: DataFrame, every_day: DataFrame, dated: DataFrame, days: Sequence[str]) -> DataFrame:
+    """Merge the posts of many days at once, each day by precedence: ``stored``, then ``every_day``, then ``dated``.
+
+    ``stored`` and ``dated`` have a ``date`` and at most one row per ``date`` and ``post_id``; posts of
+    ``every_day`` (one per ``post_id``) belong to all ``days``. The days that already hold a post are gathered per
+    ``post_id``, so a post of every day is shuffled once and copied only afterwards, to the days still free.
+    """
+    columns = [c for c in every_day.columns if c != "post_id"]
+    post = F.struct(*columns)
+    none = F.lit(None)
+    day_post = F.struct("date", post.alias("post"))
+    rows = (
+        stored.select("post_id", day_post.alias("own"), none.alias("all"), none.alias("late"))
+        .unionByName(every_day.select("post_id", none.alias("own"), post.alias("all"), none.alias("late")))
+        .unionByName(dated.select("post_id", none.alias("own"), none.alias("all"), day_post.alias("late")))
+    )
+    # At most one entry per day in each list.
+    per_post = rows.groupBy("post_id").agg(
+        F.collect_list("own").alias("own"), F.any_value("all", F.lit(True)).alias("all"), F.collect_list("late").alias("late")
+    )
+    held = F.transform("own", lambda p: p["date"])
+    free = F.array_except(F.array(*[F.lit(d) for d in days]), held)
+    copies = F.transform(free, lambda d: F.struct(d.alias("date"), F.col("all").alias("post")))
+    rest = F.filter("late", lambda p: ~F.array_contains(held, p["date"]))
+    merged = F.concat("own", F.when(F.col("all").isNotNull(), copies).otherwise(rest))
+    return per_post.select("post_id", F.explode(merged).alias("day")).select("day.date", "post_id", "day.post.*")
+
+
 def distinct_authors(landed: DataFrame) -> DataFrame:
     """Distinct non-null authors (exact text) of landed forum rows."""
     return landed.where(F.col("by").isNotNull()).select(F.col("by").alias("username")).distinct()
 
 
 def unseen_authors(authors: DataFrame, users: DataFrame) -> DataFrame:
-    """Authors with no stored HackerNews user (a same-named X user does not count)."""
+    """Authors with no stored HackerNews user (a same-named X user does not count).
+
+    A day's authors are few next to all stored users. They are counted, and unless they are too many they
+    go to the stored users, of which only those with such a name are kept; stored users are not shuffled.
+    """
     stored = users.where(F.col("platform") == PLATFORM_HN).select("username")
-    return authors.join(stored, "username", "left_anti")
+    authors = checkpointed(authors)
+    if authors.count() > BROADCAST_ROWS:
+        return authors.join(stored, "username", "left_anti")
+    # At most as many names as there are authors.
+    known = checkpointed(stored.join(F.broadcast(authors.select("username")), "username", "left_semi").distinct())
+    return authors.join(F.broadcast(known), "username", "left_anti")
 
 
 def enrich_profiles(unseen: DataFrame, hn_users: DataFrame) -> DataFrame:

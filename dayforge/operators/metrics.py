@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dayforge.functions.quality import dq_score_from_counts, non_null_cells
 from dayforge.functions.time import day_range, next_day
+from dayforge.operators.standings import metric_from_totals, user_totals
 from dayforge.schemas import (
     DATE_PARTS,
     HN_POST_TYPES,
@@ -16,13 +17,11 @@ from dayforge.schemas import (
     PLATFORM_X,
     POST_COLUMNS,
     RANKING_SIZE,
-    USER_COLUMNS,
 )
 
 # Columns each score covers: the day's forum posts as loaded (six post columns, the
-# three partition columns and the derived date), and all users plus their creation day.
+# three partition columns and the derived date).
 CONTENT_SCORE_COLUMNS = [*POST_COLUMNS, *DATE_PARTS, "date_only"]
-USERS_SCORE_COLUMNS = [*USER_COLUMNS, "created_date"]
 POSTS_PARTITION_SCORE_COLUMNS = [*POST_COLUMNS, *DATE_PARTS]
 
 
@@ -87,50 +86,14 @@ def partition_dq_scores(posts: DataFrame) -> DataFrame:
     )
 
 
-def _platform_totals(users: DataFrame) -> DataFrame:
-    created_date = F.substring("created_at", 1, 10)
-    scored = users.select(*USER_COLUMNS).withColumn("created_date", created_date)
-    return scored.groupBy("platform").agg(
-        F.count(F.lit(1)).alias("total_users"), F.sum(non_null_cells(USERS_SCORE_COLUMNS)).alias("_cells")
-    )
-
-
-def _users_score() -> Column:
-    everyone = Window.partitionBy()
-    return dq_score_from_counts(F.sum("_cells").over(everyone), len(USERS_SCORE_COLUMNS), F.sum("total_users").over(everyone))
-
-
 def daily_users_metric(users: DataFrame, day: str) -> DataFrame:
     """Per platform: every stored user, the accounts created on ``day``, and one score over all users."""
     return daily_users_metric_range(users, day, day)
 
 
 def daily_users_metric_range(users: DataFrame, start: str, end: str) -> DataFrame:
-    """``daily_users_metric`` for every day of [start, end] in one plan.
-
-    Totals and the score cover all users whatever the day, so they are aggregated once per
-    platform (a few rows) and fanned out over the days; accounts created per (platform,
-    day) come from one more aggregation and a join of two small tables.
-    """
-    days = day_range(start, end)
-    totals = _platform_totals(users).withColumn("dq_score", _users_score())
-    per_day = totals.select(
-        "platform", "total_users", "dq_score", F.explode(F.array(*[F.lit(d) for d in days])).alias("date")
-    )
-    created_day = F.substring("created_at", 1, 10)
-    new = (
-        users.where(created_day.isin(*days))
-        .groupBy("platform", created_day.alias("date"))
-        .agg(F.count(F.lit(1)).alias("new_users"))
-    )
-    joined = per_day.join(new, ["platform", "date"], "left")
-    return joined.select(
-        F.col("total_users").cast("long").alias("total_users"),
-        F.coalesce(F.col("new_users"), F.lit(0)).cast("long").alias("new_users"),
-        "dq_score",
-        "platform",
-        "date",
-    )
+    """``daily_users_metric`` for every day of [start, end], from one pass over the users."""
+    return metric_from_totals(user_totals(users), start, end)
 
 
 def _score_over(df: DataFrame, columns: Sequence[str], group: Sequence[str] = ()) -> Column:

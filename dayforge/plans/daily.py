@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from dayforge.operators.common import current_manifests
+from dayforge.operators.common import current_manifests, run_together
 from dayforge.operators.metrics import (
     backfill_content_counts,
     daily_users_metric_range,
@@ -24,7 +24,7 @@ from dayforge.plans.gold import gold_tables, write_gold_day
 from dayforge.plans.lake import Lake
 from dayforge.plans.silver import merge_day_posts, normalize_hn_day, normalize_x_day
 from dayforge.schemas import GOLD_TABLES, SOURCE_HN, X_RAW_COLUMNS
-from dayforge.sources.files import empty_partition, overwrite_partitions, path_exists, read_csv_strings
+from dayforge.sources.files import empty_partition, overwrite_partitions, read_csv_strings
 
 SUMMARY_SCHEMA = "stage string, rows long, status string"
 
@@ -101,8 +101,11 @@ def run_day(lake: Lake, inputs: DayInputs, day: str, sink: Sink | None = None) -
     summary.append(("users_new_hn", hn.new_users, "ok"))
     summary.append(("users_total", hn.users + x.users, "ok"))
     reports = stage("reporting tables", lambda: gold_tables(lake, day))
-    for name in GOLD_TABLES:
-        rows = stage(name, lambda: write_gold_day(lake, name, reports[name], day))
+    written = run_together({name: lambda name=name: write_gold_day(lake, name, reports[name], day) for name in GOLD_TABLES})
+    for name, rows in written.items():
+        if isinstance(rows, Exception):
+            summary.append((name, None, "failed"))
+            raise RunFailed(name, spark.createDataFrame(summary, SUMMARY_SCHEMA)) from rows
         summary.append((name, rows, "ok"))
     if sink is not None:
         exported = stage("export", lambda: export_gold(lake, sink).collect())
@@ -115,23 +118,6 @@ def run_day(lake: Lake, inputs: DayInputs, day: str, sink: Sink | None = None) -
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
 
 
-def catch_up(lake: Lake, inputs: DayInputs, first: str, last: str, sink: Sink | None = None) -> list[str]:
-    """Run every day from ``first`` to ``last`` in order, each on the tables that the day before left.
-
-    A finished day leaves its status table under ``runs``, and days that have one are skipped: a catch-up
-    that was stopped goes on with the day it stopped in. Returns the days that ran.
-    """
-    ran = []
-    for day in day_range(first, last):
-        status = lake.path("runs", f"date={day}")
-        # Spark writes this marker last.
-        if path_exists(lake.spark, f"{status}/_SUCCESS"):
-            continue
-        run_day(lake, inputs, day, sink).write.mode("overwrite").parquet(status)
-        ran.append(day)
-    return ran
-
-
 def backfill_gold(lake: Lake, start: str, end: str) -> dict[str, int]:
     """Write all six reporting tables for every day of [start, end], one plan per table.
 

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dayforge.operators.common import run_together
 from dayforge.operators.merge import reject_duplicate_keys, upsert_by_key
 from dayforge.plans.lake import Lake, read_gold
 from dayforge.schemas import GOLD_TABLES
@@ -54,23 +55,23 @@ def jdbc_sink(url: str, properties: dict | None = None, table_prefix: str = "")
 
 def export_gold(lake: Lake, sink: Sink, tables=None) -> DataFrame:
     """Upsert every reporting table's full history into its serving table, one unit per
-    table. Returns one row per table with its status: 'ok', 'skipped' for a table without rows,
+    table and all tables at the same time. Returns one row per table with its status: 'ok', 'skipped' for a table without rows,
     or 'failed'. A failure is logged, and the other tables still go."""
-    spark = lake.spark
-    status = []
-    for name in tables or GOLD_TABLES:
+
+    def export(name: str) -> tuple:
         history = read_gold(lake, name)
         if history is None or history.isEmpty():
-            status.append((name, 0, 0, 0, "skipped"))
-            continue
-        try:
-            counts = sink(name, history)
-            inserted, updated = counts or (None, None)
-            rows = inserted + updated if counts else history.count()
-            status.append((name, rows, inserted, updated, "ok"))
-        except Exception:
-            log.exception("export of %s failed", name)
-            status.append((name, None, None, None, "failed"))
-    return spark.createDataFrame(
+            return 0, 0, 0, "skipped"
+        counts = sink(name, history)
+        inserted, updated = counts or (None, None)
+        return inserted + updated if counts else history.count(), inserted, updated, "ok"
+
+    status = []
+    for name, outcome in run_together({name: lambda name=name: export(name) for name in tables or GOLD_TABLES}).items():
+        if isinstance(outcome, Exception):
+            log.error("export of %s failed", name, exc_info=outcome)
+            outcome = None, None, None, "failed"
+        status.append((name, *outcome))
+    return lake.spark.createDataFrame(
         status, "table_name string, rows long, inserted long, updated long, status string"
     )

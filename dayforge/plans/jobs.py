@@ -30,7 +30,8 @@ from dayforge.functions.time import day_parts, day_range
 from dayforge.operators import audit, ingest, merge, metrics, normalize, validate
 from dayforge.operators.common import dense_positions
 from dayforge.plans import bronze, silver
-from dayforge.plans.daily import DayInputs, backfill_gold, catch_up, land_hn_from_manifests, run_day
+from dayforge.plans.catch_up import catch_up
+from dayforge.plans.daily import DayInputs, backfill_gold, land_hn_from_manifests, run_day
 from dayforge.plans.export import export_gold as export_gold_plan
 from dayforge.plans.export import lake_serving_sink
 from dayforge.plans.gold import run_gold_day

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dayforge.functions.time import day_parts
@@ -90,12 +90,16 @@ def normalize_hn_day(lake: Lake, profiles: DataFrame, day: str) -> Normalized:
     landed = read_arrived_day(lake, SOURCE_HN, day)
     posts = first_post_per_id(normalize_hn_posts(landed))
     n_posts = _stage(lake, SOURCE_HN, day, posts)
-    stored = lake.read_users()
-    new = enrich_profiles(unseen_authors(distinct_authors(landed), stored), normalize_hn_users(profiles))
+    authors = checkpointed(distinct_authors(landed))
+    if authors.isEmpty():
+        return Normalized(SOURCE_HN, day, n_posts, 0, lake.read_users().where(F.col("platform") == PLATFORM_HN).count())
+    # Stored users are counted while they are searched for the day's authors.
+    seen = Observation()
+    stored = lake.read_users().observe(seen, F.count_if(F.col("platform") == PLATFORM_HN).alias("users"))
+    new = enrich_profiles(unseen_authors(authors, stored), normalize_hn_users(profiles))
     new = checkpointed(new.select(*USER.fieldNames()))
     n_new = write_counted(new, lambda d: append_partitions(d, lake.users, ["platform"]))
-    n_users = lake.read_users().where(F.col("platform") == PLATFORM_HN).count()
-    return Normalized(SOURCE_HN, day, n_posts, n_new, n_users)
+    return Normalized(SOURCE_HN, day, n_posts, n_new, int(seen.get["users"]) + n_new)
 
 
 def normalize_x_day(lake: Lake, day: str) -> Normalized:
@@ -104,12 +108,16 @@ def normalize_x_day(lake: Lake, day: str) -> Normalized:
     landed = read_arrived_day(lake, SOURCE_X, day)
     posts = first_post_per_id(normalize_x_posts(landed))
     n_posts = _stage(lake, SOURCE_X, day, posts)
-    today = x_users_from_best(best_user_row(extract_x_users(landed)))
-    stored = lake.read_users().where(F.col("platform") == PLATFORM_X)
-    n_users = _rewrite_platform(lake, PLATFORM_X, merge_users_replace(stored, today))
+    n_users = refresh_x_users(lake, x_users_from_best(best_user_row(extract_x_users(landed))))
     return Normalized(SOURCE_X, day, n_posts, 0, n_users)
 
 
+def refresh_x_users(lake: Lake, today: DataFrame) -> int:
+    """Replace X users by today's row of the same name; returns how many X users there are."""
+    stored = lake.read_users().where(F.col("platform") == PLATFORM_X)
+    return _rewrite_platform(lake, PLATFORM_X, merge_users_replace(stored, today))
+
+
 def snapshot_stored_day(lake: Lake, day: str) -> str:
     """Copy partition D of the posts table to the merge snapshot, unless a complete
     snapshot is already there (left by a merge that stopped)."""
@@ -121,7 +129,7 @@ def snapshot_stored_day(lake: Lake, day: str) -> str:
     return snapshot
 
 
-def merge_day_posts(lake: Lake, day: str) -> int | None:
+def merge_day_posts(lake: Lake, day: str, sources: dict[str, DataFrame] | None = None) -> int | None:
     """Merge the day's stored posts with both staged sources; stored rows win, then
     microblog, then forum. Returns the merged row count, or None when no source exists.
 
@@ -129,15 +137,15 @@ def merge_day_posts(lake: Lake, day: str) -> int | None:
     reads the snapshot, so a stop after partition D was partly rewritten loses nothing.
     The partition is replaced as one unit, then the snapshot and the staged posts are
     removed, snapshot first, so a rerun at any point ends with the same table.
+
+    ``sources`` gives each source's posts of the day where they were not staged.
     """
     spark = lake.spark
     parts = _parts(day)
     snapshot = snapshot_stored_day(lake, day)
     stored = spark.read.schema(POST).parquet(snapshot)
-    x_posts = staged_posts(lake, SOURCE_X, day)
-    hn_posts = staged_posts(lake, SOURCE_HN, day)
-    sources = [stored if not stored.isEmpty() else None, x_posts, hn_posts]
-    merged = merge_by_precedence(sources, ["post_id"])
+    given = sources or {source: staged_posts(lake, source, day) for source in (SOURCE_X, SOURCE_HN)}
+    merged = merge_by_precedence([stored if not stored.isEmpty() else None, given[SOURCE_X], given[SOURCE_HN]], ["post_id"])
     if merged is None:
         rows = None
     else:

@@ -5,7 +5,8 @@ import os
 import pytest
 
 from dayforge.operators.audit import audit_days
-from dayforge.plans.daily import DayInputs, RunFailed, backfill_gold, catch_up, run_day
+from dayforge.plans.catch_up import catch_up
+from dayforge.plans.daily import DayInputs, RunFailed, backfill_gold, run_day
 from dayforge.plans.export import lake_serving_sink
 from dayforge.plans.lake import Lake, read_gold
 from dayforge.schemas import STORED_POST
