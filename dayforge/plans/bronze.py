@@ -11,11 +11,12 @@ from pyspark.sql import types as T
 
 from dayforge.functions.time import day_parts
 from dayforge.operators.common import checkpointed, dense_positions
-from dayforge.operators.ingest import filter_day_items, row_chunk_index
+from dayforge.operators.ingest import filter_day_items, row_chunk_index, with_day_parts
 from dayforge.operators.validate import hn_item_reasons, validate_x_tweets
 from dayforge.plans.lake import Lake
 from dayforge.schemas import (
     CHUNK_SIZE,
+    DATE_PARTS,
     LANDED_HN_ROW,
     LANDED_X_ROW,
     MANIFEST,
@@ -173,6 +174,15 @@ def compact_day(lake: Lake, source: str, day: str) -> int:
     return rows
 
 
+def write_landed_days(lake: Lake, source: str, rows: DataFrame, group: list[str]) -> None:
+    """Write the landed rows of many days at once, each day as one dataset in chunk order.
+
+    ``rows`` have their landing ``date``; positions run through each ``group``. Only the days present are replaced."""
+    columns = ["date", *_row_columns(source)]
+    numbered = with_day_parts(dense_positions(rows.select(*columns), CHUNK_ORDER[source], group=group)).drop("date")
+    write_json(numbered, lake.landed(source), DATE_PARTS)
+
+
 def read_landed_day(lake: Lake, source: str, day: str) -> DataFrame:
     """A compacted landed day, read back with its explicit schema; a missing day raises."""
     path = _day_folder(lake.landed(source), day)

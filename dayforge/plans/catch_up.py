@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayforge.functions.time import day_range
-from dayforge.operators.common import checkpointed, current_manifests, dense_positions
+from dayforge.operators.common import checkpointed, current_manifests
 from dayforge.operators.ingest import hn_landing, with_day_parts
 from dayforge.operators.merge import enrich_profiles, unseen_authors
 from dayforge.operators.normalize import (
@@ -22,7 +22,7 @@ from dayforge.operators.normalize import (
 )
 from dayforge.operators.standings import Standings
 from dayforge.operators.validate import validate_hn_items
-from dayforge.plans.bronze import CHUNK_KEY, CHUNK_ORDER, land_x_day, read_arrived_day
+from dayforge.plans.bronze import CHUNK_KEY, land_x_day, read_arrived_day, write_landed_days
 from dayforge.plans.daily import SUMMARY_SCHEMA, DayInputs, RunFailed
 from dayforge.plans.export import Sink, export_gold
 from dayforge.plans.gold import gold_tables, write_gold_tables
@@ -69,9 +69,7 @@ class MissedDays:
         # One or a few landings per day, named so that the scan skips the others.
         landings = [row["manifest_id"] for row in manifests.select("manifest_id").collect()]
         fetched = inputs.items.where(F.col("manifest_id").isin(landings))
-        kept = hn_landing(fetched, inputs.manifests).where(span).select("date", *LANDED_HN_ROW.fieldNames())
-        numbered = with_day_parts(dense_positions(kept, CHUNK_ORDER[SOURCE_HN], group=["date"]))
-        write_json(numbered.drop("date"), lake.landed(SOURCE_HN), DATE_PARTS)
+        write_landed_days(lake, SOURCE_HN, hn_landing(fetched, inputs.manifests).where(span), group=["date"])
         dates = F.broadcast(manifests.select("manifest_id", "date"))
         write_json(fetched.select(*CHUNK_KEY).distinct().join(dates, "manifest_id"), lake.receipts(SOURCE_HN), ["date"])
         flagged = with_day_parts(validate_hn_items(fetched, inputs.manifests).join(dates, "manifest_id")).drop("date")

@@ -24,7 +24,8 @@ from dayforge.plans.gold import gold_tables, write_gold_day
 from dayforge.plans.lake import Lake
 from dayforge.plans.silver import merge_day_posts, normalize_hn_day, normalize_x_day
 from dayforge.schemas import GOLD_TABLES, SOURCE_HN, X_RAW_COLUMNS
-from dayforge.sources.files import empty_partition, overwrite_partitions, read_csv_strings
+from dayforge.sources.csv_records import read_csv_strings
+from dayforge.sources.files import empty_partition, overwrite_partitions
 
 SUMMARY_SCHEMA = "stage string, rows long, status string"
 
@@ -137,13 +138,14 @@ def backfill_gold(lake: Lake, start: str, end: str) -> dict[str, int]:
         "top_hn_posts_by_score": top_posts_by_score(selected, "story"),
         "top_hn_jobs_by_score": top_posts_by_score(selected, "job"),
     }
-    written = {}
-    for name, df in tables.items():
-        rows = df.select(*GOLD_TABLES[name].columns)
-        seen = Observation()
-        counted = rows.observe(seen, F.count(F.lit(1)).alias("rows"), F.collect_set("date").alias("days"))
-        overwrite_partitions(counted, lake.gold(name), ["date"])
-        for day in set(days) - set(seen.get["days"]):
-            empty_partition(lake.spark, rows.schema, lake.gold(name), {"date": day})
-        written[name] = int(seen.get["rows"])
-    return written
+    return {name: write_gold_span(lake, name, rows, days) for name, rows in tables.items()}
+
+
+def write_gold_span(lake: Lake, name: str, rows: DataFrame, days: list[str]) -> int:
+    """Replace the partitions of ``days`` of one reporting table in one write; returns the rows written."""
+    rows, seen = rows.select(*GOLD_TABLES[name].columns), Observation()
+    counted = rows.observe(seen, F.count(F.lit(1)).alias("rows"), F.collect_set("date").alias("days"))
+    overwrite_partitions(counted, lake.gold(name), ["date"])
+    for day in set(days) - set(seen.get["days"]):
+        empty_partition(lake.spark, rows.schema, lake.gold(name), {"date": day})
+    return int(seen.get["rows"])

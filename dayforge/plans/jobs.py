@@ -28,15 +28,16 @@ from dayforge.functions import (
 )
 from dayforge.functions.time import day_parts, day_range
 from dayforge.operators import audit, ingest, merge, metrics, normalize, validate
-from dayforge.operators.common import dense_positions
+from dayforge.operators.common import current_manifests
 from dayforge.plans import bronze, silver
 from dayforge.plans.catch_up import catch_up
-from dayforge.plans.daily import DayInputs, backfill_gold, land_hn_from_manifests, run_day
+from dayforge.plans.daily import DayInputs, backfill_gold, land_hn_from_manifests, run_day, write_gold_span
 from dayforge.plans.export import export_gold as export_gold_plan
 from dayforge.plans.export import lake_serving_sink
 from dayforge.plans.gold import run_gold_day
 from dayforge.plans.lake import Lake, read_gold, seed_lake
 from dayforge.schemas import (
+    DATE_PARTS,
     GOLD_TABLES,
     LANDED_HN_ITEM,
     PLATFORM_HN,
@@ -49,9 +50,10 @@ from dayforge.schemas import (
 )
 from dayforge.session import apply_defaults, new_work_dir
 from dayforge.sources.files import append_partitions as append_partitions_sink
+from dayforge.sources.files import overwrite_partitions, read_json_records
 from dayforge.sources.files import read_dataset as read_dataset_source
-from dayforge.sources.files import read_json_records
 from dayforge.sources.tables import Tables
+from dayforge.streaming import chunks
 
 RUN_DATE = "2024-01-15"
 SPAN_START = "2024-01-01"
@@ -86,11 +88,6 @@ def _x_today(t: Tables) -> DataFrame:
     return normalize.x_users_from_best(normalize.best_user_row(normalize.extract_x_users(t.x_tweets)))
 
 
-def _stored_day(posts: DataFrame, day: str) -> DataFrame:
-    year, month, dd = day_parts(day)
-    return posts.where((F.col("year") == year) & (F.col("month") == month) & (F.col("day") == dd))
-
-
 def _day_inputs(t: Tables) -> DayInputs:
     return DayInputs(t.hn_items, t.ingest_manifests, t.hn_profiles, t.x_tweets, SOURCE_KEY)
 
@@ -128,15 +125,15 @@ def read_json_day(spark: SparkSession, tables_dir: str, run_date: str = RUN_DATE
 
 
 def compact_day_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every ready forum landing's kept rows as one dataset, numbered in (chunk, seq) order."""
+    """Write every ready forum landing's kept rows as one dataset per day, numbered in (chunk, seq) order."""
     t = _tables(spark, tables_dir)
+    lake = _lake(spark, "compact")
     ready = ingest.chunk_completeness(t.ingest_manifests, t.chunk_receipts).where(
         F.col("ready") & (F.col("source") == SOURCE_HN)
     )
     landed = ingest.hn_landing(t.hn_items, t.ingest_manifests).join(ready.select("manifest_id"), "manifest_id", "left_semi")
-    columns = ["manifest_id", "date", *LANDED_HN_ITEM.fieldNames()]
-    numbered = dense_positions(landed.select(*columns), ["chunk_index", "seq"], group=["manifest_id"])
-    return numbered.select("manifest_id", "date", "position", *LANDED_HN_ITEM.fieldNames())
+    bronze.write_landed_days(lake, SOURCE_HN, landed, group=["manifest_id"])
+    return chunks.read_compacted_days(lake).select("manifest_id", "date", "position", *LANDED_HN_ITEM.fieldNames())
 
 
 def day_id_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,12 +171,24 @@ def filter_day_items(spark: SparkSession, tables_dir: str, run_date: str = RUN_D
 
 
 def validate_hn_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the quarantine report of every landing beside its day; return all of them."""
     t = _tables(spark, tables_dir)
-    return validate.validate_hn_items(t.hn_items, t.ingest_manifests)
+    lake = _lake(spark, "quarantine-hn")
+    day = current_manifests(t.ingest_manifests).select("manifest_id", "date")
+    flagged = validate.validate_hn_items(t.hn_items, t.ingest_manifests).join(day, "manifest_id", "left")
+    return _written_quarantine(lake, SOURCE_HN, ingest.with_day_parts(flagged).drop("date")).select("seq", "id", "manifest_id", "reason")
+
 
+def validate_x_tweets(spark: SparkSession, tables_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+    """Write the quarantine report of the export beside its run day, and return it."""
+    flagged = validate.validate_x_tweets(_tables(spark, tables_dir).x_tweets)
+    lake = _lake(spark, "quarantine-x")
+    return _written_quarantine(lake, SOURCE_X, ingest.with_literal_day_parts(flagged, run_date)).select(*flagged.columns)
 
-def validate_x_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validate.validate_x_tweets(_tables(spark, tables_dir).x_tweets)
+
+def _written_quarantine(lake: Lake, source: str, flagged: DataFrame) -> DataFrame:
+    overwrite_partitions(flagged, lake.quarantine(source), DATE_PARTS)
+    return lake.spark.read.schema(flagged.schema).parquet(lake.quarantine(source))
 
 
 # ---------------------------------------------------------------- silver, row level
@@ -240,10 +249,12 @@ def merge_users_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_users(spark: SparkSession, tables_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+    """Add the day's new forum users and replace microblog users in the users table; return the table."""
     t = _tables(spark, tables_dir)
-    authors = merge.distinct_authors(ingest.hn_landing(t.hn_items, t.ingest_manifests, run_date))
-    new_hn = merge.enrich_profiles(merge.unseen_authors(authors, t.silver_users), normalize.normalize_hn_users(t.hn_profiles))
-    return merge.refresh_users(t.silver_users, new_hn, _x_today(t))
+    lake = _lake(spark, "users", t)
+    append_partitions_sink(enrich_profiles(spark, tables_dir, run_date), lake.users, ["platform"])
+    silver.refresh_x_users(lake, _x_today(t))
+    return lake.read_users()
 
 
 def union_sources(spark: SparkSession, tables_dir: str, run_date: str = RUN_DATE) -> DataFrame:
@@ -290,46 +301,30 @@ def merge_day_posts(spark: SparkSession, tables_dir: str, run_date: str = RUN_DA
     return silver.read_day_posts(lake, run_date).select(*STORED_POST.fieldNames())
 
 
-def _merged_day(t: Tables, day: str) -> DataFrame:
-    """merge_day_posts for one day as a plan (no writes)."""
-    stored = _stored_day(t.silver_posts, day).select(*POST_COLUMNS)
-    merged = merge.merge_by_precedence(
-        [stored, _x_posts(t).select(*POST_COLUMNS), _hn_day_posts(t, day).select(*POST_COLUMNS)], ["post_id"]
-    )
-    return ingest.with_literal_day_parts(merged, day)
-
-
 def overwrite_day_partition(spark: SparkSession, tables_dir: str, run_date: str = RUN_DATE) -> DataFrame:
-    """The posts table with partition D replaced by the day's merged posts."""
+    """Replace partition D of the posts table by the day's merged posts; return the table."""
     t = _tables(spark, tables_dir)
-    posts = t.silver_posts.select(*STORED_POST.fieldNames())
-    year, month, dd = day_parts(run_date)
-    others = posts.where(~((F.col("year") == year) & (F.col("month") == month) & (F.col("day") == dd)))
-    return others.unionByName(_merged_day(t, run_date))
+    lake = _lake(spark, "overwrite-day", t)
+    silver.merge_day_posts(lake, run_date, {SOURCE_X: _x_posts(t), SOURCE_HN: _hn_day_posts(t, run_date)})
+    return lake.read_posts().select(*STORED_POST.fieldNames())
 
 
 def backfill_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final posts of every day of the span in one plan, each day merged with precedence
-    stored, then microblog, then forum.
+    """Rebuild the posts of every day of the span and replace its partitions, in one plan; return those days.
 
-    Forum posts of all landings are normalised in one pass and keyed by landing day; the
-    export's posts are deduplicated once and fanned out over the days (the export is
-    landed every day); the union is reduced per (day, post_id) by one aggregation.
+    Each day is merged with precedence stored, then microblog, then forum. The export is landed every day, so
+    its posts belong to all days; they are shuffled once and copied to the days that don't hold them yet.
     """
     t = _tables(spark, tables_dir)
+    lake = _lake(spark, "backfill-posts", t)
     days = day_range(SPAN_START, SPAN_END)
-    stored = t.silver_posts.select(*STORED_POST.fieldNames())
-    stored = stored.withColumn("date", F.concat_ws("-", "year", "month", "day")).where(F.col("date").isin(*days))
+    in_span = F.concat_ws("-", *DATE_PARTS).isin(*days)
+    stored = t.silver_posts.where(in_span).select(F.concat_ws("-", *DATE_PARTS).alias("date"), *POST_COLUMNS)
     landed = ingest.hn_landing(t.hn_items, t.ingest_manifests).where(F.col("date").isin(*days))
     hn = normalize.first_post_per_id(normalize.normalize_hn_posts(landed, keep=("date",)), ("date", "post_id"))
-    x = _x_posts(t).select(*POST_COLUMNS, F.explode(F.array(*[F.lit(d) for d in days])).alias("date"))
-    sources = [
-        stored.select("date", *POST_COLUMNS),
-        x.select("date", *POST_COLUMNS),
-        hn.select("date", *POST_COLUMNS),
-    ]
-    merged = merge.merge_by_precedence(sources, ["date", "post_id"])
-    return ingest.with_day_parts(merged).select(*STORED_POST.fieldNames())
+    merged = merge.merge_days(stored, _x_posts(t).select(*POST_COLUMNS), hn.select("date", *POST_COLUMNS), days)
+    overwrite_partitions(ingest.with_day_parts(merged).select(*STORED_POST.fieldNames()), lake.posts, DATE_PARTS)
+    return lake.read_posts(in_span).select(*STORED_POST.fieldNames())
 
 
 def read_dataset(spark: SparkSession, tables_dir: str, run_date: str = RUN_DATE) -> DataFrame:
@@ -375,7 +370,15 @@ def top_hn_jobs_by_score(spark: SparkSession, tables_dir: str, run_date: str = R
 
 
 def backfill_content_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return metrics.backfill_content_counts(_tables(spark, tables_dir).silver_posts, SPAN_START, SPAN_END)
+    """Replace the content counts of every day of the span; return them."""
+    counts = metrics.backfill_content_counts(_tables(spark, tables_dir).silver_posts, SPAN_START, SPAN_END)
+    return _written_span(spark, "daily_content_counts", counts)
+
+
+def _written_span(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    lake = _lake(spark, "backfill-gold")
+    write_gold_span(lake, name, rows, day_range(SPAN_START, SPAN_END))
+    return read_gold(lake, name).select(*rows.columns)
 
 
 def top_hn_posts_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -389,7 +392,9 @@ def top_hn_jobs_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_users_metric_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return metrics.daily_users_metric_range(_tables(spark, tables_dir).silver_users, SPAN_START, SPAN_END)
+    """Replace the user metrics of every day of the span; return them."""
+    metric = metrics.daily_users_metric_range(_tables(spark, tables_dir).silver_users, SPAN_START, SPAN_END)
+    return _written_span(spark, "daily_users_metric", metric)
 
 
 def gold_counts_day(spark: SparkSession, tables_dir: str, run_date: str = RUN_DATE) -> DataFrame:
@@ -466,11 +471,12 @@ def gold_rankings_day(spark: SparkSession, tables_dir: str, run_date: str = RUN_
 
 
 def upsert_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Recomputed daily counts upserted into the served counts by (date, post_type)."""
+    """Upsert recomputed daily counts into the served counts by (date, post_type), as one new version of the table."""
     t = _tables(spark, tables_dir)
+    lake = seed_lake(_lake(spark, "upsert"), serving={"daily_content_counts": t.served_counts})
     source = metrics.backfill_content_counts(t.silver_posts, SPAN_START, SPAN_END)
-    target = t.served_counts.select("date", "post_type", "count", "dq_score")
-    return merge.upsert_by_key(target, source, ["date", "post_type"])
+    lake_serving_sink(lake)("daily_content_counts", source)
+    return lake.read_serving("daily_content_counts").select("date", "post_type", "count", "dq_score")
 
 
 def export_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
-"""File sources and sinks: CSV exports, landed JSON, partitioned Parquet tables."""
+"""File sources and sinks: landed JSON, partitioned Parquet tables."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,41 +28,6 @@ def remove_path(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def read_csv_strings(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read a headed, double-quoted CSV export with every column a string.
-
-    Embedded newlines and doubled quotes are kept; an empty or missing field reads as ''
-    (never null); replacement characters left by invalid UTF-8 bytes are removed. A missing
-    file raises. ``position`` is the 0-based record index, running on across files in name
-    order. A multi-line CSV file cannot be split, so each file is read whole by one task;
-    split a large export into several files to read it in parallel.
-    """
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    raw = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("multiLine", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "PERMISSIVE")
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
-    cleaned = [F.regexp_replace(F.coalesce(F.col(c), F.lit("")), "\ufffd", "").alias(c) for c in columns]
-    indexed = raw.select(F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_row"), *cleaned)
-    # A file is read whole by one task, so its rows carry consecutive ids from its first
-    # row on. Files are numbered in name order, so an export split into many files (read
-    # in parallel) still gets one gap-free position sequence.
-    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    files = indexed.groupBy("_file").agg(F.min("_row").alias("_start"), F.count(F.lit(1)).alias("_n"))
-    files = files.select("_file", "_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    numbered = indexed.join(files, "_file")
-    position = F.col("_before") + F.col("_row") - F.col("_start")
-    return numbered.select(position.alias("position"), *columns)
-
-
 def read_json_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read landed JSON records with an explicit schema: a JSON array per file or one
     record per line (both forms), a missing key reads as null. A missing path raises."""

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import random
 
 import pytest
 
@@ -131,7 +132,7 @@ def test_csv_reader_keeps_awkward_records(spark, tmp_path):
     )
     path = tmp_path / "export.csv"
     path.write_bytes(body)
-    from dayforge.sources.files import read_csv_strings
+    from dayforge.sources.csv_records import read_csv_strings
 
     rows = [tuple(r) for r in read_csv_strings(spark, str(path), ["user_name", "date", "text", "is_retweet"]).orderBy("position").collect()]
     assert rows == [
@@ -192,7 +193,7 @@ def test_validate_x_tweets_reasons(spark):
 
 
 def test_csv_positions_run_across_files(spark, tmp_path):
-    from dayforge.sources.files import read_csv_strings
+    from dayforge.sources.csv_records import read_csv_strings
 
     # Made-up export split into three files.
     folder = tmp_path / "split"
@@ -203,3 +204,70 @@ def test_csv_positions_run_across_files(spark, tmp_path):
         (folder / f"part-{part}.csv").write_text("\n".join(lines) + "\n")
     got = [(r["position"], r["user_name"]) for r in read_csv_strings(spark, str(folder), ["user_name", "text"]).orderBy("position").collect()]
     assert got == [(0, "u0"), (1, "u1"), (2, "u2"), (3, "u3"), (4, "u4")]
+
+
+def test_csv_file_is_cut_between_records_only(spark, tmp_path):
+    """Made-up export whose quoted newlines fall on the edges of many small blocks."""
+    from dayforge.sources.csv_records import read_csv_strings
+
+    draw = random.Random(2)
+    pieces = ["a", "\n", '"', ",", "é", " ", "\n\n", "", "word"]
+    rows = [("".join(draw.choices(pieces, k=draw.choice([0, 3, 20, 200]))), str(i)) for i in range(300)]
+    quoted = lambda field: '"' + field.replace('"', '""') + '"'
+    path = tmp_path / "export.csv"
+    path.write_text("text,number\n" + "".join(f"{quoted(t)},{n}\n" for t, n in rows), encoding="utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("100", "700", "128m"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            found = read_csv_strings(spark, str(path), ["text", "number"])
+            assert sorted(map(tuple, found.collect())) == [(i, *row) for i, row in enumerate(rows)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_many_days_merge_like_single_days(spark):
+    draw = random.Random(6)
+    days = ["2024-01-01", "2024-01-02", "2024-01-03"]
+    schema = "post_id string, content_text string, score long"
+    every_day = [(str(i), "x", None) for i in range(0, 20, 2)]
+    stored = [(d, str(i), f"s{d}", 1) for d in days for i in range(20) if draw.random() < 0.4]
+    dated = [(d, str(i), f"h{d}", 2) for d in days for i in range(25) if draw.random() < 0.4]
+    found = merge.merge_days(
+        spark.createDataFrame(stored, "date string, " + schema), spark.createDataFrame(every_day, schema), spark.createDataFrame(dated, "date string, " + schema), days)
+    expected = {}
+    for rows in (dated, [(d, *p) for d in days for p in every_day], stored):
+        expected.update({(d, i): (text, score) for d, i, text, score in rows})
+    assert {(r.date, r.post_id): (r.content_text, r.score) for r in found.collect()} == expected and found.count() == len(expected)
+
+
+def test_standings_follow_changes(spark):
+    """Inserted, replaced and removed users change totals and top lists as a full computation would."""
+    from dayforge.operators import metrics
+    from dayforge.operators.standings import Standings, metric_from_totals
+    from dayforge.schemas import USER
+
+    draw = random.Random(7)
+
+    def user(i, platform):
+        value = draw.choice([None, draw.randrange(40), draw.randrange(10_000)])
+        x = platform == "X"
+        created = draw.choice([None, "2024-01-15T00:00:00Z", "2023-05-01T00:00:00Z"])
+        return f"id{i}", f"u{i}", platform, None if x else value, draw.choice([True, None]) if x else None, created, value if x else None
+
+    users = {(p, i): user(i, p) for p in ("X", "HackerNews") for i in range(230)}
+    table = lambda rows: spark.createDataFrame(list(rows), USER)
+    standings = Standings.of(table(users.values()))
+    for turn in range(4):
+        gone = {key: users[key] for key in draw.sample(sorted(users), 40)}
+        come = {key: user(key[1], key[0]) for key in [*draw.sample(sorted(gone), 30), ("X", 1000 + turn), ("HackerNews", 1000 + turn)]}
+        users = {key: row for key, row in users.items() if key not in gone} | come
+        everybody = table(users.values())
+        standings = standings.changed(table(come.values()), table(gone.values())) or Standings.of(everybody)
+        rows = lambda df: sorted(map(str, df.collect()))
+        leading = standings.leading_users()
+        assert rows(metric_from_totals(standings.totals, "2024-01-15", "2024-01-15")) == rows(metrics.daily_users_metric(everybody, "2024-01-15"))
+        assert rows(metrics.top_x_users_by_followers(leading, "2024-01-15")) == rows(metrics.top_x_users_by_followers(everybody, "2024-01-15"))
+        assert rows(metrics.top_hn_users_by_karma(leading, "2024-01-15")) == rows(metrics.top_hn_users_by_karma(everybody, "2024-01-15"))
+    losing = table([users[key] for key in users if key[0] == "X"])
+    assert standings.changed(table([]), losing) is None

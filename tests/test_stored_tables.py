@@ -9,7 +9,7 @@ from dayforge.plans.catch_up import catch_up
 from dayforge.plans.daily import DayInputs, RunFailed, backfill_gold, run_day
 from dayforge.plans.export import lake_serving_sink
 from dayforge.plans.lake import Lake, read_gold
-from dayforge.schemas import STORED_POST
+from dayforge.schemas import GOLD_TABLES, STORED_POST
 from tests import fixtures as fx
 
 
@@ -97,6 +97,24 @@ def test_catch_up_goes_on_where_it_stopped(spark, tmp_path):
     assert catch_up(lake, inputs, fx.DAY, "2024-01-16", stopping) == []
 
 
+def test_catch_up_equals_single_days(spark, tmp_path):
+    """The same tables as when each day runs by itself, the export landed every day."""
+    days = [fx.DAY, "2024-01-16"]
+    landings = spark.createDataFrame(
+        [(n, "hackernews", day, 1, 1, 9, None, fx.FETCHED) for n, day in ((1, days[0]), (3, days[1]))], fx.MANIFEST_SCHEMA)
+    items = fx.items(spark).unionByName(fx.items(spark, manifest_id=3))
+    inputs = DayInputs(items, landings, fx.profiles(spark), fx.tweets(spark))
+    stored = spark.createDataFrame([stored_post("1", days[0]), stored_post("77", days[1])], STORED_POST)
+    single, together = (Lake(spark, str(tmp_path / name), stored_posts=stored, stored_users=fx.stored_users(spark)) for name in ("single", "together"))
+    for day in days:
+        run_day(single, inputs, day)
+    assert catch_up(together, inputs, *days) == days
+    rows = lambda df: sorted(map(str, df.select(*sorted(df.columns)).collect()))
+    assert rows(single.read_posts()) == rows(together.read_posts()) and rows(single.read_users()) == rows(together.read_users())
+    for name in GOLD_TABLES:
+        assert rows(read_gold(single, name)) == rows(read_gold(together, name)), name
+
+
 def test_serving_table_survives_a_stopped_write(spark, tmp_path):
     lake = Lake(spark, str(tmp_path))
     assert lake.read_serving("daily_content_counts") is None
