@@ -2,29 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import hashlib
 import re
 from decimal import Decimal, InvalidOperation
 from fractions import Fraction
 
 
-def classify_hn_type(item_type, title):
-    if item_type == "story" and (title or "").strip().lower().startswith("ask hn:"):
-        return "ask"
-    return item_type if item_type is not None else "unknown"
-
-
-def parse_datetime(value):
-    if not value:
-        return None
-    try:
-        parsed = dt.datetime.strptime(value.strip(), "%Y-%m-%d %H:%M:%S")
-    except ValueError:
-        return None
-    return f"{parsed.year:04d}-{parsed.month:02d}-{parsed.day:02d}T{parsed.hour:02d}:{parsed.minute:02d}:{parsed.second:02d}Z"
-
-
 _DECIMAL = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
 
@@ -52,11 +34,6 @@ def classify_retweet(value):
     return "retweet" if value == "True" else "tweet"
 
 
-def content_hash_id(user_name, date, text):
-    raw = f"{user_name or ''}|{date or ''}|{text or ''}"
-    return hashlib.sha256(raw.encode("utf-8")).hexdigest()
-
-
 def dq_score(cells, columns, rows):
     if rows == 0:
         return 100.0

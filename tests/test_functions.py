@@ -1,10 +1,16 @@
 """Column functions checked row by row against plain-Python statements of the same rules,
 over whole tables and over hand-made awkward values."""
 
+from collections import Counter
+
+import duckdb
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from dayforge import functions as fn
+from dayforge.plans import jobs
+from dayforge.plans.sql import oracle_queries
 from tests import row_rules as ref
 
 
@@ -44,38 +50,80 @@ def test_content_is_the_body_or_else_the_raw_title(spark):
     assert [r.got for r in got] == [r.expected for r in got]
 
 
-def test_post_types_on_table(spark, sf001):
-    items = spark.read.parquet(f"{sf001}/hn_items.parquet")
-    _, wrong = _pairs(items, fn.classify_hn_type(F.col("type"), F.col("title")), ref.classify_hn_type, "type", "title")
-    assert wrong == []
+def _matches_sql(spark, folder, name, table):
+    """A job and the SQL kept for it agree over the whole table."""
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
+    found = [tuple(r) for r in getattr(jobs, name)(spark, folder).collect()]
+    return len(found) > 1000 and Counter(found) == Counter(con.execute(oracle_queries()[name]).fetchall())
 
 
-def test_classify_hn_type_odd_titles(spark):
-    rows = [("story", " ASK HN: x"), ("story", "Ask HN - x"), ("story", "Ask HN x"), ("story", "Show HN: x"),
-            ("story", None), (None, "Ask HN: x"), ("job", "Ask HN: x"), ("story", " ask hn: ")]
-    df = spark.createDataFrame(rows, "type string, title string")
-    _, wrong = _pairs(df, fn.classify_hn_type(F.col("type"), F.col("title")), ref.classify_hn_type, "type", "title")
-    assert wrong == []
+def test_post_types_and_hash_ids_on_table(spark, sf001):
+    assert _matches_sql(spark, sf001, "classify_hn_type", "hn_items")
+    assert _matches_sql(spark, sf001, "content_hash_id", "x_tweets")
 
 
-ODD_DATES = [
-    None, "", "bad", "N/A", "2024-13-40 25:61:61", "2024/01/05 10:00:00", "2024-01-05T10:00:00Z",
-    "2020-7-5 1:2:3", "  2020-07-25  12:27:21 ", "2024-02-30 00:00:00", "2024-02-29 23:59:59",
-    "2023-02-29 00:00:00", "2024-01- 5 10:00:00", "2024-01-05 24:00:00", "2024-01-05 10:00:60",
-    "2024-01-05 10:00:61", "0000-01-01 00:00:00", "0999-12-31 23:59:59", "2024-01-05\t\t10:00:00",
-    "2024-01-05 10:00:00 extra", "2024-01-05 10:00", "٢٠٢٤-01-05 1٣:00:00",
-    "2024-01-05 10:00:0٥", "2024-1-1 0:0:0", "2024-01-05 10:5:7",
-]
+def test_post_types(spark):
+    cases = [("story", " ASK HN: x", "ask"), ("story", "Ask HN - x", "story"), ("story", "Ask HN x", "story"), ("story", "Show HN: x", "story"),
+             ("story", None, "story"), (None, "Ask HN: x", "unknown"), ("job", "Ask HN: x", "job"), ("story", "\u00a0ask hn: ", "ask")]
+    df = spark.createDataFrame(cases, "type string, title string, expected string")
+    got = df.select("type", "title", fn.classify_hn_type(F.col("type"), F.col("title"))).collect()
+    assert [tuple(r) for r in got] == cases
+
+
+def test_hash_ids(spark):
+    """Digests of author|date|text; the posts are made up."""
+    cases = [
+        ("eve", "2020-07-25 12:27:21", "hi", "f149edbb35f4c4fac57cebb77cf052badd9a0a0f455ce336970a59b80569cf87"),
+        ("", "2020-07-25 00:00:00", "z", "13165a2b092f47c96104c2e5c3c7eba037dd5daf176550a2a5722bdc75a0ebd7"),
+        (None, None, None, "565d240f5343e625ae579a4d45a770f1f02c6368b5ed4d06da4fbe6f47c28866"),
+        ("é|x", "", "a\nb", "fc0f8c57918867f4bfa797993fc13c76c35b0af7ea2983895c1b6066078d527c"),
+    ]
+    df = spark.createDataFrame(cases, "user_name string, date string, text string, expected string")
+    assert all(r.got == r.expected for r in df.select("expected", fn.content_hash_id(*map(F.col, ("user_name", "date", "text"))).alias("got")).collect())
+
 
+DATES = {
+    None: None,
+    '': None,
+    'bad': None,
+    'N/A': None,
+    '2024-13-40 25:61:61': None,
+    '2024/01/05 10:00:00': None,
+    '2024-01-05T10:00:00Z': None,
+    '2020-7-5 1:2:3': '2020-07-05T01:02:03Z',
+    '  2020-07-25  12:27:21 ': '2020-07-25T12:27:21Z',
+    '2024-02-30 00:00:00': None,
+    '2024-02-29 23:59:59': '2024-02-29T23:59:59Z',
+    '2023-02-29 00:00:00': None,
+    '2024-01- 5 10:00:00': '2024-01-05T10:00:00Z',
+    '2024-01-05 24:00:00': None,
+    '2024-01-05 10:00:60': None,
+    '2024-01-05 10:00:61': None,
+    '0000-01-01 00:00:00': None,
+    '0999-12-31 23:59:59': '0999-12-31T23:59:59Z',
+    '2024-01-05\t\t10:00:00': '2024-01-05T10:00:00Z',
+    '2024-01-05 10:00:00 extra': None,
+    '2024-01-05 10:00': None,
+    '٢٠٢٤-01-05 1٣:00:00': '2024-01-05T13:00:00Z',
+    '2024-01-05 10:00:0٥': '2024-01-05T10:00:05Z',
+    '2024-1-1 0:0:0': '2024-01-01T00:00:00Z',
+    '2024-01-05 10:5:7': '2024-01-05T10:05:07Z',
+}
+
+
+def test_dates(spark):
+    df = spark.createDataFrame([(d,) for d in DATES], "date string")
+    assert {r.date: r.got for r in df.select("date", fn.parse_datetime(F.col("date")).alias("got")).collect()} == DATES
 
-def test_parse_datetime_on_table_and_odd_values(spark, sf001):
+
+def test_dates_on_table(spark, sf001):
     tweets = spark.read.parquet(f"{sf001}/x_tweets.parquet")
-    for col in ("date", "user_created"):
-        n, wrong = _pairs(tweets, fn.parse_datetime(F.col(col)), ref.parse_datetime, col)
-        assert n > 1000 and wrong == []
-    df = spark.createDataFrame([(d,) for d in ODD_DATES], "date string")
-    _, wrong = _pairs(df, fn.parse_datetime(F.col("date")), ref.parse_datetime, "date")
-    assert wrong == []
+    for column in ("date", "user_created"):
+        found = tweets.select(column, fn.parse_datetime(F.col(column)).alias("got")).toPandas()
+        times = pd.to_datetime(found[column].str.split().str.join(" "), format="%Y-%m-%d %H:%M:%S", errors="coerce")
+        expected = times.dt.strftime("%Y-%m-%dT%H:%M:%SZ")
+        assert len(found) > 1000 and found["got"].fillna("").equals(expected.fillna("").astype(found["got"].dtype))
 
 
 ODD_COUNTS = [
@@ -95,21 +143,12 @@ def test_parse_count_on_table_and_odd_values(spark, sf001):
     assert wrong == []
 
 
-def test_flag_retweet_hash_on_table(spark, sf001):
+def test_flag_and_retweet_on_table(spark, sf001):
     tweets = spark.read.parquet(f"{sf001}/x_tweets.parquet")
     _, wrong = _pairs(tweets, fn.parse_flag(F.col("user_verified")), ref.parse_flag, "user_verified")
     assert wrong == []
     _, wrong = _pairs(tweets, fn.classify_retweet(F.col("is_retweet")), ref.classify_retweet, "is_retweet")
     assert wrong == []
-    _, wrong = _pairs(
-        tweets,
-        fn.content_hash_id(F.col("user_name"), F.col("date"), F.col("text")),
-        ref.content_hash_id,
-        "user_name",
-        "date",
-        "text",
-    )
-    assert wrong == []
 
 
 def test_flag_odd_values(spark):

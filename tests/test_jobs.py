@@ -23,8 +23,10 @@ def rows(df, cols=None):
 def t(spark, sf001):
     names = ["hn_items", "hn_profiles", "x_tweets", "silver_users", "silver_posts", "ingest_manifests"]
     tables = {n: pd.read_parquet(f"{sf001}/{n}.parquet") for n in names}
-    contents = {r.seq: r.content_text for r in jobs.pick_content_text(spark, sf001).collect()}
-    return tables | {"contents": contents}
+    # Columns with tests of their own, by seq.
+    columns = {"contents": jobs.pick_content_text, "types": jobs.classify_hn_type, "ids": jobs.content_hash_id}
+    values = {name: {r.seq: r[-1] for r in job(spark, sf001).collect()} for name, job in columns.items()}
+    return tables | values | {"dates": {r.seq: r for r in jobs.parse_datetime(spark, sf001).collect()}}
 
 
 def _none(v):
@@ -54,7 +56,7 @@ def _hn_posts(t):
             r["by"],
             t["contents"][r["seq"]],
             f"{pd.Timestamp(int(r['time']), unit='s').isoformat()}Z",
-            ref.classify_hn_type(r["type"], r["title"]),
+            t["types"][r["seq"]],
             None if r["score"] is None else int(r["score"]),
         )
     return sorted(first.values(), key=lambda x: tuple("" if v is None else str(v) for v in x))
@@ -63,10 +65,10 @@ def _hn_posts(t):
 def _x_posts(t):
     first = {}
     for r in sorted(_records(t["x_tweets"]), key=lambda r: r["seq"]):
-        created = ref.parse_datetime(r["date"])
+        created = t["dates"][r["seq"]].created_at
         if created is None:
             continue
-        post_id = ref.content_hash_id(r["user_name"], r["date"], r["text"])
+        post_id = t["ids"][r["seq"]]
         if post_id not in first:
             first[post_id] = (post_id, r["user_name"], r["text"] or None, created,
                               ref.classify_retweet(r["is_retweet"]), None)
@@ -94,7 +96,7 @@ def test_best_user_row_and_replace(spark, sf001, t):
             continue
         followers = ref.parse_count(r["user_followers"])
         rank = -1 if followers in (None, 0) else followers
-        cand = (r["user_name"], r["seq"], ref.parse_flag(r["user_verified"]), ref.parse_datetime(r["user_created"]), followers)
+        cand = (r["user_name"], r["seq"], ref.parse_flag(r["user_verified"]), t["dates"][r["seq"]].user_created_at, followers)
         if r["user_name"] not in best or rank > best[r["user_name"]][0]:
             best[r["user_name"]] = (rank, cand)
     expected = sorted((c for _, c in best.values()), key=_key)
