@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dayforge.llm.frames import measured
 from dayforge.llm.words import WordHashes, mixed, run_hashes
-from dayforge.operators.common import checkpointed
+from dayforge.session import new_work_dir
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>\"'][^\s>]*)?)*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
@@ -241,10 +241,6 @@ def main_text(pages: DataFrame, run: int = 8, least_pages: int = 3) -> DataFrame
     def parsed(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([page_blocks(t) for t in texts], columns=["text", "blocks", "is_open"])
 
-    @F.pandas_udf("text string, is_open boolean")
-    def read(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([page_blocks(t)[::2] for t in texts], columns=["text", "is_open"])
-
     def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
         for batch in batches:
@@ -262,18 +258,16 @@ def main_text(pages: DataFrame, run: int = 8, least_pages: int = 3) -> DataFrame
         array = HostSuffixes(run, WordHashes())
         return pd.Series([_without(own, array, run, set() if gone is None else set(gone)) for own, gone in zip(blocks, repeated)], dtype=object)
 
-    known_parts = checkpointed(
-        pages.select("page_id", "url", host.alias("host"), parsed("html").alias("p"))
-        .select("page_id", "url", "host", "p.blocks", "p.is_open", F.xxhash64("p.text", "p.blocks").alias("page"))
-        .where("size(blocks) > 0")
-        .withColumn("row", F.monotonically_increasing_id())
-    )
-    marked = pages.select("page_id", "url", read("html").alias("p")).where("not p.is_open").select("page_id", "url", "p.text")
+    path = f"{new_work_dir(pages.sparkSession, 'pages')}/parts"
+    parts = pages.select("page_id", "url", host.alias("host"), parsed("html").alias("p")).select("page_id", "url", "host", "p.*")
+    parts.select("*", F.xxhash64("text", "blocks").alias("page"), F.monotonically_increasing_id().alias("row")).write.parquet(path)
+    known_parts = pages.sparkSession.read.parquet(path)
+    marked = known_parts.where("not is_open").select("page_id", "url", "text")
     unmarked = known_parts.where("is_open")
     if unmarked.isEmpty():
         return marked
     hosts = measured(unmarked.select("host").distinct())
-    evidence = known_parts.join(hosts, "host", "left_semi").select("host", "page", "blocks")
+    evidence = known_parts.where("size(blocks) > 0").join(hosts, "host", "left_semi").select("host", "page", "blocks")
     counted = evidence.mapInPandas(suffixes, "prefix long, page long, host string").distinct().groupBy("host", "prefix").agg(F.count(F.lit(1)).alias("n"))
     boilerplate = counted.where(F.col("n") >= least_pages).select("host", "prefix")
     gone = (
