@@ -29,18 +29,21 @@ def remove_path(spark: SparkSession, path: str) -> None:
 
 
 def read_json_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read landed JSON records with an explicit schema: a JSON array per file or one
-    record per line (both forms), a missing key reads as null. A missing path raises."""
+    """Read landed JSON records with an explicit schema: one record per line, or a JSON array per file.
+
+    A missing key reads as null, and a missing path raises. Files of lines are split over tasks. A file that
+    holds an array is parsed as a stream by one task; no file is ever held as one value."""
     if not path_exists(spark, path):
         raise FileNotFoundError(path)
-    text = spark.read.text(path, wholetext=True)
-    body = F.trim(F.col("value"))
-    as_array = F.from_json(body, T.ArrayType(schema))
-    lines = F.filter(F.split(body, r"\r?\n"), lambda s: F.trim(s) != "")
-    records = F.when(body.startswith("["), as_array).otherwise(
-        F.transform(lines, lambda s: F.from_json(s, schema))
-    )
-    return text.select(F.explode(records).alias("r")).select("r.*")
+    # Pieces between braces are short in both forms; the first one of a file tells which it has.
+    pieces = spark.read.text(path, lineSep="{").select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("row"), "value")
+    opening = pieces.where("start = 0").groupBy("file").agg(F.min_by("value", "row").alias("opening"))
+    forms = opening.select("file", F.ltrim("opening").startswith("[").alias("array")).collect()
+    lines, arrays = ([row["file"] for row in forms if row["array"] == form] for form in (False, True))
+    found = spark.createDataFrame([], schema)
+    if lines:
+        found = spark.read.schema(schema).json(lines)
+    return found.unionByName(spark.read.schema(schema).option("multiLine", True).json(arrays)) if arrays else found
 
 
 def write_json(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:

@@ -34,9 +34,9 @@ def fetch_items(id_blocks: DataFrame, fetch: Fetcher, concurrency: int = 16, tas
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(max_workers=concurrency) as pool:
-            for batch in batches:
-                ids = [i for lo, hi in zip(batch["first_id"], batch["last_id"]) for i in range(int(lo), int(hi) + 1)]
-                found = [r for r in pool.map(fetch_one, ids) if r is not None]
+            # One block at a time, so that memory holds no more than its items.
+            for first, last in (block for batch in batches for block in zip(batch["first_id"], batch["last_id"])):
+                found = [r for r in pool.map(fetch_one, range(int(first), int(last) + 1)) if r is not None]
                 out = pd.DataFrame(found, columns=names)
                 for n in ("id", "time", "score"):
                     out[n] = pd.array(out[n], dtype="Int64")
@@ -49,8 +49,7 @@ def fetch_items(id_blocks: DataFrame, fetch: Fetcher, concurrency: int = 16, tas
 
 
 def items_from_responses(ranges: DataFrame, responses: DataFrame) -> DataFrame:
-    """Replay a fetch from stored responses: the response row of every id inside an
-    inclusive range (``start_id``..``max_id``), as a range join on the id."""
-    bounds = ranges.select("start_id", "max_id")
-    hit = responses.join(bounds, (F.col("id") >= F.col("start_id")) & (F.col("id") <= F.col("max_id")), "left_semi")
-    return hit.select(*[f.name for f in HN_ITEM_FIELDS])
+    """Replay a fetch from stored responses: those of a landing (``manifest_id``) whose id lies in its
+    inclusive range (``start_id``..``max_id``)."""
+    hit = responses.join(ranges.select("manifest_id", "start_id", "max_id"), "manifest_id")
+    return hit.where(F.col("id").between(F.col("start_id"), F.col("max_id"))).select(*[f.name for f in HN_ITEM_FIELDS])

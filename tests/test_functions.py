@@ -2,6 +2,8 @@
 over whole tables and over hand-made awkward values."""
 
 from collections import Counter
+from html import unescape
+from html.entities import html5
 
 import duckdb
 import pandas as pd
@@ -9,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dayforge import functions as fn
+from dayforge.functions.text import html_unescape
 from dayforge.plans import jobs
 from dayforge.plans.sql import oracle_queries
 from tests import row_rules as ref
@@ -43,6 +46,18 @@ def test_clean_html(spark):
     assert {r.text: r.clean for r in df.select("text", fn.clean_html(F.col("text")).alias("clean")).collect()} == BODIES
 
 
+def test_references_decode_like_the_standard_library(spark, sf001):
+    """Every named reference with and without its semicolon, every kind of number, and whole bodies."""
+    numbers = [*range(0, 300), 0xD7FF, 0xD800, 0xDFFF, 0xE000, 0xFDCF, 0xFDD0, 0xFDEF, 0xFDF0, 0xFFFD, 0xFFFE, 0xFFFF, 0x10000, 0x1FFFE, 0x10FFFD, 0x10FFFF, 0x110000, 10**7, 10**30]
+    texts = [f"a&{name}b" for name in html5] + [f"&{name.rstrip(';')} &{name.rstrip(';')}x;" for name in html5]
+    texts += [form.format(n) for n in numbers for form in ("&#{}; ", "&#{}x", "&#x{:x};", "&#X{:X}", "&#000{};")]
+    texts += ["", "&", "&&amp;&", "&;", "&#;", "&#x;", "&#xg;", "&amp;lt;", "&ampamp;", "&notit; &notin;", "&é;", "& amp;", "&unknown; &" + "q" * 40 + ";", "𝄞&lt;𝄞&"]
+    texts += [r.text for r in spark.read.parquet(f"{sf001}/hn_items.parquet").where("text is not null").select("text").distinct().collect()]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    wrong = [(r.text, r.got) for r in df.select("text", html_unescape(F.col("text")).alias("got")).collect() if r.got != unescape(r.text)]
+    assert wrong == []
+
+
 def test_content_is_the_body_or_else_the_raw_title(spark):
     cases = [("<b>x</b>", "T", "x"), ("<p> </p>", "T", None), ("", " A &amp; B ", " A &amp; B "), (None, "T", "T"), (None, "", None), (None, None, None)]
     df = spark.createDataFrame(cases, "text string, title string, expected string")

@@ -38,12 +38,13 @@ def test_rankings_plan_as_top_k(spark, sf001):
     assert "WindowGroupLimit" in plan(per_day)
 
 
-def test_python_only_for_html(spark, sf001):
+def test_row_rules_need_no_python(spark, sf001):
     items = spark.read.parquet(f"{sf001}/hn_items.parquet")
     tweets = spark.read.parquet(f"{sf001}/x_tweets.parquet")
     posts = spark.read.parquet(f"{sf001}/silver_posts.parquet")
     users = spark.read.parquet(f"{sf001}/silver_users.parquet")
     python_free = [
+        normalize.normalize_hn_posts(items),
         normalize.normalize_x_posts(tweets),
         normalize.best_user_row(normalize.extract_x_users(tweets)),
         metrics.daily_content_counts(posts, "2024-01-15"),
@@ -53,7 +54,6 @@ def test_python_only_for_html(spark, sf001):
     for df in python_free:
         text = plan(df)
         assert "EvalPython" not in text and "PythonUDF" not in text
-    assert "ArrowEvalPython" in plan(normalize.normalize_hn_posts(items))
 
 
 def test_stored_day_read_prunes_partitions(spark, sf001, tmp_path):
