@@ -30,8 +30,8 @@ def select_day_hn_posts(posts: DataFrame, day: str) -> DataFrame:
     return select_span_hn_posts(posts, day, day)
 
 
-def select_span_hn_posts(posts: DataFrame, start: str, end: str) -> DataFrame:
-    """Stored forum posts created on any day of [start, end], with ``date_only``.
+def select_span_hn_posts(posts: DataFrame, start: str, end: str, keep: tuple = ()) -> DataFrame:
+    """Stored forum posts created on any day of [start, end], with ``date_only`` and any ``keep`` columns.
 
     The text range on ``created_at`` is pushed into the file scan; the exact day test
     follows it. No deduplication: a post stored in two partitions counts twice.
@@ -45,7 +45,7 @@ def select_span_hn_posts(posts: DataFrame, start: str, end: str) -> DataFrame:
             & F.col("post_type").isin(*HN_POST_TYPES)
         )
         .where(date_only.isin(*days))
-        .select(*POST_COLUMNS, *DATE_PARTS, date_only.alias("date_only"))
+        .select(*POST_COLUMNS, *DATE_PARTS, date_only.alias("date_only"), *keep)
     )
 
 
@@ -140,22 +140,24 @@ def top_hn_users_by_karma(users: DataFrame, day: str, n: int = RANKING_SIZE) ->
 POST_RANK_COLUMNS = ["post_id", "content_text", "score", "rank_position"]
 
 
-def top_posts_by_score(selected: DataFrame, post_type: str, n: int = RANKING_SIZE) -> DataFrame:
-    """Per day, the ``n`` highest-scored posts of one type (ties by post_id), each day scored.
+def top_posts_by_score(
+    selected: DataFrame, post_type: str, n: int = RANKING_SIZE, ties: Sequence[str] = (), keep: Sequence[str] = ()
+) -> DataFrame:
+    """Per day, the ``n`` highest-scored posts of one type (ties by post_id, then ``ties``), each day scored.
 
     Works for one day or a span: the per-day limit plans as a window group limit that
     trims every day to ``n`` rows before and after the shuffle, so a busy day never
     reaches one task whole.
     """
     candidates = selected.where((F.col("post_type") == post_type) & F.col("score").isNotNull()).select(
-        F.col("date_only").alias("date"), "post_id", "content_text", "score"
+        F.col("date_only").alias("date"), "post_id", "content_text", "score", *ties, *keep
     )
-    by_day = Window.partitionBy("date").orderBy(F.desc("score"), F.asc("post_id"))
+    by_day = Window.partitionBy("date").orderBy(F.desc("score"), F.asc("post_id"), *ties)
     ranked = candidates.withColumn("rank_position", F.row_number().over(by_day).cast("int")).where(
         F.col("rank_position") <= n
     )
     scored = ranked.withColumn("dq_score", _score_over(ranked, POST_RANK_COLUMNS, ["date"]))
-    return scored.select("post_id", "content_text", "score", "rank_position", "dq_score", "date")
+    return scored.select("post_id", "content_text", "score", "rank_position", "dq_score", "date", *keep)
 
 
 def top_hn_posts_by_score(posts: DataFrame, day: str, n: int = RANKING_SIZE) -> DataFrame:

@@ -61,9 +61,10 @@ def normalize_x_posts(tweets: DataFrame) -> DataFrame:
     return parsed.where(F.col("created_at").isNotNull())
 
 
-def extract_x_users(tweets: DataFrame) -> DataFrame:
-    """One user candidate per export row that names its author (even when its date is bad)."""
+def extract_x_users(tweets: DataFrame, keep: tuple = ()) -> DataFrame:
+    """One user candidate per export row that names its author (even when its date is bad); ``keep`` columns carried."""
     return tweets.where(F.col("user_name").isNotNull() & (F.col("user_name") != "")).select(
+        *keep,
         "seq",
         F.col("user_name").alias("username"),
         F.lit(PLATFORM_X).alias("platform"),
@@ -74,19 +75,19 @@ def extract_x_users(tweets: DataFrame) -> DataFrame:
     )
 
 
-def best_user_row(candidates: DataFrame) -> DataFrame:
-    """Per username, the whole candidate row with the most followers (null and 0 both rank
+def best_user_row(candidates: DataFrame, keys: tuple = ("username",)) -> DataFrame:
+    """Per username (or other ``keys``), the whole candidate row with the most followers (null and 0 both rank
     as -1); on equal rank the smallest ``seq`` wins. An aggregation, so a prolific account
     is reduced map-side."""
     rank = F.when(F.col("followers_count").isNull() | (F.col("followers_count") == 0), F.lit(-1)).otherwise(
         F.col("followers_count")
     )
-    best = candidates.groupBy("username").agg(
+    best = candidates.groupBy(*keys).agg(
         F.max_by(
             F.struct("seq", "is_verified", "created_at", "followers_count"), F.struct(rank, -F.col("seq"))
         ).alias("_best")
     )
-    return best.select("username", "_best.seq", "_best.is_verified", "_best.created_at", "_best.followers_count")
+    return best.select(*keys, "_best.seq", "_best.is_verified", "_best.created_at", "_best.followers_count")
 
 
 def x_users_from_best(best: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from dayforge.functions import (
     surrogate_user_id as surrogate_user_id_col,
 )
 from dayforge.functions.time import day_parts, day_range
-from dayforge.operators import audit, ingest, merge, metrics, normalize, validate
+from dayforge.operators import audit, discussions, history, ingest, merge, metrics, normalize, trends, validate
 from dayforge.operators.common import current_manifests
 from dayforge.plans import bronze, silver
 from dayforge.plans.catch_up import catch_up
@@ -36,6 +36,7 @@ from dayforge.plans.export import export_gold as export_gold_plan
 from dayforge.plans.export import lake_serving_sink
 from dayforge.plans.gold import run_gold_day
 from dayforge.plans.lake import Lake, read_gold, seed_lake
+from dayforge.plans.rescore import refresh_scores as refresh_scores_plan
 from dayforge.schemas import (
     DATE_PARTS,
     GOLD_TABLES,
@@ -585,6 +586,31 @@ def day_type_counts_from_raw(spark: SparkSession, tables_dir: str, run_date: str
     return metrics.content_counts(posts.withColumn("date_only", F.substring("created_at", 1, 10)))
 
 
+# ---------------------------------------------------------------- discussions, trends, history
+
+
+def forum_discussions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every forum discussion with its replies, authors, depth and last activity."""
+    return discussions.forum_discussions(_tables(spark, tables_dir).hn_items)
+
+
+def hashtag_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The microblog's hashtags ranked for every day, with the change from the day before."""
+    return trends.hashtag_trends(_tables(spark, tables_dir).x_tweets)
+
+
+def user_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each user's karma, followers and verified flag, with the days it held."""
+    t = _tables(spark, tables_dir)
+    return history.user_versions(history.daily_observations(t.hn_profiles, t.x_tweets))
+
+
+def refresh_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring stored forum posts up to their latest fetched scores; return both rankings of every day of the span."""
+    t = _tables(spark, tables_dir)
+    return refresh_scores_plan(_lake(spark, "scores", t), t.hn_items, SPAN_START, SPAN_END)
+
+
 # ---------------------------------------------------------------- column functions over whole tables
 
 
