@@ -20,6 +20,8 @@ from dayforge.schemas import (
     LANDED_HN_ROW,
     LANDED_X_ROW,
     MANIFEST,
+    PLATFORM_HN,
+    PLATFORM_X,
     RECEIPT,
     SOURCE_HN,
     SOURCE_X,
@@ -215,9 +217,10 @@ def land_hn_day(
     is compacted. A rerun replaces the same chunks and so changes nothing. Chunks that were
     lost can be landed later, alone: they join the day's other chunks and complete it.
     """
-    kept = filter_day_items(fetched, day).select(*LANDED_HN_ROW.fieldNames())
     if chunks is None:
         chunks = fetched.select(*CHUNK_KEY).distinct()
+    fetched = lake.without_erased(fetched, PLATFORM_HN, "by")
+    kept = filter_day_items(fetched, day).select(*LANDED_HN_ROW.fieldNames())
     rows = _write_chunks(lake, SOURCE_HN, kept, day, chunks)
     write_receipts(lake, SOURCE_HN, day, chunks, keep_earlier=True)
     write_quarantine(lake, SOURCE_HN, day, hn_item_reasons(fetched.withColumn("landing_date", F.lit(day))))
@@ -233,6 +236,7 @@ def land_hn_day(
 def land_x_day(lake: Lake, export_rows: DataFrame, day: str, source_key: str, size: int = CHUNK_SIZE) -> Landing:
     """Land the whole microblog export for a run day, cut into chunks of ``size`` records in
     ``seq`` order (no date filter: every run lands the export again)."""
+    export_rows = lake.without_erased(export_rows, PLATFORM_X, "user_name")
     chunked = row_chunk_index(export_rows.select("seq", *X_RAW_COLUMNS), size=size)
     chunked = chunked.select(*X_DAILY.fieldNames())
     # Numbered rows come range-partitioned in seq order, so chunks are already contiguous.

@@ -28,7 +28,7 @@ from dayforge.plans.export import Sink, export_gold
 from dayforge.plans.gold import gold_tables, write_gold_tables
 from dayforge.plans.lake import Lake
 from dayforge.plans.silver import merge_day_posts, refresh_x_users
-from dayforge.schemas import DATE_PARTS, LANDED_HN_ROW, POST_COLUMNS, SOURCE_HN, SOURCE_X, USER
+from dayforge.schemas import DATE_PARTS, LANDED_HN_ROW, PLATFORM_HN, POST_COLUMNS, SOURCE_HN, SOURCE_X, USER
 from dayforge.sources.files import append_partitions, overwrite_partitions, path_exists, write_json
 
 
@@ -69,7 +69,8 @@ class MissedDays:
         # One or a few landings per day, named so that the scan skips the others.
         landings = [row["manifest_id"] for row in manifests.select("manifest_id").collect()]
         fetched = inputs.items.where(F.col("manifest_id").isin(landings))
-        write_landed_days(lake, SOURCE_HN, hn_landing(fetched, inputs.manifests).where(span), group=["date"])
+        kept = lake.without_erased(hn_landing(fetched, inputs.manifests).where(span), PLATFORM_HN, "by")
+        write_landed_days(lake, SOURCE_HN, kept, group=["date"])
         dates = F.broadcast(manifests.select("manifest_id", "date"))
         write_json(fetched.select(*CHUNK_KEY).distinct().join(dates, "manifest_id"), lake.receipts(SOURCE_HN), ["date"])
         flagged = with_day_parts(validate_hn_items(fetched, inputs.manifests).join(dates, "manifest_id")).drop("date")

@@ -119,14 +119,17 @@ def run_day(lake: Lake, inputs: DayInputs, day: str, sink: Sink | None = None) -
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
 
 
-def backfill_gold(lake: Lake, start: str, end: str) -> dict[str, int]:
+def backfill_gold(
+    lake: Lake, start: str, end: str, posts: DataFrame | None = None, users: DataFrame | None = None
+) -> dict[str, int]:
     """Write all six reporting tables for every day of [start, end], one plan per table.
 
     Days are computed together (group by day) rather than one job per day. Every day of the span
     is replaced, so a day without rows loses those of an earlier run; other days stay.
+    ``posts`` and ``users`` are those stored in the lake unless given.
     """
-    posts = lake.read_posts()
-    users = lake.read_users()
+    posts = lake.read_posts() if posts is None else posts
+    users = lake.read_users() if users is None else users
     days = day_range(start, end)
     selected = select_span_hn_posts(posts, start, end)
     fan_out = F.explode(F.array(*[F.lit(d) for d in days])).alias("date")

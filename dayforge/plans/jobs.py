@@ -32,6 +32,8 @@ from dayforge.operators.common import current_manifests
 from dayforge.plans import bronze, silver
 from dayforge.plans.catch_up import catch_up
 from dayforge.plans.daily import DayInputs, backfill_gold, land_hn_from_manifests, run_day, write_gold_span
+from dayforge.plans.erasure import erase_account as erase_account_plan
+from dayforge.plans.erasure import most_active_author
 from dayforge.plans.export import export_gold as export_gold_plan
 from dayforge.plans.export import lake_serving_sink
 from dayforge.plans.gold import run_gold_day
@@ -611,6 +613,23 @@ def refresh_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh_scores_plan(_lake(spark, "scores", t), t.hn_items, SPAN_START, SPAN_END)
 
 
+def erase_account(
+    spark: SparkSession, tables_dir: str, platform: str = PLATFORM_HN, username: str | None = None
+) -> DataFrame:
+    """Erase one account (by default the most active forum author) from the landed, stored and reported data;
+    return the counts of every day of the span without it."""
+    t = _tables(spark, tables_dir)
+    username = username or most_active_author(t.silver_posts)
+    lake = seed_lake(_lake(spark, "erase"), t.silver_posts, t.silver_users, {"daily_content_counts": t.served_counts})
+    bronze.write_landed_days(lake, SOURCE_HN, ingest.hn_landing(t.hn_items, t.ingest_manifests), group=["manifest_id"])
+    bronze.land_x_day(lake, t.x_tweets, RUN_DATE, SOURCE_KEY)
+    overwrite_partitions(t.hn_profiles.withColumn("date", F.date_format("fetched_at", "yyyy-MM-dd")), lake.profiles, ["date"])
+    backfill_gold(lake, SPAN_START, SPAN_END)
+    if username is not None:
+        erase_account_plan(lake, platform, username, SPAN_START, SPAN_END)
+    return _tagged_counts(lake, SPAN_START, SPAN_END)
+
+
 # ---------------------------------------------------------------- column functions over whole tables
 
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayforge.schemas import DATE_PARTS, GOLD_TABLES, PLATFORM_X, STORED_POST, USER
+from dayforge.schemas import DATE_PARTS, GOLD_TABLES, PLATFORM_X, SOURCE_HN, STORED_POST, USER
 from dayforge.sources.files import (
     overwrite_partitions,
     partition_path,
@@ -19,6 +19,10 @@ from dayforge.sources.files import (
 )
 
 
+# Accounts that were erased on request.
+ERASED = "username string, platform string"
+
+
 @dataclass
 class Lake:
     """Paths of the bronze, silver, gold and serving tables under ``root``.
@@ -55,6 +59,14 @@ class Lake:
     def quarantine(self, source: str) -> str:
         return self.path("bronze", source, "quarantine")
 
+    def unanswered(self, source: str) -> str:
+        return self.path("bronze", source, "unanswered")
+
+    @property
+    def profiles(self) -> str:
+        """Forum profiles as fetched, by ``date`` of the fetch."""
+        return self.path("bronze", SOURCE_HN, "profiles")
+
     # silver
     def staged(self, source: str) -> str:
         return self.path("silver", "staging", source)
@@ -70,6 +82,17 @@ class Lake:
     def users(self) -> str:
         return self.path("silver", "users")
 
+    @property
+    def erased(self) -> str:
+        return self.path("silver", "erased_accounts")
+
+    def without_erased(self, rows: DataFrame, platform: str, column: str) -> DataFrame:
+        """Leave out the rows whose ``column`` names an erased account of the platform."""
+        if not path_exists(self.spark, self.erased):
+            return rows
+        accounts = self.spark.read.schema(ERASED).parquet(self.erased).where(F.col("platform") == platform)
+        return rows.join(accounts.select(F.col("username").alias(column)), column, "left_anti").select(*rows.columns)
+
     # gold and serving
     def gold(self, table: str) -> str:
         return self.path("gold", table)

@@ -54,6 +54,7 @@ def look_up_new_authors(lake: Lake, authors: DataFrame, service: ProfileService,
     spark, folder = lake.spark, lake.path("silver", "profile_lookups")
     stored = lake.read_users().where(F.col("platform") == PLATFORM_HN).select("username")
     due = authors.where(F.col("date").isin(*days) & F.col("username").isNotNull()).distinct()
+    due = lake.without_erased(due, PLATFORM_HN, "username")
     unknown = checkpointed(due.join(stored, "username", "left_anti"))
 
     def looked_up() -> DataFrame:

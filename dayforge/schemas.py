@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 # Forum post types the pipeline keeps (anything else, such as poll options, is dropped).
 HN_POST_TYPES = ("story", "ask", "comment", "job", "poll")
+X_POST_TYPES = ("tweet", "retweet")
 
 PLATFORM_HN = "HackerNews"
 PLATFORM_X = "X"

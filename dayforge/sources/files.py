@@ -21,6 +21,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def has_partitions(spark: SparkSession, path: str, column: str) -> bool:
+    """Whether a table exists whose outermost partition column is ``column``."""
+    fs, pattern = _hadoop_path(spark, f"{path}/{column}=*")
+    return bool(fs.globStatus(pattern))
+
+
 def remove_path(spark: SparkSession, path: str) -> None:
     """Delete a folder the pipeline itself wrote (chunk files, manifests, staged posts)."""
     fs, hpath = _hadoop_path(spark, path)
@@ -71,9 +77,10 @@ def read_dataset(
     return df.where(where) if where is not None else df
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str], form: str = "parquet") -> None:
     """Replace exactly the partitions present in ``df``; other partitions stay."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+    writer.format(form).save(path)
 
 
 def append_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -105,12 +112,12 @@ def replace_partition(spark: SparkSession, df: DataFrame, path: str, parts: dict
     return rows
 
 
-def empty_partition(spark: SparkSession, schema: T.StructType, path: str, parts: dict) -> None:
+def empty_partition(spark: SparkSession, schema: T.StructType, path: str, parts: dict, form: str = "parquet") -> None:
     """Replace a partition, if it exists, by one without rows."""
     folder = partition_path(path, parts)
     if path_exists(spark, folder):
         columns = T.StructType([f for f in schema.fields if f.name not in parts])
-        spark.createDataFrame([], columns).write.mode("overwrite").parquet(folder)
+        spark.createDataFrame([], columns).write.mode("overwrite").format(form).save(folder)
 
 
 def latest_version(spark: SparkSession, path: str) -> int | None:

@@ -8,11 +8,19 @@ from concurrent.futures import ThreadPoolExecutor
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dayforge.schemas import HN_ITEM, HN_ITEM_FIELDS
 
 Fetcher = Callable[[int], dict | None]
 
+# An answer about one id: 'found' with the item's fields, 'absent' if it never existed, or 'failed'.
+ANSWER = T.StructType(
+    [T.StructField("manifest_id", T.LongType()), T.StructField("chunk_index", T.IntegerType()), *HN_ITEM_FIELDS, T.StructField("outcome", T.StringType())]
+)
+# Answers for ids (``manifest_id``, ``chunk_index``, ``id``) on the given attempt, one row per id.
+ItemService = Callable[[DataFrame, int], DataFrame]
+
 
 def fetch_items(id_blocks: DataFrame, fetch: Fetcher, concurrency: int = 16, tasks: int | None = None) -> DataFrame:
     """Fetch one record per id for blocks of ids (``first_id``..``last_id`` inclusive).
@@ -48,6 +56,28 @@ def fetch_items(id_blocks: DataFrame, fetch: Fetcher, concurrency: int = 16, tas
     return blocks.mapInPandas(run, HN_ITEM)
 
 
+def ask_for_items(fetch: Fetcher, concurrency: int = 16) -> ItemService:
+    """An item service that is asked for single ids, by many tasks with some threads each.
+
+    ``fetch`` returns the item, or None for an id that never existed; an error is a failed fetch."""
+    names = [f.name for f in HN_ITEM_FIELDS if f.name != "id"]
+
+    def ask(item_id: int) -> dict:
+        try:
+            item = fetch(int(item_id))
+        except Exception:
+            return {"outcome": "failed"}
+        return {**{n: item.get(n) for n in names}, "outcome": "found"} if item else {"outcome": "absent"}
+
+    def answers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        with ThreadPoolExecutor(max_workers=concurrency) as pool:
+            for batch in batches:
+                found = pd.DataFrame(list(pool.map(ask, batch["id"])), columns=[*names, "outcome"], index=batch.index, dtype=object)
+                yield batch.join(found.astype({"time": "Int64", "score": "Int64"}))[ANSWER.fieldNames()]
+
+    return lambda ids, attempt: ids.select("manifest_id", "chunk_index", "id").mapInPandas(answers, ANSWER)
+
+
 def items_from_responses(ranges: DataFrame, responses: DataFrame) -> DataFrame:
     """Replay a fetch from stored responses: those of a landing (``manifest_id``) whose id lies in its
     inclusive range (``start_id``..``max_id``)."""

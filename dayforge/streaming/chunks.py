@@ -10,7 +10,7 @@ from dayforge.operators.common import checkpointed, current_manifests, dense_pos
 from dayforge.operators.ingest import chunk_completeness, is_day_item, missing_chunks, with_day_parts
 from dayforge.plans.bronze import CHUNK_KEY, CHUNK_ORDER
 from dayforge.plans.lake import Lake
-from dayforge.schemas import LANDED_HN_ITEM, LANDED_HN_ROW, SOURCE_HN
+from dayforge.schemas import LANDED_HN_ITEM, LANDED_HN_ROW, PLATFORM_HN, SOURCE_HN
 from dayforge.sources.files import path_exists, write_json
 
 BATCH_PART = [T.StructField("date", T.StringType()), T.StructField("batch", T.LongType())]
@@ -44,7 +44,7 @@ def land_batch(lake: Lake, rows: DataFrame, manifests: DataFrame, batch: int, ch
     """
     landings = current_manifests(manifests).where(F.col("source") == SOURCE_HN).select("manifest_id", "date")
     number = F.lit(batch).cast("long").alias("batch")
-    kept = rows.join(landings, "manifest_id").where(is_day_item(F.col("time"), F.col("type"), F.col("date")))
+    kept = lake.without_erased(rows, PLATFORM_HN, "by").join(landings, "manifest_id").where(is_day_item(F.col("time"), F.col("type"), F.col("date")))
     kept = kept.select(*LANDED_HN_ROW.fieldNames(), "date", number)
     order = ["date", *CHUNK_ORDER[SOURCE_HN]]
     write_json(kept.repartitionByRange(*order).sortWithinPartitions(*order), lake.chunks(SOURCE_HN), ["date", "batch"])

@@ -23,10 +23,10 @@ def found(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
-@pytest.mark.parametrize("name", ["forum_discussions", "refresh_scores"])
+@pytest.mark.parametrize("name", ["forum_discussions", "refresh_scores", "erase_account"])
 def test_jobs_agree_with_their_sql(spark, sf001, name):
     con = duckdb.connect()
-    for table in ("hn_items", "silver_posts"):
+    for table in ("hn_items", "silver_posts", "silver_users"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{sf001}/{table}.parquet')")
     assert found(getattr(jobs, name)(spark, sf001)) == sorted(con.execute(oracle_queries()[name]).fetchall(), key=repr)
 
