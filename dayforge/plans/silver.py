@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -92,14 +93,23 @@ def normalize_hn_day(lake: Lake, profiles: DataFrame, day: str) -> Normalized:
     n_posts = _stage(lake, SOURCE_HN, day, posts)
     authors = checkpointed(distinct_authors(landed))
     if authors.isEmpty():
-        return Normalized(SOURCE_HN, day, n_posts, 0, lake.read_users().where(F.col("platform") == PLATFORM_HN).count())
+        return Normalized(SOURCE_HN, day, n_posts, 0, _count_forum_users(lake))
     # Stored users are counted while they are searched for the day's authors.
     seen = Observation()
     stored = lake.read_users().observe(seen, F.count_if(F.col("platform") == PLATFORM_HN).alias("users"))
     new = enrich_profiles(unseen_authors(authors, stored), normalize_hn_users(profiles))
     new = checkpointed(new.select(*USER.fieldNames()))
     n_new = write_counted(new, lambda d: append_partitions(d, lake.users, ["platform"]))
-    return Normalized(SOURCE_HN, day, n_posts, n_new, int(seen.get["users"]) + n_new)
+    try:
+        n_users = int(seen.get["users"]) + n_new
+    except Py4JJavaError:
+        # Adaptive execution drops the observed side of a join, with its count, once a side turns out to be empty.
+        n_users = _count_forum_users(lake)
+    return Normalized(SOURCE_HN, day, n_posts, n_new, n_users)
+
+
+def _count_forum_users(lake: Lake) -> int:
+    return lake.read_users().where(F.col("platform") == PLATFORM_HN).count()
 
 
 def normalize_x_day(lake: Lake, day: str) -> Normalized:

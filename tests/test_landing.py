@@ -38,7 +38,11 @@ def lake(spark, tmp_path):
 def test_lost_chunk_completes_the_day_later(spark, lake):
     first = land_hn_day(lake, fetched(spark, (1, "a", "story"), (2001, "c", "story")), [MANIFEST], DAY)
     assert (first.progress, first.compacted) == ("2 of 3", False)
-    assert normalize_hn_day(lake, fx.profiles(spark), DAY).posts == 2
+    # One forum user is stored, who posts nothing on this day; the day's author has a profile only later.
+    assert normalize_hn_day(lake, fx.profiles(spark).where("false"), DAY).users == 1
+    normalized = normalize_hn_day(lake, fx.profiles(spark), DAY)
+    assert (normalized.posts, normalized.new_users, normalized.users) == (2, 1, 2)
+    assert normalize_hn_day(lake, fx.profiles(spark).where("false"), DAY).users == 2
     second = land_hn_day(lake, fetched(spark, (1001, "b", "story")), [MANIFEST], DAY)
     assert (second.progress, second.compacted) == ("3 of 3", True)
     landed = read_landed_day(lake, SOURCE_HN, DAY)
