@@ -241,6 +241,21 @@ def test_many_days_merge_like_single_days(spark):
     assert {(r.date, r.post_id): (r.content_text, r.score) for r in found.collect()} == expected and found.count() == len(expected)
 
 
+def test_posts_of_every_day_are_merged_once(spark):
+    """A post of all days is one row until the days are written, however many days there are."""
+    days = [f"2024-01-{n:02}" for n in range(1, 32)]
+    schema = "post_id string, content_text string"
+    every_day = spark.createDataFrame([("a", "late copy", 2), ("a", "first", 1), ("b", "b", 3)], schema + ", seq long")
+    stored = spark.createDataFrame([(days[0], "a", "stored")], "date string, " + schema)
+    dated = spark.createDataFrame([(days[0], "a", "forum"), (days[1], "c", "forum")], "date string, " + schema)
+    merged = merge.merge_once(stored, every_day, dated, days)
+    assert merged.count() == 4
+    of = lambda day: sorted(map(tuple, merge.posts_of_day(merged, day).collect()))
+    assert of(days[0]) == [("a", "stored"), ("b", "b")]
+    assert of(days[1]) == [("a", "first"), ("b", "b"), ("c", "forum")]
+    assert of(days[30]) == [("a", "first"), ("b", "b")]
+
+
 def test_standings_follow_changes(spark):
     """Inserted, replaced and removed users change totals and top lists as a full computation would."""
     from dayforge.operators import metrics
