@@ -103,7 +103,7 @@ def _write_chunks(lake: Lake, source: str, rows: DataFrame, day: str, replaced:
             new = checkpointed(others.select(*columns).unionByName(new))
         new = new.repartitionByRange(*order)
     lake.mark_created(folder)
-    return write_counted(new.sortWithinPartitions(*order), lambda d: d.write.mode("overwrite").json(folder))
+    return write_counted(new.sortWithinPartitions(*order), lambda d: write_json(d, folder))
 
 
 def write_manifests(lake: Lake, source: str, day: str, manifests: list[dict]) -> None:
@@ -166,7 +166,7 @@ def compact_day(lake: Lake, source: str, day: str) -> int:
     # Both are range-partitioned in position order; sorting within partitions is enough.
     ordered = numbered.sortWithinPartitions("position")
     target = _day_folder(lake.landed(source), day)
-    rows = write_counted(ordered, lambda d: d.write.mode("overwrite").json(target))
+    rows = write_counted(ordered, lambda d: write_json(d, target))
     for folder in (
         _day_folder(lake.chunks(source), day),
         partition_path(lake.manifests(source), {"date": day}),

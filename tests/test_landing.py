@@ -10,6 +10,7 @@ from dayforge.plans.bronze import land_hn_day, read_arrived_day, read_landed_day
 from dayforge.plans.lake import Lake, seed_lake
 from dayforge.plans.silver import normalize_hn_day
 from dayforge.schemas import LANDED_HN_ITEM, SOURCE_HN
+from dayforge.sources.files import write_json
 from tests import fixtures as fx
 
 DAY, NOON = "2024-01-15", 1705320000
@@ -91,3 +92,9 @@ def test_equal_indexes_of_two_landings_are_two_chunks(spark, lake):
     chunk = one.select("manifest_id", "chunk_index")
     land_hn_day(lake, nothing, landings, DAY, chunk)
     assert titles(read_landed_day(lake, SOURCE_HN, DAY)) == {2: "b"}
+
+
+def test_landed_json_is_packed(spark, tmp_path):
+    write_json(spark.range(3), str(tmp_path / "rows"))
+    assert list((tmp_path / "rows").glob("*.json.gz")) and not list((tmp_path / "rows").glob("*.json"))
+    assert spark.read.schema("id long").json(str(tmp_path / "rows")).count() == 3
