@@ -68,9 +68,9 @@ def merge_once(stored: DataFrame, every_day: DataFrame, dated: DataFrame, days:
 
 
 def posts_of_day(merged: DataFrame, day: str) -> DataFrame:
-    """The posts of one day from those merged by ``merge_once``."""
-    own = (F.col("date") == day) | (F.col("date").isNull() & F.array_contains("free", day))
-    return merged.where(own).drop("date", "free")
+    """The posts of one day from those merged by ``merge_once``. Files sorted by ``date`` are read only where they hold some."""
+    near = merged.where((F.col("date") == day) | F.col("date").isNull())
+    return near.where(F.col("date").isNotNull() | F.array_contains("free", day)).drop("date", "free")
 
 
 def merge_days(stored: DataFrame, every_day: DataFrame, dated: DataFrame, days: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dayforge.functions.time import day_range
 from dayforge.operators.common import checkpointed, current_manifests
 from dayforge.operators.ingest import hn_landing, with_day_parts
-from dayforge.operators.merge import enrich_profiles, unseen_authors
+from dayforge.operators.merge import enrich_profiles, merge_once, unseen_authors
 from dayforge.operators.normalize import (
     best_user_row,
     extract_x_users,
@@ -27,7 +27,7 @@ from dayforge.plans.daily import SUMMARY_SCHEMA, DayInputs, RunFailed
 from dayforge.plans.export import Sink, export_gold
 from dayforge.plans.gold import gold_tables, write_gold_tables
 from dayforge.plans.lake import Lake
-from dayforge.plans.silver import merge_day_posts, refresh_x_users
+from dayforge.plans.silver import ordered_posts, refresh_x_users, replace_day_posts
 from dayforge.schemas import DATE_PARTS, LANDED_HN_ROW, PLATFORM_HN, POST_COLUMNS, SOURCE_HN, SOURCE_X, USER
 from dayforge.sources.files import append_partitions, overwrite_partitions, path_exists, write_json
 
@@ -36,7 +36,8 @@ class MissedDays:
     """What all days of a catch-up read, written once under the lake and found again after a stop.
 
     The export is landed, numbered and parsed once, under the first day, though its posts belong to every
-    day. The forum landings of all days are landed, checked and normalised in one pass.
+    day. The forum landings of all days are landed, checked and normalised in one pass. A day's posts depend on
+    no other day, so those of all days are merged in one pass too, with the stored posts as the outage left them.
     """
 
     def __init__(self, lake: Lake, inputs: DayInputs, first: str, last: str):
@@ -45,9 +46,8 @@ class MissedDays:
         if not path_exists(lake.spark, f"{self.folder}/landed/_SUCCESS"):
             self._land(inputs, first)
         forum = self._landed_forum()
-        self.x_posts = self._once("x_posts", lambda: first_post_per_id(normalize_x_posts(self._export())).select(*POST_COLUMNS))
+        self.posts = self._once("posts", lambda: ordered_posts(self._merged_posts(forum)))
         self.x_users = self._once("x_users", lambda: x_users_from_best(best_user_row(extract_x_users(self._export()))))
-        self.hn_posts = self._once("hn_posts", lambda: self._forum_posts(forum), ["date"])
         self.authors = self._once("authors", lambda: forum.where("by is not null").select("date", F.col("by").alias("username")).distinct(), ["date"])
         self.profiles = self._once("profiles", lambda: normalize_hn_users(inputs.profiles))
 
@@ -88,12 +88,11 @@ class MissedDays:
         rows = self.lake.spark.read.schema(f"{schema}, year string, month string, day string").json(path)
         return rows.withColumn("date", F.concat_ws("-", *DATE_PARTS)).where(F.col("date").isin(self.days)).drop(*DATE_PARTS)
 
-    @staticmethod
-    def _forum_posts(forum: DataFrame) -> DataFrame:
-        return first_post_per_id(normalize_hn_posts(forum, keep=("date",)), ("date", "post_id")).select("date", *POST_COLUMNS)
-
-    def forum_posts(self, day: str) -> DataFrame:
-        return self.hn_posts.where(F.col("date") == day).select(*POST_COLUMNS)
+    def _merged_posts(self, forum: DataFrame) -> DataFrame:
+        date = F.concat_ws("-", *DATE_PARTS)
+        stored = self.lake.read_posts(date.isin(self.days)).select(date.alias("date"), *POST_COLUMNS).dropDuplicates(["date", "post_id"])
+        fetched = first_post_per_id(normalize_hn_posts(forum, keep=("date",)), ("date", "post_id")).select("date", *POST_COLUMNS)
+        return merge_once(stored, normalize_x_posts(self._export()), fetched, self.days)
 
     def new_users(self, day: str) -> DataFrame:
         """The day's authors that are not stored yet and have a profile."""
@@ -126,8 +125,8 @@ def catch_up(lake: Lake, inputs: DayInputs, first: str, last: str, sink: Sink |
             except Exception as err:
                 raise RunFailed(name, lake.spark.createDataFrame([*summary, (name, None, "failed")], SUMMARY_SCHEMA)) from err
 
-        rows = stage("posts_merged", lambda: merge_day_posts(lake, day, {SOURCE_X: missed.x_posts, SOURCE_HN: missed.forum_posts(day)}))
-        summary.append(("posts_merged", rows or 0, "ok"))
+        rows = stage("posts_merged", lambda: replace_day_posts(lake, missed.posts, day))
+        summary.append(("posts_merged", rows, "ok"))
         if day == due[0]:
             stage("users_total", lambda: refresh_x_users(lake, missed.x_users))
         new = stage("users_new_hn", lambda: checkpointed(missed.new_users(day)))

@@ -173,12 +173,14 @@ def merge_day_posts(lake: Lake, day: str, sources: dict[str, DataFrame] | None =
     return rows
 
 
-def write_merged(merged: DataFrame, path: str) -> DataFrame:
-    """Write posts merged for many days, each once, and read them back.
+def ordered_posts(merged: DataFrame) -> DataFrame:
+    """Lay posts of one day and of one type together, so that readers can skip the others."""
+    return merged.sortWithinPartitions("date", "post_type", "created_at")
+
 
-    Posts of one day and of one type lie together, so that readers can skip the others."""
-    ordered = merged.sortWithinPartitions("date", "post_type", "created_at")
-    ordered.write.mode("overwrite").option("compression", PARQUET_CODEC).parquet(path)
+def write_merged(merged: DataFrame, path: str) -> DataFrame:
+    """Write posts merged for many days, each once, and read them back."""
+    ordered_posts(merged).write.mode("overwrite").option("compression", PARQUET_CODEC).parquet(path)
     return merged.sparkSession.read.schema(merged.schema).parquet(path)
 
 

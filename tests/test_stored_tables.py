@@ -3,13 +3,15 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from dayforge.operators.audit import audit_days
 from dayforge.plans.catch_up import catch_up
 from dayforge.plans.daily import DayInputs, RunFailed, backfill_gold, run_day
 from dayforge.plans.export import lake_serving_sink
 from dayforge.plans.lake import Lake, read_gold
-from dayforge.schemas import GOLD_TABLES, STORED_POST
+from dayforge.schemas import DATE_PARTS, GOLD_TABLES, STORED_POST
+from dayforge.sources.files import overwrite_partitions
 from tests import fixtures as fx
 
 
@@ -113,6 +115,19 @@ def test_catch_up_equals_single_days(spark, tmp_path):
     assert rows(single.read_posts()) == rows(together.read_posts()) and rows(single.read_users()) == rows(together.read_users())
     for name in GOLD_TABLES:
         assert rows(read_gold(single, name)) == rows(read_gold(together, name)), name
+    # Posts of the export belong to both days, but are merged once for all.
+    merged = spark.read.parquet(together.path("silver", "catch_up", "_".join(days), "posts"))
+    assert {tuple(r) for r in merged.where("date is null").select(F.size("free")).collect()} == {(2,)}
+    assert merged.where("date is null").count() == merged.where("post_type in ('tweet', 'retweet')").count() > 0
+
+
+def test_written_days_are_found_without_reading_posts(spark, tmp_path):
+    stored = spark.createDataFrame([stored_post("1", "2024-01-14"), stored_post("2", "2024-01-15")], STORED_POST)
+    lake = Lake(spark, str(tmp_path), stored_posts=stored)
+    overwrite_partitions(spark.createDataFrame([stored_post("3", "2024-01-15")], STORED_POST), lake.posts, DATE_PARTS)
+    posts = lake.read_posts()
+    assert sorted(r["post_id"] for r in posts.collect()) == ["1", "3"]
+    assert "Join" not in posts._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_serving_table_survives_a_stopped_write(spark, tmp_path):
