@@ -31,7 +31,8 @@ def _apply_updates(spark: SparkSession, state_path: str, out_path: str):
     because the emitted values are totals, not increments."""
 
     def apply(updated: DataFrame, batch_id: int) -> None:
-        updated = updated.select("post_type", "count", "cells", "date")
+        # Read several times below; each time would run the batch and write its state again.
+        updated = updated.select("post_type", "count", "cells", "date").persist()
         if path_exists(spark, state_path):
             touched = updated.select("date").distinct()
             before = spark.read.schema(PER_TYPE_SCHEMA).parquet(state_path).join(touched, "date", "left_semi")
@@ -39,6 +40,7 @@ def _apply_updates(spark: SparkSession, state_path: str, out_path: str):
         else:
             merged = updated
         merged = checkpointed(merged)
+        updated.unpersist()
         overwrite_partitions(merged, state_path, ["date"])
         day = Window.partitionBy("date")
         counts = merged.select(
