@@ -101,8 +101,11 @@ def dense_positions(
         .agg(F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first"))
         .select(*keys, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     )
-    if not group:
-        # One row per partition: bounded by the partition count chosen above.
+    if group:
+        pieces = checkpointed(pieces)
+    # Without groups there is one row per partition: bounded by the partition count chosen above.
+    if not group or pieces.count() <= BROADCAST_ROWS:
+        # Rows stay where they are, sorted, instead of being shuffled for the join.
         pieces = F.broadcast(pieces)
     numbered = indexed.join(pieces, keys)
     position = F.col("_before") + F.col("_idx") - F.col("_first")

@@ -10,7 +10,7 @@ from dayforge.operators.common import checkpointed, current_manifests, dense_pos
 from dayforge.operators.ingest import chunk_completeness, is_day_item, missing_chunks, with_day_parts
 from dayforge.plans.bronze import CHUNK_KEY, CHUNK_ORDER
 from dayforge.plans.lake import Lake
-from dayforge.schemas import LANDED_HN_ITEM, LANDED_HN_ROW, PLATFORM_HN, SOURCE_HN
+from dayforge.schemas import DATE_PARTS, LANDED_HN_ITEM, LANDED_HN_ROW, PLATFORM_HN, SOURCE_HN
 from dayforge.sources.files import path_exists, write_json
 
 BATCH_PART = [T.StructField("date", T.StringType()), T.StructField("batch", T.LongType())]
@@ -46,7 +46,8 @@ def land_batch(lake: Lake, rows: DataFrame, manifests: DataFrame, batch: int, ch
     number = F.lit(batch).cast("long").alias("batch")
     kept = lake.without_erased(rows, PLATFORM_HN, "by").join(landings, "manifest_id").where(is_day_item(F.col("time"), F.col("type"), F.col("date")))
     kept = kept.select(*LANDED_HN_ROW.fieldNames(), "date", number)
-    order = ["date", *CHUNK_ORDER[SOURCE_HN]]
+    # Folders first, so that the write needs no sort of its own.
+    order = ["date", "batch", *CHUNK_ORDER[SOURCE_HN]]
     write_json(kept.repartitionByRange(*order).sortWithinPartitions(*order), lake.chunks(SOURCE_HN), ["date", "batch"])
     brought = (rows if chunks is None else chunks).select(*CHUNK_KEY).distinct()
     write_json(brought.join(landings, "manifest_id").select(*CHUNK_KEY, "date", number), lake.receipts(SOURCE_HN), ["date", "batch"])
@@ -74,8 +75,9 @@ def compact_complete_days(lake: Lake, manifests: DataFrame, receipts: DataFrame
         return
     rows = read_batches(lake).where(F.col("date").isin([date for date, _ in days])).drop("batch")
     numbered = dense_positions(rows, CHUNK_ORDER[SOURCE_HN], group=["date"])
-    ordered = with_day_parts(numbered).repartitionByRange("date", "position").sortWithinPartitions("date", "position")
-    write_json(ordered.drop("date"), lake.landed(SOURCE_HN), ["year", "month", "day"])
+    # Numbered rows already lie together by day and position.
+    ordered = with_day_parts(numbered).drop("date").sortWithinPartitions(*DATE_PARTS, "position")
+    write_json(ordered, lake.landed(SOURCE_HN), DATE_PARTS)
     write_json(lake.spark.createDataFrame(days, COMPACTED), done_path, ["date"])
 
 

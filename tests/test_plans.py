@@ -7,6 +7,7 @@ import io
 from pyspark.sql import functions as F
 
 from dayforge.operators import ingest, metrics, normalize
+from dayforge.operators.common import dense_positions
 from dayforge.plans.lake import Lake, seed_lake
 
 
@@ -63,3 +64,9 @@ def test_stored_day_read_prunes_partitions(spark, sf001, tmp_path):
     text = plan(day)
     assert "PartitionFilters: [isnotnull(year" in text and "(day" in text
     assert day.count() == posts.where("year = '2024' and month = '01' and day = '15'").count()
+
+
+def test_positions_in_groups_are_joined_without_a_shuffle(spark):
+    rows = spark.range(40).select("id", (F.col("id") % 3).alias("day"))
+    text = plan(dense_positions(rows, ["id"], group=["day"]))
+    assert "BroadcastHashJoin" in text and "hashpartitioning" not in text
